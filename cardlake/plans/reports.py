@@ -188,15 +188,31 @@ def customer_state_spending(spark: SparkSession, folder: str) -> DataFrame:
                                         curated_customers(spark, folder))
 
 
+def busiest_zip_month(spark: SparkSession, folder: str) -> tuple[int, int, int]:
+    """The (ZIP, year, month) whose residents made the most transactions.
+
+    Transactions are counted per (SSN, month) before meeting the customers,
+    so the join sees one row per customer and month.
+    """
+    from pyspark.sql import functions as F
+    from ..functions import columns as C
+
+    tx = curated_transactions(spark, folder).where(F.col("TIMEID").isNotNull())
+    per_ssn = tx.groupBy("CUST_SSN", C.month_key("TIMEID").alias("m")).count()
+    homes = (curated_customers(spark, folder).where(F.col("CUST_ZIP").isNotNull())
+             .select(F.col("SSN").alias("CUST_SSN"), "CUST_ZIP").distinct())
+    row = (per_ssn.join(homes, "CUST_SSN").groupBy("CUST_ZIP", "m")
+           .agg(F.sum("count").alias("n"))
+           .orderBy(F.col("n").desc(), "CUST_ZIP", "m").first())
+    return int(row["CUST_ZIP"]), int(row["m"][:4]), int(row["m"][4:6])
+
+
 def transactions_by_zip_month(spark: SparkSession, folder: str, zip_code: int | None = None,
-                              year: int = 2018, month: int = 3) -> DataFrame:
-    customers = curated_customers(spark, folder)
+                              year: int | None = None, month: int | None = None) -> DataFrame:
     if zip_code is None:
-        from pyspark.sql import functions as F
-        zip_code = (customers.where(F.col("CUST_ZIP").isNotNull()).groupBy("CUST_ZIP").count()
-                    .orderBy(F.col("count").desc(), "CUST_ZIP").first()["CUST_ZIP"])
-    return cust.transactions_by_zip_month(curated_transactions(spark, folder), customers,
-                                          zip_code, year, month)
+        zip_code, year, month = busiest_zip_month(spark, folder)
+    return cust.transactions_by_zip_month(curated_transactions(spark, folder),
+                                          curated_customers(spark, folder), zip_code, year, month)
 
 
 def masked_customer_extract(spark: SparkSession, folder: str) -> DataFrame:
