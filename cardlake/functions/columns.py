@@ -97,7 +97,8 @@ def sum_money(value: ColumnOrName) -> Column:
 
 def words(text: ColumnOrName) -> Column:
     """The white-space separated words of a text, without empty strings."""
-    return F.split(F.trim(as_col(text)), r"\s+")
+    stripped = F.regexp_replace(as_col(text), r"^\s+|\s+$", "")
+    return F.split(stripped, r"\s+")
 
 
 def parse_full_name(full_name: ColumnOrName) -> dict[str, Column]:

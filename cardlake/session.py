@@ -72,8 +72,10 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def new_run_id() -> str:
-    """A sortable, unique id for one run of a job."""
-    return f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:12]}"
+    """A unique id for one run of a job that sorts by start time (microseconds)."""
+    now = time.time()
+    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime(now))
+    return f"{stamp}{int(now % 1 * 1_000_000):06d}-{uuid.uuid4().hex[:12]}"
 
 
 def work_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str:
