@@ -54,17 +54,25 @@ def known_ssns(requests: DataFrame, customers: DataFrame) -> DataFrame:
             .distinct().withColumn("_known", F.lit(True)))
 
 
-def check_requests(changes: DataFrame, customers: DataFrame) -> DataFrame:
-    """Distinct requests with ``kind``, ``reasons`` (sorted codes) and ``valid``."""
-    requests = distinct_requests(changes)
-    with_known = requests.join(broadcast_if_small(known_ssns(requests, customers)), "SSN", "left")
-    kind = R.change_kind("CHANGE_KIND")
-    checked = with_known.withColumn("kind", kind)
+def check_against(requests: DataFrame, known: DataFrame) -> DataFrame:
+    """Requests with ``kind``, ``reasons`` (sorted codes) and ``valid``.
+
+    ``known`` holds the known SSNs with a true ``_known`` column; it is the
+    static side of the join, so this also validates a stream of requests.
+    """
+    with_known = requests.join(known, "SSN", "left")
+    checked = with_known.withColumn("kind", R.change_kind("CHANGE_KIND"))
     rules = R.change_rules(F.col("kind"), F.col("_known"))
     checked = checked.withColumn("reasons", R.reasons(rules, sort=True))
     return checked.withColumn("valid", F.size("reasons") == 0).drop("_known")
 
 
+def check_requests(changes: DataFrame, customers: DataFrame) -> DataFrame:
+    """Distinct requests with ``kind``, ``reasons`` (sorted codes) and ``valid``."""
+    requests = distinct_requests(changes)
+    return check_against(requests, broadcast_if_small(known_ssns(requests, customers)))
+
+
 def validate_customer_changes(changes: DataFrame, customers: DataFrame) -> DataFrame:
     """Per distinct request: SSN, kind, ``valid`` and sorted rule codes."""
     return check_requests(changes, customers).select("CHANGE_SEQ", "SSN", "kind", "valid", "reasons")

@@ -151,8 +151,9 @@ TABLE_NAMES = {
     "loans": "CDW_SAPP_loan_application",
 }
 
-# Declared database column types of the published tables, as the warehouse
-# defines them.  Integer keys are BIGINT because the feeds carry 64-bit keys.
+# Declared database column types of the published tables.  Integer keys are
+# BIGINT because the feeds carry 64-bit keys, and the street address holds
+# 200 characters because delivered streets exceed the original 100.
 JDBC_COLUMN_TYPES = {
     "CDW_SAPP_CREDIT_CARD": (
         "CUST_CC_NO VARCHAR(16), TIMEID VARCHAR(10), CUST_SSN BIGINT, BRANCH_CODE BIGINT, "
@@ -163,7 +164,7 @@ JDBC_COLUMN_TYPES = {
         "BRANCH_PHONE VARCHAR(50), LAST_UPDATED TIMESTAMP"),
     "CDW_SAPP_CUSTOMER": (
         "SSN BIGINT, FIRST_NAME VARCHAR(50), MIDDLE_NAME VARCHAR(50), LAST_NAME VARCHAR(50), "
-        "CREDIT_CARD_NO VARCHAR(16), FULL_STREET_ADDRESS VARCHAR(100), CUST_CITY VARCHAR(50), "
+        "CREDIT_CARD_NO VARCHAR(16), FULL_STREET_ADDRESS VARCHAR(200), CUST_CITY VARCHAR(50), "
         "CUST_STATE VARCHAR(10), CUST_COUNTRY VARCHAR(50), CUST_ZIP INT, "
         "CUST_PHONE VARCHAR(50), CUST_EMAIL VARCHAR(100), LAST_UPDATED TIMESTAMP"),
     "CDW_SAPP_loan_application": (
