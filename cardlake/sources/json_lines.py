@@ -17,9 +17,10 @@ from ..schemas import RAW_TRANSACTIONS
 
 def scan_json_lines(spark: SparkSession, path: str,
                     schema: T.StructType = RAW_TRANSACTIONS) -> DataFrame:
-    """Rows of every JSON Lines file under ``path`` with the given schema."""
+    """Rows of every JSON Lines file under ``path`` (subfolders included)."""
     return (spark.read.schema(schema)
             .option("mode", "PERMISSIVE")
+            .option("recursiveFileLookup", "true")
             .option("multiLine", "false")
             .json(path))
 
