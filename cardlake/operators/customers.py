@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ..functions import columns as C
 from ..schemas import CUSTOMER_COLUMNS
 from .dimensions import latest_customer
-from .joins import broadcast_if_small, skew_split_join
+from .joins import skew_split_join
 
 
 def customers_per_state(customers: DataFrame) -> DataFrame:
@@ -83,15 +83,15 @@ def transactions_by_zip_month(tx: DataFrame, customers: DataFrame, zip_code: int
                               year: int, month: int) -> DataFrame:
     """One month's transactions by customers living in a ZIP, newest day first.
 
-    The SSNs living in the ZIP are a small, size-checked set that is
-    broadcast into a semi-join, so a customer with several rows in that ZIP
-    never multiplies a transaction.
+    The SSNs living in the ZIP form a small set that Spark broadcasts into
+    a semi-join once its measured size is under the broadcast threshold; a
+    customer with several rows in that ZIP never multiplies a transaction.
     """
     prefix = f"{int(year):04d}{int(month):02d}"
     residents = (customers.where(F.col("CUST_ZIP") == F.lit(int(zip_code)))
                  .select(F.col("SSN").alias("CUST_SSN")).distinct())
     return (tx.where(F.col("TIMEID").startswith(prefix))
-            .join(broadcast_if_small(residents), "CUST_SSN", "left_semi")
+            .join(residents, "CUST_SSN", "left_semi")
             .select("TRANSACTION_TYPE", "TRANSACTION_VALUE", "TRANSACTION_ID", "TIMEID",
                     F.lit(int(zip_code)).cast("int").alias("CUST_ZIP"))
             .orderBy(F.col("TIMEID").desc(), F.col("TRANSACTION_ID").asc_nulls_last()))
@@ -151,16 +151,15 @@ def enriched_transactions(tx: DataFrame, branches: DataFrame, customers: DataFra
     """Each curated transaction with its branch state and the customer's home
     state and ZIP (from the SSN's latest row).
 
-    Branch states are broadcast after a size check.  The customer side grows
-    with the data, so it is joined with ``skew_split_join``: the rows of a
-    card holder who carries a large share of all transactions are joined
-    against a broadcast of that holder's single customer row, the rest by a
-    shuffle join.
+    The customer side grows with the data, so it is joined with
+    ``skew_split_join``: the rows of a card holder who carries a large share
+    of all transactions are joined against a broadcast of that holder's
+    single customer row, the rest by an ordinary join.  The small branch
+    table is then broadcast by Spark.
     """
     home = latest_customer(customers, ["CUST_STATE", "CUST_ZIP"]).withColumnRenamed("SSN", "CUST_SSN")
-    with_branch = tx.join(broadcast_if_small(branches.select("BRANCH_CODE", "BRANCH_STATE")),
-                          "BRANCH_CODE", "left")
-    joined = skew_split_join(with_branch, home, "CUST_SSN", "left")
+    with_home = skew_split_join(tx, home, "CUST_SSN", "left")
+    joined = with_home.join(branches.select("BRANCH_CODE", "BRANCH_STATE"), "BRANCH_CODE", "left")
     return joined.select("CUST_CC_NO", "TIMEID", "CUST_SSN", "BRANCH_CODE", "TRANSACTION_TYPE",
                          "TRANSACTION_VALUE", "TRANSACTION_ID", "BRANCH_STATE", "CUST_STATE",
                          "CUST_ZIP")

@@ -1,13 +1,24 @@
-"""Join helpers that keep big joins free of oversized broadcasts and hot keys.
+"""Join policy: size-checked broadcasts and hot-key splitting.
 
-* ``broadcast_if_small`` broadcasts a side only after counting that it holds
-  at most a given number of rows; otherwise the join stays a shuffle join.
-* ``skew_split_join`` joins a fact table to a dimension when a few keys carry
-  a large share of the fact rows (one card holder can hold a tenth or more of
-  all transactions).  Hot keys are found with a partially aggregated count,
-  their rows are joined against a broadcast of just their dimension rows, and
-  the remaining rows take an ordinary shuffle join.  No task receives all the
-  rows of a hot key.
+Broadcasts.  Operators write plain joins and let Spark choose the strategy.
+Spark broadcasts a side only when its size is known to be small: at planning
+from file sizes (``spark.sql.autoBroadcastJoinThreshold``), and with
+adaptive execution from the actual size of the side's shuffle output
+(``spark.sql.adaptive.autoBroadcastJoinThreshold``).  Anything larger stays
+a sort-merge join.  The branch table and sets derived from the change log
+are broadcast this way; the customer table, which grows with the data, is
+broadcast only when it really is small.  ``broadcast_if_small`` is the
+explicit form, for a side whose plan hides its size.
+
+Hot keys.  One card holder may carry a tenth or more of all transactions.
+Aggregations handle this by combining on the map side.  Row-level joins to
+the customer table use ``skew_split_join``: keys carrying a large share of
+the fact rows are found with a partially aggregated count, their rows are
+joined against a broadcast of only their dimension rows (at most
+``1 / share`` keys, one row each), and the remaining rows take an ordinary
+join.  No task receives all the rows of a hot key.  Adaptive skew-join
+splitting (``spark.sql.adaptive.skewJoin.enabled``) remains on as a second
+line of defence for joins not written this way.
 """
 
 from __future__ import annotations
@@ -15,7 +26,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that a join broadcasts to every executor.
+# Largest side, in rows, that ``broadcast_if_small`` broadcasts.
 BROADCAST_MAX_ROWS = 2_000_000
 # A key is hot when it carries at least this share of the fact rows...
 HOT_KEY_SHARE = 0.01
@@ -29,7 +40,7 @@ def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when its size is checked to be small, else ``df``."""
+    """``broadcast(df)`` when counting proves it small, else ``df`` unchanged."""
     return F.broadcast(df) if row_count_at_most(df, max_rows) else df
 
 
@@ -40,28 +51,25 @@ def hot_keys(fact: DataFrame, key: str, share: float = HOT_KEY_SHARE,
     At most ``1 / share`` keys qualify, so the list brought to the driver is
     bounded whatever the data size.
     """
-    counts = fact.where(F.col(key).isNotNull()).groupBy(key).count()
     total = fact.count()
     threshold = max(min_rows, int(total * share))
+    if total < threshold:
+        return []
+    counts = fact.where(F.col(key).isNotNull()).groupBy(key).count()
     return [r[key] for r in counts.where(F.col("count") >= threshold).select(key).collect()]
 
 
 def skew_split_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "left",
-                    dim_key: str | None = None, share: float = HOT_KEY_SHARE,
-                    min_rows: int = HOT_KEY_MIN_ROWS) -> DataFrame:
-    """Join ``fact`` to ``dim`` on ``key`` with hot keys split off.
+                    share: float = HOT_KEY_SHARE, min_rows: int = HOT_KEY_MIN_ROWS) -> DataFrame:
+    """Join ``fact`` to a one-row-per-key ``dim`` on ``key``, hot keys split off.
 
-    ``dim`` must have at most one row per key (a dimension), so the result
-    has the fact's rows (``how='left'``) or the matched ones (``'inner'``).
+    The result has the fact's rows (``how='left'``) or its matched rows
+    (``how='inner'``), each once.
     """
-    dim_key = dim_key or key
-    if dim_key != key:
-        dim = dim.withColumnRenamed(dim_key, key)
     hot = hot_keys(fact, key, share, min_rows)
     if not hot:
-        return fact.join(broadcast_if_small(dim), key, how)
+        return fact.join(dim, key, how)
     is_hot = F.col(key).isin(hot)
     hot_rows = fact.where(is_hot).join(F.broadcast(dim.where(is_hot)), key, how)
-    cold_rows = fact.where(~is_hot | F.col(key).isNull()).join(
-        broadcast_if_small(dim.where(~is_hot)), key, how)
+    cold_rows = fact.where(~is_hot | F.col(key).isNull()).join(dim.where(~is_hot), key, how)
     return hot_rows.unionByName(cold_rows)

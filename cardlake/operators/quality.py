@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import rules as R
-from .joins import broadcast_if_small
 
 
 def _with_reasons(df: DataFrame, rules, keep: list[str] | None = None) -> DataFrame:
@@ -90,12 +89,13 @@ def full_row_versions(df: DataFrame, key: str) -> DataFrame:
 def duplicate_transaction_ids(raw: DataFrame) -> DataFrame:
     """Transaction ids on two or more rows, with copies and distinct versions.
 
-    Ids are counted first (one narrow column); only rows of repeated ids,
-    a small size-checked set, are compared in full.
+    Ids are counted first (one narrow column); only rows of repeated ids are
+    compared in full.  The set of repeated ids is small and is broadcast by
+    Spark when its measured size allows, else joined by sort-merge.
     """
     repeated = (raw.groupBy("TRANSACTION_ID").count().where(F.col("count") > 1)
                 .select("TRANSACTION_ID"))
-    candidates = raw.join(broadcast_if_small(repeated), "TRANSACTION_ID", "left_semi")
+    candidates = raw.join(repeated, "TRANSACTION_ID", "left_semi")
     return full_row_versions(candidates, "TRANSACTION_ID")
 
 
@@ -124,7 +124,7 @@ def unmatched_transaction_keys(tx: DataFrame, customers: DataFrame,
     code_counts = tx.groupBy(F.col("BRANCH_CODE").alias("key_value")).agg(
         F.count(F.lit(1)).alias("row_count"))
     known_ssn = customers.select(F.col("SSN").alias("key_value")).distinct()
-    known_code = broadcast_if_small(branches.select(F.col("BRANCH_CODE").alias("key_value")))
+    known_code = branches.select(F.col("BRANCH_CODE").alias("key_value"))
     # A null key never matches: the anti-join keeps it.
     return (ssn_counts.join(known_ssn, "key_value", "left_anti")
             .select(F.lit("customer").alias("key_kind"), "key_value", "row_count")

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from ..functions import columns as C
 from ..schemas import TRANSACTION_TYPES
 from .dimensions import branch_states
-from .joins import broadcast_if_small
 
 
 def count_by_type(tx: DataFrame) -> DataFrame:
@@ -42,10 +41,11 @@ def totals_for_type(tx: DataFrame, transaction_type: str) -> DataFrame:
 def with_branch_state(tx: DataFrame, branches: DataFrame) -> DataFrame:
     """Transactions of known branches with ``BRANCH_STATE`` attached.
 
-    The branch table is small and bounded, so it is broadcast after a size
-    check and the transactions are never shuffled for this join.
+    The branch table is small and bounded; Spark broadcasts it (its size is
+    checked against the broadcast threshold), so the transactions are not
+    shuffled for this join.
     """
-    return tx.join(broadcast_if_small(branch_states(branches)), "BRANCH_CODE", "inner")
+    return tx.join(branch_states(branches), "BRANCH_CODE", "inner")
 
 
 def totals_by_branch_state(tx: DataFrame, branches: DataFrame) -> DataFrame:
@@ -58,7 +58,7 @@ def totals_by_branch_state(tx: DataFrame, branches: DataFrame) -> DataFrame:
 def totals_for_branch_state(tx: DataFrame, branches: DataFrame, state: str) -> DataFrame:
     """Number (non-null ids) and value of transactions at one state's branches."""
     in_state = branch_states(branches).where(F.col("BRANCH_STATE") == F.lit(state.upper()))
-    return (tx.join(broadcast_if_small(in_state), "BRANCH_CODE", "inner")
+    return (tx.join(in_state, "BRANCH_CODE", "inner")
             .groupBy("BRANCH_STATE")
             .agg(F.count("TRANSACTION_ID").alias("Number_of_Transactions"),
                  C.sum_money("TRANSACTION_VALUE").alias("Total_USD")))
@@ -73,7 +73,7 @@ def branch_totals(tx: DataFrame, branches: DataFrame) -> DataFrame:
     per_code = tx.groupBy("BRANCH_CODE").agg(
         F.count(F.lit(1)).alias("transaction_count"),
         F.sum(C.money_cents("TRANSACTION_VALUE")).alias("_cents"))
-    return (per_code.join(broadcast_if_small(branch_states(branches)), "BRANCH_CODE", "inner")
+    return (per_code.join(branch_states(branches), "BRANCH_CODE", "inner")
             .select("BRANCH_CODE", "BRANCH_STATE", "transaction_count",
                     (F.col("_cents") / 100.0).alias("total_value")))
 
@@ -127,7 +127,7 @@ def top_months_by_value(tx: DataFrame, k: int = 3) -> DataFrame:
 
 
 def _branch_type_totals(tx: DataFrame, branches: DataFrame, types: list[str]) -> DataFrame:
-    known = broadcast_if_small(branches.select("BRANCH_CODE"))
+    known = branches.select("BRANCH_CODE")
     return (tx.where(F.col("TRANSACTION_TYPE").isin(types))
             .groupBy("TRANSACTION_TYPE", "BRANCH_CODE")
             .agg(F.sum(C.money_cents("TRANSACTION_VALUE")).alias("_cents"))

@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from ..functions import columns as C
 from ..functions import rules as R
 from ..schemas import CUSTOMER_COLUMNS
-from .joins import broadcast_if_small
 
 # Groups of customer columns that one kind of request sets together.  A name
 # request sets the first and last name, and the middle name only when it
@@ -45,12 +44,12 @@ def distinct_requests(changes: DataFrame) -> DataFrame:
 def known_ssns(requests: DataFrame, customers: DataFrame) -> DataFrame:
     """Requested SSNs that the customer table carries.
 
-    The requested SSNs (bounded by the request log) are broadcast into a
-    semi-join over the customer table, so the customer table is scanned but
-    not shuffled.
+    The requested SSNs (bounded by the request log) are the small side of a
+    semi-join over the customer table, which Spark broadcasts once their
+    size is measured, so the customer table is scanned but not shuffled.
     """
     wanted = requests.select("SSN").distinct()
-    return (customers.select("SSN").join(broadcast_if_small(wanted), "SSN", "left_semi")
+    return (customers.select("SSN").join(wanted, "SSN", "left_semi")
             .distinct().withColumn("_known", F.lit(True)))
 
 
@@ -70,7 +69,7 @@ def check_against(requests: DataFrame, known: DataFrame) -> DataFrame:
 def check_requests(changes: DataFrame, customers: DataFrame) -> DataFrame:
     """Distinct requests with ``kind``, ``reasons`` (sorted codes) and ``valid``."""
     requests = distinct_requests(changes)
-    return check_against(requests, broadcast_if_small(known_ssns(requests, customers)))
+    return check_against(requests, known_ssns(requests, customers))
 
 
 def validate_customer_changes(changes: DataFrame, customers: DataFrame) -> DataFrame:
@@ -81,7 +80,7 @@ def validate_customer_changes(changes: DataFrame, customers: DataFrame) -> DataF
 def unknown_change_keys(changes: DataFrame, customers: DataFrame) -> DataFrame:
     """SSNs requested but absent from the customer table, with their requests."""
     requests = distinct_requests(changes)
-    return (requests.join(broadcast_if_small(known_ssns(requests, customers)), "SSN", "left_anti")
+    return (requests.join(known_ssns(requests, customers), "SSN", "left_anti")
             .groupBy("SSN")
             .agg(F.count(F.lit(1)).alias("requests"),
                  F.min("REQUESTED_AT").alias("first_requested_at"),
@@ -139,7 +138,7 @@ def merge_winners(customers: DataFrame, winners: DataFrame, as_of) -> DataFrame:
     """
     stamp = as_of if isinstance(as_of, Column) else F.lit(as_of).cast("timestamp")
     w = winners.withColumn("_matched", F.lit(True))
-    joined = customers.join(broadcast_if_small(w), "SSN", "left")
+    joined = customers.join(w, "SSN", "left")
     out = []
     for c in CUSTOMER_COLUMNS:
         slot = next((s for s, cols in SLOTS.items() if c in cols), None)
@@ -165,7 +164,7 @@ def apply_customer_changes(customers: DataFrame, changes: DataFrame, as_of) -> D
 def stamped_rows(customers: DataFrame, changes: DataFrame) -> DataFrame:
     """Customer rows that a bulk merge stamps: those of SSNs with a valid request."""
     ssns = valid_requests(changes, customers).select("SSN").distinct()
-    return customers.join(broadcast_if_small(ssns), "SSN", "left_semi")
+    return customers.join(ssns, "SSN", "left_semi")
 
 
 def change_request_outcomes(changes: DataFrame, customers: DataFrame) -> DataFrame:
@@ -181,7 +180,7 @@ def change_request_outcomes(changes: DataFrame, customers: DataFrame) -> DataFra
                .when(~F.col("valid"), "invalid")
                .when(F.coalesce(F.col("_won"), F.lit(False)), "applied")
                .otherwise("superseded"))
-    return (checked.join(broadcast_if_small(winning), "CHANGE_SEQ", "left")
+    return (checked.join(winning, "CHANGE_SEQ", "left")
             .select("CHANGE_SEQ", "SSN", outcome.alias("outcome"), "copies"))
 
 

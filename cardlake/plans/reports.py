@@ -330,3 +330,10 @@ def table_shape(spark: SparkSession, folder: str) -> DataFrame:
                                              ("customers", "card_customers"),
                                              ("loans", "loan_applications"),
                                              ("profile_changes", "profile_changes")]})
+
+
+def loan_approval_model(spark: SparkSession, folder: str, seed: int = 7) -> DataFrame:
+    """Held-out loan applications scored by a model trained on the rest."""
+    from ..operators.loan_model import loan_approval_model as fit_and_score
+
+    return fit_and_score(curated_loans(spark, folder), seed)

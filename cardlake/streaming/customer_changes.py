@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..operators import updates as U
-from ..operators.joins import broadcast_if_small
 from ..schemas import RAW_PROFILE_CHANGES
 from .sinks import VersionedSink
 
@@ -47,7 +46,7 @@ def apply_change_stream(spark: SparkSession, source_dir: str, customers: DataFra
                         wait: bool = True) -> list[StreamingQuery]:
     """Start the quarantine and merge queries; ``customers`` is the curated base."""
     checked = U.check_against(request_stream(spark, source_dir, max_files_per_trigger),
-                              broadcast_if_small(_known_customers(customers)))
+                              _known_customers(customers))
     rejects = (checked.where(~F.col("valid")).drop("valid")
                .writeStream.format("parquet").option("path", quarantine_dir)
                .option("checkpointLocation", f"{checkpoint_dir}/quarantine").outputMode("append"))

@@ -20,7 +20,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..functions import columns as C
 from ..operators.curate import curate_transactions
-from ..operators.joins import broadcast_if_small
 from ..schemas import RAW_TRANSACTIONS
 from .sinks import VersionedSink
 
@@ -89,11 +88,11 @@ def branch_state_totals(spark: SparkSession, source_dir: str, branches: DataFram
                         wait: bool = True) -> StreamingQuery:
     """Keep count and value per branch state up to date.
 
-    ``branches`` is a static, curated branch table joined to the stream; it
-    is broadcast after a size check.
+    ``branches`` is a static, curated branch table joined to the stream;
+    Spark broadcasts it when its size is under the broadcast threshold.
     """
     tx = curate_transactions(transaction_stream(spark, source_dir, max_files_per_trigger))
-    states = broadcast_if_small(branches.select("BRANCH_CODE", "BRANCH_STATE"))
+    states = branches.select("BRANCH_CODE", "BRANCH_STATE")
     totals = (tx.join(states, "BRANCH_CODE", "inner").groupBy("BRANCH_STATE")
               .agg(F.count(F.lit(1)).alias("Number_of_Transactions"),
                    F.sum(C.money_cents("TRANSACTION_VALUE")).alias("cents")))
