@@ -45,14 +45,14 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
 
 
 def hot_keys(fact: DataFrame, key: str, share: float = HOT_KEY_SHARE,
-             min_rows: int = HOT_KEY_MIN_ROWS) -> list:
+             min_rows: int | None = None) -> list:
     """Keys carrying at least ``share`` of the rows (and ``min_rows``).
 
     At most ``1 / share`` keys qualify, so the list brought to the driver is
     bounded whatever the data size.
     """
     total = fact.count()
-    threshold = max(min_rows, int(total * share))
+    threshold = max(HOT_KEY_MIN_ROWS if min_rows is None else min_rows, int(total * share))
     if total < threshold:
         return []
     counts = fact.where(F.col(key).isNotNull()).groupBy(key).count()
@@ -60,7 +60,7 @@ def hot_keys(fact: DataFrame, key: str, share: float = HOT_KEY_SHARE,
 
 
 def skew_split_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "left",
-                    share: float = HOT_KEY_SHARE, min_rows: int = HOT_KEY_MIN_ROWS) -> DataFrame:
+                    share: float = HOT_KEY_SHARE, min_rows: int | None = None) -> DataFrame:
     """Join ``fact`` to a one-row-per-key ``dim`` on ``key``, hot keys split off.
 
     The result has the fact's rows (``how='left'``) or its matched rows
