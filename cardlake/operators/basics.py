@@ -1,0 +1,66 @@
+"""Small table operators the reports are built from.
+
+Each is a thin, declarative step (projection, filter, join) that Catalyst
+fuses with its neighbours; they exist so that jobs read as the bank's
+vocabulary rather than as raw DataFrame calls.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from .curate import DEFAULT_BRANCH_ZIP
+
+
+def project_columns(df: DataFrame, keep: list[str] | None = None,
+                    rename: dict[str, str] | None = None, drop: list[str] | None = None) -> DataFrame:
+    """Keep (and order) columns, rename some and drop others, in one projection."""
+    out = df.select(*keep) if keep else df
+    if drop:
+        out = out.drop(*drop)
+    return out.withColumnsRenamed(rename) if rename else out
+
+
+def filter_equals(df: DataFrame, values: dict) -> DataFrame:
+    """Rows where every named column equals its value (all tests must hold)."""
+    cond: Column | None = None
+    for name, value in values.items():
+        test = F.col(name) == F.lit(value)
+        cond = test if cond is None else cond & test
+    return df if cond is None else df.where(cond)
+
+
+def in_date_range(df: DataFrame, start: str, end: str, column: str = "TIMEID") -> DataFrame:
+    """Rows whose ``yyyyMMdd`` key lies from ``start`` to ``end`` inclusive, as text."""
+    return df.where(F.col(column).between(F.lit(str(start)), F.lit(str(end))))
+
+
+def fill_default_zip(branches: DataFrame, default: int = DEFAULT_BRANCH_ZIP) -> DataFrame:
+    """Branch ZIPs that are missing become ``default``; no probe of the data first."""
+    return branches.withColumn("BRANCH_ZIP", F.coalesce(F.col("BRANCH_ZIP"), F.lit(default)))
+
+
+def join_customers(tx: DataFrame, customers: DataFrame, how: str = "inner") -> DataFrame:
+    """Transactions with their customer's columns, matched on ``CUST_SSN = SSN``.
+
+    Every customer row with the SSN matches, so a repeated customer row
+    repeats the transaction; reports that must not multiply use the
+    one-row-per-SSN view in ``dimensions.latest_customer`` instead.
+    """
+    return tx.join(customers, tx["CUST_SSN"] == customers["SSN"], how)
+
+
+def join_branches(tx: DataFrame, branches: DataFrame, how: str = "inner") -> DataFrame:
+    """Transactions with their branch's columns, matched on ``BRANCH_CODE``."""
+    return tx.join(branches, "BRANCH_CODE", how)
+
+
+def round_money(c: Column) -> Column:
+    """Half-up rounding to cents, for amounts not summed as whole cents."""
+    return F.round(c, 2)
+
+
+def round_percent(c: Column) -> Column:
+    """Percentages to one place with ties to even (6.25 gives 6.2)."""
+    return F.bround(c, 1)

@@ -55,16 +55,20 @@ def update_customers(spark: SparkSession, folder: str, as_of=None,
         base = curated_customers(spark, folder)
     as_of = as_of or default_as_of(changes)
 
-    checked = U.check_requests(changes, base)
+    # The checked request log is small next to the customer table and is
+    # used three times (rejects, stamp count, merge): keep it in memory.
+    checked = U.check_requests(changes, base).persist()
     rejected = checked.where(~F.col("valid"))
     snapshots.write_snapshot(rejected, f"{table_dir}/rejected_requests")
     unknown = U.unknown_change_keys(changes, base)
     snapshots.write_snapshot(unknown, f"{table_dir}/unknown_customers")
 
-    stamped = U.stamped_rows(base, changes).count()
-    merged = U.merge_winners(base, U.slot_winners(checked.where("valid")), as_of)
+    valid = checked.where("valid")
+    stamped = base.join(valid.select("SSN").distinct(), "SSN", "left_semi").count()
+    merged = U.merge_winners(base, U.slot_winners(valid), as_of)
     commit = snapshots.write_snapshot(merged, f"{table_dir}/customers",
                                       meta={"stamped_rows": stamped, "as_of": str(as_of)})
+    checked.unpersist()
     log.info("customer update stamped %d rows; snapshot %s", stamped, commit["path"])
     return UpdateResult(spark.read.parquet(commit["path"]), stamped,
                         snapshots.read_current(spark, f"{table_dir}/rejected_requests"),

@@ -1,0 +1,29 @@
+"""Small operators and SQL over the named views."""
+
+from cardlake.operators import basics
+from cardlake.plans import reports, views
+
+from compare import assert_same_rows
+
+
+def test_sql_over_views_matches_dataframe_job(spark, small_dir):
+    sql = views.totals_for_branch_state_sql(spark, small_dir, "ny")
+    assert_same_rows([tuple(r) for r in sql.collect()],
+                     [tuple(r) for r in reports.totals_for_branch_state(spark, small_dir, "ny").collect()])
+    assert spark.catalog.tableExists("customer_tb")
+
+
+def test_filters_and_projection(spark):
+    df = spark.createDataFrame([(1, "a", "20180101"), (2, "b", "20180431"), (3, "a", "20190101")],
+                               "id int, t string, TIMEID string")
+    assert [r.id for r in basics.filter_equals(df, {"t": "a", "id": 3}).collect()] == [3]
+    assert [r.id for r in basics.in_date_range(df, "20180101", "20181231").collect()] == [1, 2]
+    assert basics.in_date_range(df, "20190101", "20180101").count() == 0
+    out = basics.project_columns(df, keep=["t", "id"], rename={"t": "kind"})
+    assert out.columns == ["kind", "id"]
+
+
+def test_join_customers_repeats_for_repeated_customer_rows(spark):
+    tx = spark.createDataFrame([(7, 1.0), (8, 2.0), (None, 3.0)], "CUST_SSN bigint, v double")
+    customers = spark.createDataFrame([(7, "a"), (7, "a")], "SSN bigint, n string")
+    assert basics.join_customers(tx, customers).count() == 2
