@@ -85,9 +85,12 @@ def money_cents(value: ColumnOrName) -> Column:
 
     Sums of cents are exact and independent of the order Spark adds partial
     results in, unlike sums of doubles; dividing by 100 once at the end gives
-    the total already rounded to two places.
+    the total already rounded to two places.  ``value * 100`` lies within a
+    rounding error of a whole number, so ``rint`` (nearest integer, a plain
+    machine operation) recovers it; ``round`` would go through a decimal
+    object for every row.
     """
-    return F.round(as_col(value) * 100).cast("long")
+    return F.rint(as_col(value) * 100).cast("long")
 
 
 def sum_money(value: ColumnOrName) -> Column:

@@ -43,7 +43,7 @@ def totals_for_branch_state_sql(spark: SparkSession, folder: str, state: str = "
     register_views(spark, folder)
     return run_sql(spark, """
         SELECT b.BRANCH_STATE, count(t.TRANSACTION_ID) AS Number_of_Transactions,
-               sum(round(t.TRANSACTION_VALUE * 100)) / 100.0 AS Total_USD
+               sum(CAST(rint(t.TRANSACTION_VALUE * 100) AS BIGINT)) / 100.0 AS Total_USD
         FROM credit_tb t JOIN branch_tb b ON t.BRANCH_CODE = b.BRANCH_CODE
         WHERE b.BRANCH_STATE = upper(:state)
         GROUP BY b.BRANCH_STATE""", state=state)
