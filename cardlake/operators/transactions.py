@@ -78,6 +78,21 @@ def branch_totals(tx: DataFrame, branches: DataFrame) -> DataFrame:
                     (F.col("_cents") / 100.0).alias("total_value")))
 
 
+def branch_monthly_totals(tx: DataFrame, branches: DataFrame) -> DataFrame:
+    """Number and value per known branch and ``yyyyMM`` month, with its state.
+
+    Transactions are aggregated per (branch, month) before the small branch
+    table is attached, so the join sees one row per branch and month.
+    """
+    per_month = (tx.where(F.col("TIMEID").isNotNull())
+                 .groupBy("BRANCH_CODE", C.month_key("TIMEID").alias("month_key"))
+                 .agg(F.count(F.lit(1)).alias("transaction_count"),
+                      F.sum(C.money_cents("TRANSACTION_VALUE")).alias("_cents")))
+    return (per_month.join(branch_states(branches), "BRANCH_CODE", "inner")
+            .select("BRANCH_CODE", "BRANCH_STATE", "month_key", "transaction_count",
+                    (F.col("_cents") / 100.0).alias("total_value")))
+
+
 def monthly_totals_by_type(tx: DataFrame) -> DataFrame:
     """Number and value per (yyyyMM, type value), years kept apart."""
     return (tx.where(F.col("TIMEID").isNotNull())

@@ -98,6 +98,14 @@ FROM card_transactions t JOIN bank_branches b ON t.BRANCH_CODE = b.BRANCH_CODE
 GROUP BY b.BRANCH_CODE, b.BRANCH_STATE
 """
 
+BRANCH_MONTHLY_TOTALS_SQL = f"""
+WITH t AS (SELECT BRANCH_CODE, {_TIMEID} AS TIMEID, TRANSACTION_VALUE FROM card_transactions)
+SELECT b.BRANCH_CODE, b.BRANCH_STATE, substr(TIMEID, 1, 6) AS month_key, count(*) AS transaction_count,
+       {_MONEY} AS total_value
+FROM t JOIN bank_branches b ON t.BRANCH_CODE = b.BRANCH_CODE
+WHERE TIMEID IS NOT NULL GROUP BY 1, 2, 3
+"""
+
 MONTHLY_TOTALS_BY_TYPE_SQL = f"""
 WITH t AS (SELECT {_TIMEID} AS TIMEID, TRANSACTION_TYPE, TRANSACTION_VALUE FROM card_transactions)
 SELECT substr(TIMEID, 1, 6) AS month_key, TRANSACTION_TYPE, count(*) AS transaction_count,
@@ -525,6 +533,7 @@ REFERENCE_SQL = {
     "totals_for_branch_state": TOTALS_FOR_BRANCH_STATE_SQL,
     "branch_totals": BRANCH_TOTALS_SQL,
     "monthly_totals_by_type": MONTHLY_TOTALS_BY_TYPE_SQL,
+    "branch_monthly_totals": BRANCH_MONTHLY_TOTALS_SQL,
     "daily_totals": DAILY_TOTALS_SQL,
     "customer_monthly_spending": CUSTOMER_MONTHLY_SPENDING_SQL,
     "spending_by_customer_and_type": SPENDING_BY_CUSTOMER_AND_TYPE_SQL,

@@ -85,6 +85,10 @@ def branch_totals(spark: SparkSession, folder: str) -> DataFrame:
     return txr.branch_totals(curated_transactions(spark, folder), curated_branches(spark, folder))
 
 
+def branch_monthly_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return txr.branch_monthly_totals(curated_transactions(spark, folder), curated_branches(spark, folder))
+
+
 def monthly_totals_by_type(spark: SparkSession, folder: str) -> DataFrame:
     return txr.monthly_totals_by_type(curated_transactions(spark, folder))
 
