@@ -111,3 +111,16 @@ def test_month_layout_prunes_and_replaces(spark, small_dir, scratch_dir):
     plan = month._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(month_key" in plan
     assert month.where(~F.col("TIMEID").startswith("201803")).count() == 0
+
+
+def test_validation_routes_valid_rows_and_quarantine(spark, odd_dir, scratch_dir):
+    from cardlake.plans import quality
+
+    table = f"{scratch_dir}/checked"
+    written = quality.validate_transactions(spark, odd_dir, table)
+    checked = reports.validate_transactions(spark, odd_dir)
+    assert_same_rows(rows(written), rows(checked))
+    onward, quarantine = quality.valid_rows(spark, table), quality.quarantined_rows(spark, table)
+    assert onward.count() + quarantine.count() == checked.count()
+    assert quarantine.where(F.size("reasons") == 0).count() == 0
+    assert "PartitionFilters: [isnotnull(valid" in onward._jdf.queryExecution().executedPlan().toString()
