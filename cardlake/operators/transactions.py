@@ -153,8 +153,8 @@ def rank_branches_by_type(tx: DataFrame, branches: DataFrame, transaction_type:
                           k: int = 5, direction: str = "highest") -> DataFrame:
     """The k branches with the highest (or lowest) total of one type.
 
-    ``direction='lowest'`` sorts ascending, which is what the original
-    notebook's "highest healthcare" chart actually showed.
+    ``direction='lowest'`` sorts ascending and returns the k smallest
+    totals instead.
     """
     if direction not in ("highest", "lowest"):
         raise ValueError("direction must be 'highest' or 'lowest'")

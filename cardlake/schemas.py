@@ -153,7 +153,7 @@ TABLE_NAMES = {
 
 # Declared database column types of the published tables.  Integer keys are
 # BIGINT because the feeds carry 64-bit keys, and the street address holds
-# 200 characters because delivered streets exceed the original 100.
+# 200 characters because delivered street addresses exceed 100.
 JDBC_COLUMN_TYPES = {
     "CDW_SAPP_CREDIT_CARD": (
         "CUST_CC_NO VARCHAR(16), TIMEID VARCHAR(10), CUST_SSN BIGINT, BRANCH_CODE BIGINT, "

@@ -7,7 +7,7 @@ from cardlake.plans.reference_sql import REFERENCE_SQL
 
 from compare import assert_same_rows, duckdb_rows
 
-# Reports whose contract fixes the row order: the columns of the sort key.
+# Reports with a defined row order: the columns of their sort key.
 ORDER_KEYS = {"customers_per_state": [1, 0], "customer_spending": [0], "top_spenders": [0],
               "top_months_by_count": [0], "top_months_by_value": [0],
               "rank_branches_by_type": [0], "transactions_between_dates": [1, 4],
