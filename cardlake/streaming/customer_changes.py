@@ -19,6 +19,7 @@ the last micro-batch that touched it as ``LAST_UPDATED``.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -71,7 +72,8 @@ def current_customers(spark: SparkSession, customers: DataFrame, state_dir: str)
     """The base customer table with every change applied so far."""
     try:
         state = VersionedSink(state_dir, ["SSN"]).latest(spark)
-    except Exception:
+    except AnalysisException:
+        # Nothing has been merged yet.
         return customers
     return U.merge_winners(customers, state, F.col("processed_at"))
 
