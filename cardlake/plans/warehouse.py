@@ -18,6 +18,7 @@ import hashlib
 import json
 import logging
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -67,28 +68,27 @@ def delivered_shapes(spark: SparkSession, folder: str) -> dict[str, tuple[int, i
     try:
         text = "\n".join(r.value for r in spark.read.text(manifest, wholetext=True).collect())
         return {k: (int(v[0]), int(v[1])) for k, v in json.loads(text).items()}
-    except Exception:
-        shapes = {}
-        for feed in LOAD_FEEDS:
-            stored = feeds.read_feed_as_stored(spark, folder, feed)
-            shapes[feed] = (stored.count(), len(stored.columns))
-        return shapes
+    except AnalysisException:
+        stored = {feed: feeds.read_feed_as_stored(spark, folder, feed) for feed in LOAD_FEEDS}
+        # One job counts all feeds; Parquet answers counts from file footers.
+        counts = q.table_shape(stored).collect()
+        return {r["table_name"]: (int(r["row_count"]), int(r["column_count"])) for r in counts}
 
 
-def input_fingerprint(df: DataFrame) -> str:
+def input_fingerprint(df: DataFrame, row_count: int | None = None) -> str:
     """A digest of a feed's files and row count, from metadata only."""
     files = sorted(df.inputFiles())
     digest = hashlib.sha1("\n".join(files).encode()).hexdigest()
-    return f"{digest}:{df.count()}"
+    return f"{digest}:{df.count() if row_count is None else row_count}"
 
 
 def publish_feed(spark: SparkSession, folder: str, feed: str, database: str,
-                 warehouse_dir: str, skip_unchanged: bool) -> Row:
+                 warehouse_dir: str, skip_unchanged: bool, row_count: int | None = None) -> Row:
     """Curate one feed and publish it; returns the table's commit record."""
     raw = feeds.read_feed(spark, folder, feed)
     name = TABLE_NAMES[feed]
     table_dir = f"{warehouse_dir}/{name}"
-    fp = input_fingerprint(raw)
+    fp = input_fingerprint(raw, row_count)
     head = snapshots.current_commit(spark, table_dir)
     if skip_unchanged and head is not None and head["fingerprint"] == fp:
         log.info("%s is up to date; kept", name)
@@ -108,12 +108,13 @@ def load_warehouse(spark: SparkSession, folder: str, expected: dict[str, tuple[i
     from ``expected``.
     """
     stored = {feed: feeds.read_feed_as_stored(spark, folder, feed) for feed in LOAD_FEEDS}
-    q.check_feed_shapes(stored, expected)
+    shapes = {r["feed"]: r["actual_rows"] for r in q.check_feed_shapes(stored, expected).collect()}
     warehouse_dir = warehouse_dir or work_dir(spark, "warehouse")
     catalog.ensure_database(spark, database, f"{warehouse_dir}/{database}.db")
     rows = []
     for feed in LOAD_FEEDS:
-        commit = publish_feed(spark, folder, feed, database, warehouse_dir, skip_unchanged)
+        commit = publish_feed(spark, folder, feed, database, warehouse_dir, skip_unchanged,
+                              shapes[feed])
         rows.append((TABLE_NAMES[feed], int(commit["row_count"]),
                      len(CURATED_SCHEMAS[feed].fields)))
     return spark.createDataFrame(rows, RESULT_SCHEMA)
