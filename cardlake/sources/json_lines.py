@@ -28,3 +28,22 @@ def scan_json_lines(spark: SparkSession, path: str,
 def infer_json_lines(spark: SparkSession, path: str) -> DataFrame:
     """Rows of JSON Lines files with inferred types (one extra pass over them)."""
     return spark.read.json(path)
+
+
+def json_lines_shape(spark: SparkSession, path: str) -> tuple[int, int]:
+    """(rows, columns) of a JSON Lines delivery as it really is.
+
+    A declared schema always reports its own width, so the columns are the
+    distinct top-level keys found in the lines.  One job counts both: each
+    line contributes one null entry (counting the line) plus its keys.
+    """
+    from pyspark.sql import functions as F
+
+    lines = spark.read.option("recursiveFileLookup", "true").text(path)
+    keys = F.coalesce(F.json_object_keys("value"), F.array().cast("array<string>"))
+    entries = F.concat(F.array(F.lit(None).cast("string")), keys)
+    row = (lines.select(F.explode(entries).alias("key"))
+           .agg(F.count(F.when(F.col("key").isNull(), 1)).alias("rows"),
+                F.count_distinct("key").alias("columns"))
+           .first())
+    return int(row["rows"]), int(row["columns"])

@@ -124,3 +124,17 @@ def test_validation_routes_valid_rows_and_quarantine(spark, odd_dir, scratch_dir
     assert onward.count() + quarantine.count() == checked.count()
     assert quarantine.where(F.size("reasons") == 0).count() == 0
     assert "PartitionFilters: [isnotnull(valid" in onward._jdf.queryExecution().executedPlan().toString()
+
+
+def test_json_lines_shape_counts_keys_present(spark, scratch_dir):
+    from cardlake.sources.json_lines import json_lines_shape, scan_json_lines
+
+    # Made-up lines: one omits a key, one is not a JSON object.
+    with open(f"{scratch_dir}/part-0.json", "w") as fh:
+        fh.write('{"CREDIT_CARD_NO": "4000000000000001", "DAY": 1, "MONTH": 2}\n'
+                 '{"CREDIT_CARD_NO": "4000000000000002", "DAY": "x"}\n'
+                 'not json\n')
+    assert json_lines_shape(spark, scratch_dir) == (3, 3)
+    rows = scan_json_lines(spark, scratch_dir).orderBy("CREDIT_CARD_NO").collect()
+    assert len(rows) == 3 and len(rows[0]) == 9
+    assert [r.DAY for r in rows] == [None, 1, None]
