@@ -139,3 +139,38 @@ def recode(column: ColumnOrName, mapping: dict[str, str]) -> Column:
 def percent_label(value: ColumnOrName) -> Column:
     """A percentage as a whole number followed by ``%`` (6.2 gives ``6%``)."""
     return F.format_string("%2.0f%%", F.bround(as_col(value), 0))
+
+
+def month_scan_filter(year: int, month: int, year_col: str = "YEAR",
+                      month_col: str = "MONTH") -> Column:
+    """A filter on the raw date parts that every row whose ``yyyyMMdd`` key
+    starts with ``yyyyMM`` passes, written so Parquet can apply it.
+
+    The key is built from YEAR, MONTH and DAY, so a prefix test on it cannot
+    use file statistics.  This predicate can: rows with a four-digit YEAR
+    must have this year and this month (or a month of three or more digits,
+    whose first two digits could form it); rows whose YEAR has another
+    length keep passing, so the exact key filter applied after it still
+    decides every row.
+    """
+    if not 1000 <= int(year) <= 9999:
+        return F.lit(True)
+    prefix = f"{int(year):04d}{int(month):02d}"
+    other_lengths = [int(prefix[:k]) for k in (1, 2, 3, 5, 6)]
+    y, m = F.col(year_col), F.col(month_col)
+    return (((y == int(year)) & ((m == int(month)) | (m >= 100)))
+            | y.isin(other_lengths) | (y >= 1_000_000))
+
+
+def key_range_scan_filter(start: str, end: str, year_col: str = "YEAR") -> Column:
+    """A filter on the raw YEAR that every row whose ``yyyyMMdd`` key lies
+    from ``start`` to ``end`` (compared as text) passes; Parquet can apply it.
+
+    Four-digit years must lie between the two keys' years; years of any
+    other length pass and are decided by the exact key filter.
+    """
+    s, e = str(start), str(end)
+    if not (s[:4].isdigit() and e[:4].isdigit()) or s[0] == "0" or e[0] == "0":
+        return F.lit(True)
+    y = F.col(year_col)
+    return y.between(int(s[:4]), int(e[:4])) | (y < 1000) | (y > 9999)

@@ -23,8 +23,18 @@ DEFAULT_STATE = "NY"
 DEFAULT_TYPE = "Grocery"
 
 
-def curated_transactions(spark: SparkSession, folder: str) -> DataFrame:
-    return curate.curate_transactions(feeds.transactions(spark, folder))
+def curated_transactions(spark: SparkSession, folder: str, scan_filter=None) -> DataFrame:
+    """Curated transactions; ``scan_filter`` is applied to the raw columns
+    first, where the Parquet reader can use it to skip row groups."""
+    raw = feeds.transactions(spark, folder)
+    return curate.curate_transactions(raw if scan_filter is None else raw.where(scan_filter))
+
+
+def transactions_of_month(spark: SparkSession, folder: str, year: int, month: int) -> DataFrame:
+    """Curated transactions read with a pushable month filter on the raw parts."""
+    from ..functions.columns import month_scan_filter
+
+    return curated_transactions(spark, folder, month_scan_filter(year, month))
 
 
 def curated_branches(spark: SparkSession, folder: str) -> DataFrame:
@@ -152,20 +162,23 @@ def monthly_bill(spark: SparkSession, folder: str, card: str | None = None,
                  year: int | None = None, month: int | None = None) -> DataFrame:
     if card is None:
         card, year, month = busiest_card_month(spark, folder)
-    return txr.monthly_bill(curated_transactions(spark, folder), card, year, month)
+    return txr.monthly_bill(transactions_of_month(spark, folder, year, month), card, year, month)
 
 
 def monthly_statements(spark: SparkSession, folder: str, year: int = 2018, month: int = 3) -> DataFrame:
-    return txr.monthly_statements(curated_transactions(spark, folder), year, month)
+    return txr.monthly_statements(transactions_of_month(spark, folder, year, month), year, month)
 
 
 def transactions_between_dates(spark: SparkSession, folder: str, ssn: int | None = None,
                                start: str = "20180101", end: str = "20181231") -> DataFrame:
-    tx = curated_transactions(spark, folder)
+    from ..functions.columns import key_range_scan_filter
+
     if ssn is None:
         from pyspark.sql import functions as F
-        ssn = (tx.where(F.col("CUST_SSN").isNotNull()).groupBy("CUST_SSN").count()
+        ssn = (curated_transactions(spark, folder).where(F.col("CUST_SSN").isNotNull())
+               .groupBy("CUST_SSN").count()
                .orderBy(F.col("count").desc(), "CUST_SSN").first()["CUST_SSN"])
+    tx = curated_transactions(spark, folder, key_range_scan_filter(start, end))
     return txr.transactions_between_dates(tx, ssn, start, end)
 
 
@@ -215,7 +228,7 @@ def transactions_by_zip_month(spark: SparkSession, folder: str, zip_code: int |
                               year: int | None = None, month: int | None = None) -> DataFrame:
     if zip_code is None:
         zip_code, year, month = busiest_zip_month(spark, folder)
-    return cust.transactions_by_zip_month(curated_transactions(spark, folder),
+    return cust.transactions_by_zip_month(transactions_of_month(spark, folder, year, month),
                                           curated_customers(spark, folder), zip_code, year, month)
 
 

@@ -49,3 +49,24 @@ def test_money_cents_match_decimal_sums(spark):
     got = df.agg(C.sum_money("v")).first()[0]
     want = float(sum(Decimal(str(v)) for v in values if v is not None))
     assert got == want
+
+
+def test_scan_filters_never_drop_a_matching_row(spark):
+    rnd = random.Random(3)
+    odd_years = [None, -2018, 0, 2, 20, 201, 2018, 2019, 20180, 201803, 2018031, 20180399, 999]
+    months = [None, -3, 0, 1, 3, 10, 12, 30, 31, 120, 123]
+    days = [None, 0, 1, 3, 12, 31, 123]
+    rows = [(y, m, d) for y in odd_years for m in months for d in days]
+    rows += [(rnd.randint(2016, 2020), rnd.randint(0, 13), rnd.randint(0, 32)) for _ in range(2000)]
+    df = spark.createDataFrame(rows, "YEAR bigint, MONTH bigint, DAY bigint").withColumn(
+        "k", C.build_date_key("YEAR", "MONTH", "DAY"))
+    for year, month in [(2018, 3), (2018, 12), (2019, 1), (2020, 10)]:
+        prefix = f"{year:04d}{month:02d}"
+        missed = df.where(F.col("k").startswith(prefix) & ~F.coalesce(
+            C.month_scan_filter(year, month), F.lit(False)))
+        assert missed.count() == 0, (year, month, missed.collect()[:3])
+        assert df.where(F.col("k").startswith(prefix)).count() > 0
+    for start, end in [("20180101", "20181231"), ("20171215", "20190105"), ("20190101", "20180101")]:
+        inside = F.col("k").between(start, end)
+        missed = df.where(inside & ~F.coalesce(C.key_range_scan_filter(start, end), F.lit(False)))
+        assert missed.count() == 0, (start, end, missed.collect()[:3])

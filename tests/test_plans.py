@@ -36,3 +36,10 @@ def test_reports_run_without_python(spark, small_dir, name):
     plan = plan_of(getattr(reports, name)(spark, small_dir))
     for node in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas", "FlatMapGroupsInPandas"):
         assert node not in plan
+
+
+def test_month_reports_push_a_filter_on_the_date_parts(spark, small_dir):
+    plan = plan_of(reports.monthly_statements(spark, small_dir, 2018, 3))
+    assert "PushedFilters: [Or(Or(And(EqualTo(YEAR,2018)" in plan
+    plan = plan_of(reports.transactions_between_dates(spark, small_dir, 1, "20180101", "20180630"))
+    assert "GreaterThanOrEqual(YEAR,2018)" in plan
