@@ -72,18 +72,22 @@ def reasons(rules: list[tuple[str, Column]], sort: bool = False) -> Column:
 def is_calendar_date(year: ColumnOrName, month: ColumnOrName, day: ColumnOrName,
                      first: str = FIRST_TRANSACTION_DATE,
                      last: str = LAST_TRANSACTION_DATE) -> Column:
-    """True when the parts form a real date within ``[first, last]``."""
-    y, m, d = as_col(year), as_col(month), as_col(day)
-    in_range = F.coalesce(y.between(1, 9999) & m.between(1, 12) & d.between(1, 31),
-                          F.lit(False))
-    # Out-of-range parts are replaced before make_date, which raises on them.
-    ys = F.when(in_range, y).otherwise(F.lit(2000)).cast("int")
-    ms = F.when(in_range, m).otherwise(F.lit(1)).cast("int")
-    ds = F.when(in_range, d).otherwise(F.lit(1)).cast("int")
-    month_start = F.make_date(ys, ms, F.lit(1))
-    date = F.date_add(month_start, ds - 1)
-    return (in_range & (ds <= F.dayofmonth(F.last_day(month_start)))
-            & date.between(F.lit(first).cast("date"), F.lit(last).cast("date")))
+    """True when the parts form a real date within ``[first, last]``.
+
+    Pure integer arithmetic (days in the month with the Gregorian leap rule,
+    then a ``yyyymmdd`` range test), so no date object is built per row.
+    """
+    # Parts outside their ranges become null first, so the arithmetic below
+    # never sees a value that could overflow.
+    y = F.when(as_col(year).between(1, 9999), as_col(year))
+    m = F.when(as_col(month).between(1, 12), as_col(month))
+    d = F.when(as_col(day).between(1, 31), as_col(day))
+    leap = ((y % 4 == 0) & (y % 100 != 0)) | (y % 400 == 0)
+    days_in_month = (F.when(m == 2, F.when(leap, 29).otherwise(28))
+                     .when(m.isin(4, 6, 9, 11), 30).otherwise(31))
+    stamp = y * 10000 + m * 100 + d
+    low, high = int(first.replace("-", "")), int(last.replace("-", ""))
+    return F.coalesce((d <= days_in_month) & stamp.between(low, high), F.lit(False))
 
 
 def transaction_rules() -> list[tuple[str, Column]]:

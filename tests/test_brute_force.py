@@ -14,7 +14,7 @@ def python_is_valid(y, m, d):
         return False
     try:
         day = dt.date(y, m, d)
-    except (ValueError, OverflowError):
+    except (ValueError, OverflowError, TypeError):
         return False
     return dt.date(2000, 1, 1) <= day <= dt.date(2023, 1, 1)
 
@@ -22,14 +22,15 @@ def python_is_valid(y, m, d):
 def python_key(y, m, d):
     if y is None or m is None or d is None:
         return None
-    return str(y) + str(m).rjust(2, "0")[:2] + str(d).rjust(2, "0")[:2]
+    return str(y) + str(m).rjust(2, "0")[:2] + str(d).rjust(2, "0")[:2]  # lpad cuts to 2
 
 
 def test_calendar_rule_and_date_key_match_python(spark):
     rnd = random.Random(7)
-    years = [None, -1, 0, 1, 1999, 2000, 2004, 2020, 2022, 2023, 2024, 9999, 10000]
-    months = [None, -1, 0, 1, 2, 4, 12, 13, 123]
-    days = [None, -1, 0, 1, 28, 29, 30, 31, 32, 123]
+    huge = 2 ** 62
+    years = [None, -1, 0, 1, 1900, 1999, 2000, 2004, 2020, 2022, 2023, 2024, 9999, 10000, huge]
+    months = [None, -1, 0, 1, 2, 4, 12, 13, 123, huge]
+    days = [None, -1, 0, 1, 28, 29, 30, 31, 32, 123, huge]
     rows = [(y, m, d) for y in years for m in months for d in days]
     rows += [(rnd.randint(1995, 2025), rnd.randint(0, 13), rnd.randint(0, 32)) for _ in range(3000)]
     df = spark.createDataFrame(rows, "y bigint, m bigint, d bigint")
