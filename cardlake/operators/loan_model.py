@@ -46,7 +46,7 @@ def holdout_flag(seed: int, share_percent: int = 20):
     return F.pmod(F.xxhash64(F.lit(seed), F.col("Application_ID")), F.lit(100)) < share_percent
 
 
-def pipeline(reg_param: float = 0.01, max_iter: int = 100) -> Pipeline:
+def approval_stages(reg_param: float = 0.01, max_iter: int = 100) -> Pipeline:
     indexed = [f"{c}_idx" for c in FEATURES]
     encoded = [f"{c}_vec" for c in FEATURES]
     return Pipeline(stages=[
@@ -59,7 +59,7 @@ def pipeline(reg_param: float = 0.01, max_iter: int = 100) -> Pipeline:
 
 
 def train(train_rows: DataFrame, reg_param: float = 0.01) -> PipelineModel:
-    return pipeline(reg_param).fit(train_rows)
+    return approval_stages(reg_param).fit(train_rows)
 
 
 def score(model: PipelineModel, rows: DataFrame, threshold: float = 0.5) -> DataFrame:
