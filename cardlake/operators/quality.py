@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from ..functions import rules as R
 
 
-def _with_reasons(df: DataFrame, rules, keep: list[str] | None = None) -> DataFrame:
-    out = df.select(*(keep or df.columns), R.reasons(rules).alias("reasons"))
-    return out.select(*(keep or df.columns), (F.size("reasons") == 0).alias("valid"), "reasons")
+def _with_reasons(df: DataFrame, rules) -> DataFrame:
+    checked = df.select("*", R.reasons(rules).alias("reasons"))
+    return checked.select(*df.columns, (F.size("reasons") == 0).alias("valid"), "reasons")
 
 
 def validate_transactions(raw: DataFrame) -> DataFrame:
