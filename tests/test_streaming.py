@@ -15,3 +15,38 @@ def test_versioned_sink_keeps_latest_value_and_compacts(spark, scratch_dir):
     assert sorted(map(tuple, sink.latest(spark).collect())) == [("a", 2), ("b", 5), ("c", 1)]
     assert sink.compact(spark) == 2
     assert sorted(map(tuple, sink.latest(spark).collect())) == [("a", 2), ("b", 5), ("c", 1)]
+
+
+def test_change_stream_ignores_late_requests_and_replays(spark, scratch_dir):
+    import datetime as dt
+
+    from cardlake.operators import curate
+    from cardlake.schemas import RAW_CUSTOMERS, RAW_PROFILE_CHANGES
+    from cardlake.streaming import customer_changes as cc
+
+    # Made-up customer and change requests.
+    customers = curate.curate_customers(spark.createDataFrame(
+        [(11, "ada", None, "okafor", "4000000000000011", "Alder Way", "1", "Town", "NY",
+          "United States", "02101", 2000037, "ada@example.com", "2018-01-01T00:00:00Z")],
+        RAW_CUSTOMERS))
+    t0 = dt.datetime(2019, 1, 1)
+
+    def request(seq, hours, email):
+        row = {f.name: None for f in RAW_PROFILE_CHANGES.fields}
+        row.update(CHANGE_SEQ=seq, SSN=11, CHANGE_KIND="email", EMAIL=email,
+                   REQUESTED_AT=t0 + dt.timedelta(hours=hours))
+        return row
+
+    landing = f"{scratch_dir}/landing"
+    legs = [[request(1, 5, "new@example.com")],
+            [request(2, 4, "late@example.com"), request(1, 5, "new@example.com"),
+             request(3, 6, "bad-address")]]
+    for i, leg in enumerate(legs):
+        spark.createDataFrame(leg, RAW_PROFILE_CHANGES).coalesce(1).write.mode("append").parquet(landing)
+        cc.apply_change_stream(spark, landing, customers, f"{scratch_dir}/state",
+                               f"{scratch_dir}/quarantine", f"{scratch_dir}/checkpoint")
+    row = cc.current_customers(spark, customers, f"{scratch_dir}/state").first()
+    assert row.CUST_EMAIL == "new@example.com"
+    assert row.LAST_UPDATED is not None and row.LAST_UPDATED > dt.datetime(2018, 1, 1)
+    rejected = cc.quarantined(spark, f"{scratch_dir}/quarantine").collect()
+    assert [(r.CHANGE_SEQ, r.reasons) for r in rejected] == [(3, ["email_format"])]
