@@ -90,10 +90,12 @@ def is_calendar_date(year: ColumnOrName, month: ColumnOrName, day: ColumnOrName,
     return F.coalesce((d <= days_in_month) & stamp.between(low, high), F.lit(False))
 
 
-def transaction_rules() -> list[tuple[str, Column]]:
+def transaction_rules(first_date: str = FIRST_TRANSACTION_DATE,
+                      last_date: str = LAST_TRANSACTION_DATE) -> list[tuple[str, Column]]:
+    """Rules of the transaction feed; the accepted date range is a parameter."""
     return [
         ("card_format", fails("CREDIT_CARD_NO", CARD_NUMBER)),
-        ("bad_date", ~is_calendar_date("YEAR", "MONTH", "DAY")),
+        ("bad_date", ~is_calendar_date("YEAR", "MONTH", "DAY", first_date, last_date)),
         ("unknown_type", not_in("TRANSACTION_TYPE", TRANSACTION_TYPES)),
         ("bad_ssn", outside("CUST_SSN", 1, 999999999)),
         ("missing_value", F.col("TRANSACTION_VALUE").isNull()),
@@ -106,7 +108,8 @@ def instant_fails(c: ColumnOrName) -> Column:
     return fails(c, ISO_INSTANT) | F.try_to_timestamp(as_col(c)).isNull()
 
 
-def customer_rules() -> list[tuple[str, Column]]:
+def customer_rules(email_pattern: str = EMAIL) -> list[tuple[str, Column]]:
+    """Rules of the customer feed; the email pattern is a parameter."""
     zip_text = F.col("CUST_ZIP").cast("string")
     return [
         ("bad_ssn", outside("SSN", 1, 999999999)),
@@ -117,7 +120,7 @@ def customer_rules() -> list[tuple[str, Column]]:
         ("zip_format", fails(zip_text, r"^[0-9]+$")
          | outside(zip_text.try_cast("long"), 1000, 99999)),
         ("phone_format", fails("CUST_PHONE", r"^([0-9]{7}|[0-9]{10})$")),
-        ("email_format", fails("CUST_EMAIL", EMAIL)),
+        ("email_format", fails("CUST_EMAIL", email_pattern)),
         ("bad_time", instant_fails("LAST_UPDATED")),
     ]
 
@@ -147,7 +150,8 @@ def change_kind(c: ColumnOrName = "CHANGE_KIND") -> Column:
     return F.lower(F.trim(as_col(c)))
 
 
-def change_rules(kind: Column, known_customer: Column) -> list[tuple[str, Column]]:
+def change_rules(kind: Column, known_customer: Column,
+                 email_pattern: str = EMAIL) -> list[tuple[str, Column]]:
     """Rules of a change request; only the fields of its own kind are checked."""
     address_bad = (fails("STREET_NAME", STREET_WORDS) | fails("CITY", ONE_WORD)
                    | fails("STATE", TWO_LETTERS) | fails("COUNTRY", COUNTRY_START)
@@ -159,5 +163,5 @@ def change_rules(kind: Column, known_customer: Column) -> list[tuple[str, Column
         ("card_format", (kind == "card") & fails("CREDIT_CARD_NO", CARD_NUMBER)),
         ("address_format", (kind == "address") & address_bad),
         ("phone_format", (kind == "phone") & outside("PHONE", 1000000000, 9999999999)),
-        ("email_format", (kind == "email") & fails("EMAIL", EMAIL)),
+        ("email_format", (kind == "email") & fails("EMAIL", email_pattern)),
     ]

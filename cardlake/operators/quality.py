@@ -21,14 +21,15 @@ def _with_reasons(df: DataFrame, rules) -> DataFrame:
     return checked.select(*df.columns, (F.size("reasons") == 0).alias("valid"), "reasons")
 
 
-def validate_transactions(raw: DataFrame) -> DataFrame:
+def validate_transactions(raw: DataFrame, first_date: str = R.FIRST_TRANSACTION_DATE,
+                          last_date: str = R.LAST_TRANSACTION_DATE) -> DataFrame:
     """Raw transactions with ``valid`` and the codes of the rules they break."""
-    return _with_reasons(raw, R.transaction_rules())
+    return _with_reasons(raw, R.transaction_rules(first_date, last_date))
 
 
-def validate_customers(raw: DataFrame) -> DataFrame:
+def validate_customers(raw: DataFrame, email_pattern: str = R.EMAIL) -> DataFrame:
     """SSN, card and email of each raw customer row with rule codes."""
-    checked = raw.select("*", R.reasons(R.customer_rules()).alias("reasons"))
+    checked = raw.select("*", R.reasons(R.customer_rules(email_pattern)).alias("reasons"))
     return checked.select("SSN", "CREDIT_CARD_NO", "CUST_EMAIL",
                           (F.size("reasons") == 0).alias("valid"), "reasons")
 

@@ -193,3 +193,16 @@ def test_daily_totals_add_up_to_month_statement(spark, small_dir):
     card = bills.orderBy(F.col("transaction_count").desc(), "CUST_CC_NO").first()
     daily = txr.monthly_bill(tx, card.CUST_CC_NO, 2018, 3).agg(F.sum("Daily_Total")).first()[0]
     assert round(daily, 2) == card.month_total
+
+
+def test_rules_take_parameters(spark):
+    rows = [("4000000000000001", 1, 1, 2030, 5, 1, "Gas", 1.0, 1)]
+    assert q.validate_transactions(tx_rows(spark, rows)).first().reasons == ["bad_date"]
+    wide = q.validate_transactions(tx_rows(spark, rows), last_date="2030-12-31").first()
+    assert wide.reasons == []
+    base = (7, "ada", None, "okafor", "4000000000000001", "Alder Way", "1", "Town", "NY", "US",
+            "02101", 2000037, "a@bcdef", "2018-01-01T00:00:00Z")
+    customers = spark.createDataFrame([base], RAW_CUSTOMERS)
+    assert q.validate_customers(customers).first().reasons == ["email_format"]
+    lenient = q.validate_customers(customers, email_pattern=r"^[^@\s]+@[^@\s]+$").first()
+    assert lenient.reasons == []
