@@ -211,7 +211,9 @@ def write_transactions_by_month(spark: SparkSession, folder: str,
     tx = curated_transactions(spark, folder).withColumn("month_key", C.month_key("TIMEID"))
     commit = snapshots.write_snapshot(tx, table_dir, partition_by=["month_key"])
     written = spark.read.parquet(commit["path"])
-    return written.groupBy("month_key").agg(F.count(F.lit(1)).alias("row_count"))
+    # Partition values read back as numbers; the key is yyyyMM text.
+    return (written.groupBy(F.col("month_key").cast("string").alias("month_key"))
+            .agg(F.count(F.lit(1)).alias("row_count")))
 
 
 def transactions_for_month(spark: SparkSession, table_dir: str, year: int, month: int) -> DataFrame:
