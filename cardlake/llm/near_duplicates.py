@@ -99,7 +99,7 @@ def _class_components(spark: SparkSession, classes: DataFrame, texts: DataFrame,
 
     members = map_rows(classes.select("node", "signature"), bands, "bucket long, node long")
     components, slots = None, 1
-    for turn in range(60):
+    for turn in range(15):
         if components is not None:
             members = members.join(components, "node", "left") \
                 .select("bucket", "node", F.coalesce("component", "node").alias("component"))
@@ -122,11 +122,13 @@ def _class_components(spark: SparkSession, classes: DataFrame, texts: DataFrame,
             .where(f"100 * least(n_a, n_b) >= {PERCENT} * greatest(n_a, n_b)").select("a", "b", "left", "right")
         found = _confirm(map_rows(signed, agree, "a long, b long"), texts, size)
         found.write.parquet(f"{folder}/links/turn={turn}")
-        links = spark.read.schema("a long, b long").parquet(f"{folder}/links/turn=*")
-        components = connected_components(links, f"{folder}/components={turn}")
+        links = spark.read.schema("a long, b long").parquet(f"{folder}/links/turn={turn}")
+        if not links.isEmpty():
+            known = components.toDF("a", "b") if components is not None else links.limit(0)
+            components = connected_components(links.union(known), f"{folder}/components={turn}")
         members = members.drop("component").join(
             pivots.select("bucket", F.col("pivot").alias("node")), ["bucket", "node"], "left_anti")
-        slots *= 4
+        slots *= 16
     raise RuntimeError("buckets did not finish")
 
 
