@@ -65,10 +65,9 @@ def shared_root(spark: SparkSession) -> str:
     if root:
         return root.rstrip("/")
     if spark.sparkContext.master.startswith("local"):
-        root = tempfile.mkdtemp(prefix="cardlake-")
-        spark.sparkContext.setCheckpointDir(root)
-        spark.conf.set("spark.checkpoint.dir", root)
-        return root
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="cardlake-"))
+        return spark.sparkContext.getCheckpointDir()
     raise RuntimeError("spark.checkpoint.dir must name a folder shared by the cluster")
 
 

@@ -22,8 +22,6 @@ def spark():
         conf={"spark.sql.warehouse.dir": f"{scratch}/warehouse",
               "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch}/derby"})
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", f"{scratch}/checkpoints")
     yield session
 
 
