@@ -3,17 +3,20 @@
 1. Documents with the same set of word shingles form one class; one member stands for it.
 2. Each class has many universal-hash minima.  Classes that agree on a band of minima
    share a bucket.
-3. In each bucket, all members are compared with a few pivots, which then leave the
-   bucket.  Buckets whose members are all connected are finished; the others go on with
-   more pivots.  So every pair of a bucket is compared or connected already, but a large
-   group of copies never turns into all its pairs.
-4. Pairs whose minima agree enough are confirmed on their full shingle sets.
-5. Links become components by alternating large-star and small-star steps.
+3. In each bucket, all members are compared with one pivot.  Buckets whose members are
+   all connected are finished.
+4. Other buckets are split into blocks of bounded size, and every two blocks meet in one
+   task.  It compares members of different components and returns only links that join two.
+   So every pair of a bucket is compared or connected already, but a large group of copies
+   never turns into rows for all its pairs.
+5. Pairs whose minima agree enough are confirmed on their full shingle sets.
+6. Links become components by alternating large-star and small-star steps.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import xxhash
@@ -27,6 +30,7 @@ from cardlake.session import work_dir
 SHINGLE_WORDS = 4
 PERCENT = 80
 BANDS, ROWS = 32, 4
+BLOCK_ROWS, BLOCK_BYTES = 4000, 32_000_000
 # Six standard deviations of the estimate below the threshold: no true link is lost here.
 MIN_AGREEING = int(BANDS * ROWS * (PERCENT / 100 - 6 * (0.16 / (BANDS * ROWS)) ** 0.5))
 
@@ -82,14 +86,51 @@ def _confirm(pairs: DataFrame, texts: DataFrame, size: int) -> DataFrame:
     return map_rows(joined.select("a", "b", "text_a", "text_b"), compare, "a long, b long")
 
 
+def _links_in_block(rows: list[tuple], size: int) -> Iterator[tuple]:
+    """Confirmed links that join members of different components, at most one per component.
+
+    A pair that shares several bands is compared in the first of them only.
+    """
+    band = rows[0][3]
+    nodes, components, counts, slots = np.array([row[4:8] for row in rows], dtype=np.int64).T.copy()
+    signatures = np.frombuffer(b"".join(row[8] for row in rows), dtype=np.uint32).reshape(len(rows), -1)
+    sets: dict[int, np.ndarray] = {}
+
+    def shingles(i: int) -> np.ndarray:
+        if i not in sets:
+            sets[i] = shingle_set(rows[i][9], size)
+        return sets[i]
+
+    across = rows[0][1] != rows[0][2]
+    for i in range(len(rows) - 1):
+        later = slice(i + 1, None)
+        fits = (components[later] != components[i]) & (100 * np.minimum(counts[later], counts[i])
+                                                       >= PERCENT * np.maximum(counts[later], counts[i]))
+        if across:
+            fits &= slots[later] != slots[i]
+        others = np.flatnonzero(fits) + i + 1
+        same = signatures[others] == signatures[i]
+        likely = np.count_nonzero(same, axis=1) >= MIN_AGREEING
+        first = same[likely].reshape(-1, BANDS, ROWS).all(axis=2).argmax(axis=1) == band
+        for j in others[likely][first].tolist():
+            if components[i] == components[j]:
+                continue
+            left, right = shingles(i), shingles(j)
+            at = np.minimum(np.searchsorted(left, right), len(left) - 1)
+            common = np.count_nonzero(left[at] == right)
+            if 100 * common >= PERCENT * (len(left) + len(right) - common):
+                components[components == components[j]] = components[i]
+                yield int(nodes[i]), int(nodes[j])
+
+
 def _class_components(spark: SparkSession, classes: DataFrame, texts: DataFrame, folder: str,
-                      size: int) -> DataFrame | None:
-    """Components of linked classes; None if no bucket has two members."""
+                      size: int) -> DataFrame:
+    """Components of linked classes (columns node and component); classes without links have no row."""
     def bands(rows: Iterator[tuple]) -> Iterator[tuple]:
         for node, signature in rows:
             for band in range(BANDS):
                 part = signature[4 * ROWS * band:4 * ROWS * (band + 1)]
-                yield xxhash.xxh3_64_intdigest(part, seed=band) - (1 << 63), node
+                yield xxhash.xxh3_64_intdigest(part, seed=band) - (1 << 63), band, node
 
     def agree(rows: Iterator[tuple]) -> Iterator[tuple]:
         for a, b, left, right in rows:
@@ -97,39 +138,43 @@ def _class_components(spark: SparkSession, classes: DataFrame, texts: DataFrame,
             if same.sum() >= MIN_AGREEING:
                 yield a, b
 
-    members = map_rows(classes.select("node", "signature"), bands, "bucket long, node long")
-    components, slots = None, 1
-    for turn in range(15):
-        if components is not None:
-            members = members.join(components, "node", "left") \
-                .select("bucket", "node", F.coalesce("component", "node").alias("component"))
-        else:
-            members = members.withColumn("component", F.col("node"))
-        open_buckets = members.groupBy("bucket").agg(F.min("component").alias("lo"), F.max("component").alias("hi")) \
-            .where("lo < hi").select("bucket")
-        members.join(open_buckets, "bucket").write.parquet(f"{folder}/members={turn}")
-        members = spark.read.schema("bucket long, node long, component long").parquet(f"{folder}/members={turn}")
-        if members.isEmpty():
-            return components
-        pivots = members.groupBy("bucket", F.pmod(F.xxhash64("node"), F.lit(slots)).alias("slot")) \
-            .agg(F.min("node").alias("pivot")).select("bucket", "pivot")
-        pivots = pivots.join(members.select("bucket", F.col("node").alias("pivot"), F.col("component").alias("theirs")),
-                             ["bucket", "pivot"])
-        met = members.join(pivots, "bucket").where("component != theirs") \
-            .select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct()
-        ends = classes.select("node", "signature", "n_shingles")
-        signed = met.join(ends.toDF("a", "left", "n_a"), "a").join(ends.toDF("b", "right", "n_b"), "b") \
-            .where(f"100 * least(n_a, n_b) >= {PERCENT} * greatest(n_a, n_b)").select("a", "b", "left", "right")
-        found = _confirm(map_rows(signed, agree, "a long, b long"), texts, size)
-        found.write.parquet(f"{folder}/links/turn={turn}")
-        links = spark.read.schema("a long, b long").parquet(f"{folder}/links/turn={turn}")
-        if not links.isEmpty():
-            known = components.toDF("a", "b") if components is not None else links.limit(0)
-            components = connected_components(links.union(known), f"{folder}/components={turn}")
-        members = members.drop("component").join(
-            pivots.select("bucket", F.col("pivot").alias("node")), ["bucket", "node"], "left_anti")
-        slots *= 16
-    raise RuntimeError("buckets did not finish")
+    def compare(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for _, block in groupby(rows, key=lambda row: row[:3]):
+            yield from _links_in_block(list(block), size)
+
+    def saved(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
+
+    members = map_rows(classes.select("node", "signature"), bands, "bucket long, band int, node long")
+    shared = members.groupBy("bucket").agg(F.min("node").alias("pivot"), F.max("node").alias("last")) \
+        .where("pivot < last").drop("last")
+    members = saved(members.join(shared, "bucket"), "members")
+    met = members.where("node != pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()
+    ends = classes.select("node", "signature", "n_shingles")
+    signed = met.join(ends.toDF("a", "left", "n_a"), "a").join(ends.toDF("b", "right", "n_b"), "b") \
+        .where(f"100 * least(n_a, n_b) >= {PERCENT} * greatest(n_a, n_b)").select("a", "b", "left", "right")
+    links = saved(_confirm(map_rows(signed, agree, "a long, b long"), texts, size), "links/step=pivots")
+    components = connected_components(links, f"{folder}/components-of-pivots")
+
+    members = members.drop("pivot").join(components, "node", "left") \
+        .withColumn("component", F.coalesce("component", "node"))
+    measured = texts.toDF("node", "text").select("node", F.octet_length("text").alias("bytes"))
+    unsettled = members.join(measured, "node").groupBy("bucket").agg(
+        F.min("component").alias("lo"), F.max("component").alias("hi"),
+        F.ceil(F.greatest(F.count("*") / BLOCK_ROWS, F.sum("bytes") / BLOCK_BYTES)).cast("int").alias("blocks")) \
+        .where("lo < hi").select("bucket", "blocks")
+    # Every two blocks of a bucket meet in one group, whose size is bounded.
+    slot = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    blocks = members.join(unsettled, "bucket").withColumn("slot", slot) \
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))) \
+        .select("bucket", F.least("slot", "other").alias("i"), F.greatest("slot", "other").alias("j"),
+                "band", "node", "component", "slot")
+    blocks = blocks.join(classes, "node").join(texts.toDF("node", "text"), "node") \
+        .select("bucket", "i", "j", "band", "node", "component", "n_shingles", "slot", "signature", "text") \
+        .repartition("bucket", "i", "j").sortWithinPartitions("bucket", "i", "j")
+    more = saved(map_rows(blocks, compare, "a long, b long"), "links/step=blocks")
+    return connected_components(more.union(components.toDF("a", "b")), f"{folder}/components")
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
@@ -161,8 +206,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -
     components = _class_components(spark, classes, source, folder, shingle_words)
 
     member = filled.select("doc_id", "set_id").join(same, "set_id")
-    if components is not None:
-        member = member.join(components, "node", "left").withColumn("node", F.coalesce("component", "node"))
+    member = member.join(components, "node", "left").withColumn("node", F.coalesce("component", "node"))
     member = member.groupBy("doc_id").agg(F.min("node").alias("component_id"))
     grouped = signed.select("doc_id", "n_shingles").join(member, "doc_id", "left")
     component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
