@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from ._util import as_col, ColumnOrName
 
-TEN_DIGITS = r"^[0-9]{10}$"
-SEVEN_DIGITS = r"^[0-9]{7}$"
+TEN_DIGITS = r"^[0-9]{10}\z"
+SEVEN_DIGITS = r"^[0-9]{7}\z"
 # Area code given to seven-digit local customer numbers.
 LOCAL_AREA_CODE = "111"
 
@@ -56,7 +56,7 @@ def format_phone(phone: ColumnOrName) -> Column:
     """Exactly ten ASCII digits become ``(XXX)XXX-XXXX``; other values are kept."""
     c = as_col(phone).cast("string")
     return F.when(c.rlike(TEN_DIGITS),
-                  F.regexp_replace(c, r"^([0-9]{3})([0-9]{3})([0-9]{4})$", "($1)$2-$3")
+                  F.regexp_replace(c, r"^([0-9]{3})([0-9]{3})([0-9]{4})\z", "($1)$2-$3")
                   ).otherwise(c)
 
 
@@ -64,14 +64,14 @@ def format_local_phone(phone: ColumnOrName, area_code: str = LOCAL_AREA_CODE) ->
     """Exactly seven digits become ``(area)XXX-XXXX``; other values stay as digits."""
     c = as_col(phone).cast("string")
     return F.when(c.rlike(SEVEN_DIGITS),
-                  F.regexp_replace(c, r"^([0-9]{3})([0-9]{4})$", f"({area_code})$1-$2")
+                  F.regexp_replace(c, r"^([0-9]{3})([0-9]{4})\z", f"({area_code})$1-$2")
                   ).otherwise(c)
 
 
 def digits_to_int(text: ColumnOrName) -> Column:
     """All-digit text as a 32-bit integer (leading zeros lost); anything else null."""
     c = as_col(text).cast("string")
-    return F.when(c.rlike(r"^[0-9]+$"), c.try_cast("int"))
+    return F.when(c.rlike(r"^[0-9]+\z"), c.try_cast("int"))
 
 
 def mask_ssn(ssn: ColumnOrName) -> Column:

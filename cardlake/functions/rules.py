@@ -15,17 +15,17 @@ from pyspark.sql import functions as F
 from ..schemas import TRANSACTION_TYPES
 from ._util import as_col, ColumnOrName
 
-CARD_NUMBER = r"^[0-9]{16}$"
-TWO_LETTERS = r"^[A-Za-z]{2}$"
+CARD_NUMBER = r"^[0-9]{16}\z"
+TWO_LETTERS = r"^[A-Za-z]{2}\z"
 # local@domain: local of letters, digits, dot, underscore or hyphen; the
 # domain holds a dot and ends in a label of two or more letters.
-EMAIL = r"^[A-Za-z0-9._-]+@([A-Za-z0-9-]+\.)+[A-Za-z]{2,}$"
+EMAIL = r"^[A-Za-z0-9._-]+@([A-Za-z0-9-]+\.)+[A-Za-z]{2,}\z"
 # An ISO-8601 instant: date, time, optional fraction and an offset or Z.
 ISO_INSTANT = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?"
-               r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)$")
-FULL_NAME = r"^\s*[A-Za-z]+(\s+[A-Za-z]+){1,2}\s*$"
-STREET_WORDS = r"^[A-Za-z]+( [A-Za-z]+)*$"
-ONE_WORD = r"^[A-Za-z]+$"
+               r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)\z")
+FULL_NAME = r"^\s*[A-Za-z]+(\s+[A-Za-z]+){1,2}\s*\z"
+STREET_WORDS = r"^[A-Za-z]+( [A-Za-z]+)*\z"
+ONE_WORD = r"^[A-Za-z]+\z"
 COUNTRY_START = r"^[A-Za-z]{3}"
 
 # Earliest and latest transaction dates the card system accepts.
@@ -117,9 +117,9 @@ def customer_rules(email_pattern: str = EMAIL) -> list[tuple[str, Column]]:
          | F.coalesce(F.trim("LAST_NAME") == "", F.lit(True))),
         ("card_format", fails("CREDIT_CARD_NO", CARD_NUMBER)),
         ("state_format", fails("CUST_STATE", TWO_LETTERS)),
-        ("zip_format", fails(zip_text, r"^[0-9]+$")
+        ("zip_format", fails(zip_text, r"^[0-9]+\z")
          | outside(zip_text.try_cast("long"), 1000, 99999)),
-        ("phone_format", fails("CUST_PHONE", r"^([0-9]{7}|[0-9]{10})$")),
+        ("phone_format", fails("CUST_PHONE", r"^([0-9]{7}|[0-9]{10})\z")),
         ("email_format", fails("CUST_EMAIL", email_pattern)),
         ("bad_time", instant_fails("LAST_UPDATED")),
     ]
@@ -129,14 +129,14 @@ def branch_rules() -> list[tuple[str, Column]]:
     return [
         ("zip_missing", F.col("BRANCH_ZIP").isNull()),
         ("zip_range", F.col("BRANCH_ZIP").isNotNull() & ~F.col("BRANCH_ZIP").between(1000, 99999)),
-        ("phone_format", fails("BRANCH_PHONE", r"^[0-9]{10}$")),
+        ("phone_format", fails("BRANCH_PHONE", r"^[0-9]{10}\z")),
         ("state_format", fails("BRANCH_STATE", TWO_LETTERS)),
         ("bad_time", instant_fails("LAST_UPDATED")),
     ]
 
 
 def loan_rules() -> list[tuple[str, Column]]:
-    rules = [("Application_ID", fails("Application_ID", r"^LP[0-9]+$"))]
+    rules = [("Application_ID", fails("Application_ID", r"^LP[0-9]+\z"))]
     for name in ["Gender", "Married", "Dependents", "Education", "Self_Employed"]:
         rules.append((name, not_in(name, LOAN_DOMAINS[name])))
     rules.append(("Credit_History", not_in("Credit_History", [0, 1])))

@@ -206,3 +206,15 @@ def test_rules_take_parameters(spark):
     assert q.validate_customers(customers).first().reasons == ["email_format"]
     lenient = q.validate_customers(customers, email_pattern=r"^[^@\s]+@[^@\s]+$").first()
     assert lenient.reasons == []
+
+
+def test_patterns_refuse_a_trailing_newline(spark):
+    from cardlake.functions import columns, rules
+
+    # Made-up values; each is valid without the newline at its end.
+    values = {rules.CARD_NUMBER: "4210653349028689\n", rules.TWO_LETTERS: "NY\n",
+              rules.EMAIL: "a@b.com\n", rules.ISO_INSTANT: "2018-04-21T12:49:02Z\n",
+              columns.TEN_DIGITS: "1234567890\n", columns.SEVEN_DIGITS: "1234567\n"}
+    rows = spark.createDataFrame([(p, v) for p, v in values.items()], "pattern string, value string")
+    found = rows.selectExpr("count_if(value rlike pattern)", "count_if(rtrim('\\n', value) rlike pattern)").first()
+    assert tuple(found) == (0, len(values))
