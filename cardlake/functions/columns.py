@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from .rules import ISO_INSTANT
 from ._util import as_col, ColumnOrName
 
 TEN_DIGITS = r"^[0-9]{10}\z"
@@ -39,7 +40,8 @@ def month_key(timeid: ColumnOrName) -> Column:
 
 def parse_instant(text: ColumnOrName) -> Column:
     """ISO-8601 text with an offset as a timestamp instant; null if unparseable."""
-    return F.try_to_timestamp(as_col(text))
+    c = as_col(text)
+    return F.when(c.rlike(ISO_INSTANT), F.try_to_timestamp(c))
 
 
 def name_case(name: ColumnOrName) -> Column:

@@ -113,8 +113,7 @@ def customer_rules(email_pattern: str = EMAIL) -> list[tuple[str, Column]]:
     zip_text = F.col("CUST_ZIP").cast("string")
     return [
         ("bad_ssn", outside("SSN", 1, 999999999)),
-        ("missing_name", F.coalesce(F.trim("FIRST_NAME") == "", F.lit(True))
-         | F.coalesce(F.trim("LAST_NAME") == "", F.lit(True))),
+        ("missing_name", fails("FIRST_NAME", r"\S") | fails("LAST_NAME", r"\S")),
         ("card_format", fails("CREDIT_CARD_NO", CARD_NUMBER)),
         ("state_format", fails("CUST_STATE", TWO_LETTERS)),
         ("zip_format", fails(zip_text, r"^[0-9]+\z")

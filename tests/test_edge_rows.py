@@ -218,3 +218,11 @@ def test_patterns_refuse_a_trailing_newline(spark):
     rows = spark.createDataFrame([(p, v) for p, v in values.items()], "pattern string, value string")
     found = rows.selectExpr("count_if(value rlike pattern)", "count_if(rtrim('\\n', value) rlike pattern)").first()
     assert tuple(found) == (0, len(values))
+
+
+def test_partial_instants_give_null(spark):
+    from cardlake.functions.columns import parse_instant
+
+    rows = spark.createDataFrame([("2018",), ("10:00",), ("2018-04-21T12:49:02.000-04:00",)], "t string")
+    found = [row[0] for row in rows.select(parse_instant("t").isNull()).collect()]
+    assert found == [True, True, False]
