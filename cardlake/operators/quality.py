@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.columns import parse_instant
 from ..functions import rules as R
 
 
@@ -103,7 +104,7 @@ def duplicate_transaction_ids(raw: DataFrame) -> DataFrame:
 def duplicate_customer_keys(raw: DataFrame) -> DataFrame:
     """SSNs on two or more customer rows with their latest update instant."""
     latest = (raw.groupBy("SSN")
-              .agg(F.max(F.try_to_timestamp("LAST_UPDATED")).alias("latest_update")))
+              .agg(F.max(parse_instant("LAST_UPDATED")).alias("latest_update")))
     return (full_row_versions(raw, "SSN").join(latest, "SSN", "inner")
             .select("SSN", "copies", "distinct_versions", "latest_update"))
 
