@@ -3,7 +3,8 @@
 Each group of language and source gets a robust centre and covariance: the estimate with
 minimum covariance determinant, found by keeping the three quarters of documents nearest
 to the last estimate and estimating again.  Documents far from the centre, by Mahalanobis
-distance, are rejected.  Everything is built-in DataFrame functions.
+distance, are rejected.  Groups too small for an estimate of their own use that of their
+language, or of all documents.  Everything is built-in DataFrame functions.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ MEDIAN_CHI2 = 4.351  # median of chi-square with five degrees of freedom
 LARGEST_CHI2 = 35.9  # exceeded by one in a million of normal vectors
 STEPS = 4
 MIN_GROUP = 50
+ALL_DOCUMENTS = 0  # group_key of the group that holds every document
 SPACE = " \t\n\x0b\x0c\r"
 
 
@@ -81,19 +83,33 @@ def _estimate(rows: DataFrame) -> DataFrame:
     return found.drop(*[c for c in found.columns if c.startswith("cov_")])
 
 
+def _comparison_groups(passed: DataFrame) -> DataFrame:
+    """The group_key that judges each source_key: the narrowest group of enough documents.
+
+    That is the language and source, else the language, else all documents.
+    """
+    sources = passed.groupBy("lang_key", "source_key").agg(F.count("*").alias("n"))
+    langs = sources.groupBy("lang_key").agg(F.sum("n").alias("lang_n"))
+    return sources.join(langs, "lang_key").select(
+        "source_key", F.when(F.col("n") >= MIN_GROUP, F.col("source_key"))
+        .when(F.col("lang_n") >= MIN_GROUP, F.col("lang_key")).otherwise(F.lit(ALL_DOCUMENTS).cast("long")).alias("group_key"))
+
+
 def reject_outliers(docs: DataFrame) -> DataFrame:
     """Add the text statistics, base_failed and kept to every document.
 
     base_failed: under 50 words, or more than half of the words in repeated windows.
     Other documents are judged within their language and source (null is a value of its
-    own); groups of fewer than 50 such documents give no estimate and keep all of theirs.
+    own).  Where fewer than 50 such documents share both, they are judged among all of
+    their language, and where that has fewer than 50, among all documents.
     Null text has no words.
     """
     spark = docs.sparkSession
     path = work_dir(spark, "text-statistics")
     n = F.col("n_words")
+    lang, source = F.coalesce("lang", F.lit("\0")), F.coalesce("source", F.lit("\0"))
     measured = text_statistics(docs.select("doc_id", "lang", "source", "text")).select(
-        "doc_id", F.xxhash64(F.coalesce("lang", F.lit("\0")), F.coalesce("source", F.lit("\0"))).alias("group_key"),
+        "doc_id", F.xxhash64(lang).alias("lang_key"), F.xxhash64(lang, source).alias("source_key"),
         "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     measured.write.parquet(path)
     measured = spark.read.schema(measured.schema).parquet(path)
@@ -104,10 +120,18 @@ def reject_outliers(docs: DataFrame) -> DataFrame:
         *[F.sqrt(F.col(c) / F.greatest(n, F.lit(1))).alias(name) for c, name in
           [("n_symbols", "symbols"), ("n_dup_lines", "lines"), ("n_repeat_words", "repeats")]])
 
-    sample = judged.where("not base_failed").select("group_key", *MEASURES)
+    passed = judged.where("not base_failed")
+    groups = _comparison_groups(passed)
+    groups.write.parquet(f"{path}-groups")
+    groups = spark.read.schema(groups.schema).parquet(f"{path}-groups")
+    # A document counts in every group that judges any document and holds this one.
+    sample = passed.select(
+        F.explode(F.array("source_key", "lang_key", F.lit(ALL_DOCUMENTS).cast("long"))).alias("group_key"), *MEASURES) \
+        .join(groups.select("group_key").distinct(), "group_key", "left_semi")
+    sample.write.parquet(f"{path}-sample")
+    sample = spark.read.schema(sample.schema).parquet(f"{path}-sample")
     medians = sample.groupBy("group_key").agg(
-        F.count("*").alias("n"), *[F.percentile_approx(m, 0.5, 1000).alias(f"mean_{i}") for i, m in enumerate(MEASURES)]) \
-        .where(F.col("n") >= MIN_GROUP).drop("n")
+        *[F.percentile_approx(m, 0.5, 1000).alias(f"mean_{i}") for i, m in enumerate(MEASURES)])
     centred = sample.join(medians, "group_key")
     estimate = centred.groupBy("group_key").agg(
         *[F.first(f"mean_{i}").alias(f"mean_{i}") for i in range(len(MEASURES))],
@@ -125,10 +149,9 @@ def reject_outliers(docs: DataFrame) -> DataFrame:
     # The nearest three quarters spread less than all: scale so that medians agree.
     scale = _with_distance(sample, estimate).groupBy("group_key").agg(
         F.greatest(F.percentile_approx("d2", 0.5, 1000) / MEDIAN_CHI2, F.lit(1.0)).alias("scale"))
-    known = _with_distance(judged, estimate).join(scale, "group_key") \
+    outliers = _with_distance(passed.join(groups, "source_key"), estimate).join(scale, "group_key") \
         .withColumn("outlier", F.col("d2") > LARGEST_CHI2 * F.col("scale"))
-    unknown = judged.join(estimate.select("group_key"), "group_key", "left_anti") \
-        .withColumn("outlier", F.lit(False))
+    failed = judged.where("base_failed").withColumn("outlier", F.lit(False))
     output = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
               (~F.col("base_failed") & ~F.col("outlier")).alias("kept")]
-    return known.select(*output).union(unknown.select(*output))
+    return outliers.select(*output).union(failed.select(*output))

@@ -112,6 +112,19 @@ def test_outliers(spark):
     assert rejected == {999}
 
 
+def test_outliers_of_small_groups(spark):
+    random = np.random.default_rng(3)
+    texts = [" ".join(str(10 ** n + n * i) for i, n in enumerate(random.integers(2, 9, 120))) for _ in range(120)]
+    # Forty sources of two documents in one language, and forty languages of one document.
+    rows = [(i, t, "en" if i < 80 else f"l{i}", f"s{i // 2}") for i, t in enumerate(texts)]
+    symbols = " ".join("#" * n for n in random.integers(20, 90, 120))
+    rows += [(998, symbols, "en", "s0"), (999, symbols, "rare", None)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    found = outliers.reject_outliers(df).collect()
+    assert len(found) == len(rows)
+    assert {r.doc_id for r in found if not r.kept and not r.base_failed} == {998, 999}
+
+
 def test_licenses(spark):
     filler = " ".join(f"filler{i}" for i in range(50))
     rows = [(i, f"{' '.join(filler.split()[:i])} {text}. {filler}") for i, text in enumerate(licenses.NOTICES.values())]
