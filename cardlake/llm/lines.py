@@ -101,6 +101,21 @@ def _probe_shard(probes: pa.Table, index: pa.Table) -> pa.Table:
     return probes.select(["doc_id", "h"]).slice(0, 0)
 
 
+def _spread_probes(lines: DataFrame, index: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Add ``copy`` to both sides, so that about 2 * SHARD_ROWS lines at most share shard and copy.
+
+    Every line probes, repeated or not, so all of them count.  Each copy has its own row of
+    the index.  Lines of shards without an index are left out.
+    """
+    # There is one row per shard here, so the table of copies stays small.
+    copies = lines.groupBy("shard").agg(F.ceil(F.count("*") / (2 * SHARD_ROWS)).cast("long").alias("copies"))
+    probes = lines.join(F.broadcast(copies.join(index.select("shard"), "shard")), "shard") \
+        .withColumn("copy", F.pmod(F.xxhash64("doc_id", "h"), F.col("copies"))).drop("copies")
+    index = index.join(copies, "shard") \
+        .withColumn("copy", F.explode(F.sequence(F.lit(0).cast("long"), F.col("copies") - 1))).drop("copies")
+    return probes, index
+
+
 def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     """Remove lines found in several documents, except from the smallest doc_id.
 
@@ -133,14 +148,7 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFram
         _index_shard, "shard long, sizes array<long>, bits array<binary>, prints binary, "
                       "counts binary, firsts binary")
     index.write.parquet(f"{folder}/index")
-    # A shard with very frequent lines is probed by several tasks, each with its own copy of
-    # the arrays.  There is one row per shard here, so the table of copies stays small.
-    copies = repeated.groupBy(shard.alias("shard")).agg(
-        F.ceil(F.sum("n") / (2 * SHARD_ROWS)).cast("long").alias("copies"))
-    index = spark.read.parquet(f"{folder}/index").join(copies, "shard") \
-        .withColumn("copy", F.explode(F.sequence(F.lit(0).cast("long"), F.col("copies") - 1))).drop("copies")
-    probes = lines.withColumn("shard", shard).join(F.broadcast(copies), "shard") \
-        .withColumn("copy", F.pmod(F.xxhash64("doc_id", "h"), F.col("copies"))).drop("copies")
+    probes, index = _spread_probes(lines.withColumn("shard", shard), spark.read.parquet(f"{folder}/index"))
     drops = probes.groupBy("shard", "copy").cogroup(index.groupBy("shard", "copy")) \
         .applyInArrow(_probe_shard, "doc_id long, h long") \
         .groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("h").alias("_drops"))

@@ -53,6 +53,16 @@ def test_repeated_lines(table):
     assert rows_of(lines.line_digests(df)) == brute.repeated_lines(rows)
 
 
+def test_unique_lines_are_spread(spark, monkeypatch):
+    monkeypatch.setattr(lines, "SHARD_ROWS", 100)
+    rows = spark.range(4000).selectExpr("id as doc_id", "id as h", "0L as shard")
+    index = spark.createDataFrame([(0, "arrays")], "shard long, prints string")
+    probes, copies = lines._spread_probes(rows, index)
+    sizes = {(r.shard, r.copy): r["count"] for r in probes.groupBy("shard", "copy").count().collect()}
+    assert sum(sizes.values()) == 4000 and max(sizes.values()) < 300
+    assert {(r.shard, r.copy) for r in copies.collect()} == set(sizes)
+
+
 def test_contamination(table, spark):
     df, rows = table
     items = spark.createDataFrame(ITEMS, "item_id string, text string")
