@@ -1,7 +1,7 @@
 """Drop lines that repeat across documents, through sharded perfect-hash arrays.
 
 Repeated lines are spread over shards by hash.  Each shard is a minimal perfect
-hash with three compact arrays: a fingerprint, the number of holders and the first
+hash with three compact arrays: the line's whole hash, the number of holders and the first
 document that holds the line.  Lines probe the arrays of their shard.
 """
 
@@ -70,7 +70,7 @@ def _index_shard(table: pa.Table) -> pa.Table:
     keys = table["h"].to_numpy().view(np.uint64)
     levels = build_index(keys)
     place = look_up(levels, keys)
-    arrays = {"prints": (keys >> np.uint64(32)).astype(np.uint32),
+    arrays = {"hashes": keys,
               "counts": np.minimum(table["n"].to_numpy(), 2**32 - 1).astype(np.uint32),
               "firsts": table["first"].to_numpy()}
     row = {"shard": [table["shard"][0].as_py()],
@@ -82,7 +82,7 @@ def _index_shard(table: pa.Table) -> pa.Table:
         row[name] = [placed.tobytes()]
     return pa.table(row, schema=pa.schema([
         ("shard", pa.int64()), ("sizes", pa.list_(pa.int64())), ("bits", pa.list_(pa.binary())),
-        ("prints", pa.binary()), ("counts", pa.binary()), ("firsts", pa.binary())]))
+        ("hashes", pa.binary()), ("counts", pa.binary()), ("firsts", pa.binary())]))
 
 
 def _probe_shard(probes: pa.Table, index: pa.Table) -> pa.Table:
@@ -93,9 +93,9 @@ def _probe_shard(probes: pa.Table, index: pa.Table) -> pa.Table:
                   for n, b in zip(row["sizes"], row["bits"])]
         keys = probes["h"].to_numpy().view(np.uint64)
         place = look_up(levels, keys)
-        prints = np.frombuffer(row["prints"], dtype=np.uint32)
+        hashes = np.frombuffer(row["hashes"], dtype=np.uint64)
         firsts = np.frombuffer(row["firsts"], dtype=np.int64)
-        known = (place >= 0) & (prints[place] == (keys >> np.uint64(32)).astype(np.uint32))
+        known = (place >= 0) & (hashes[place] == keys)
         drop = known & (firsts[place] != probes["doc_id"].to_numpy())
         return probes.select(["doc_id", "h"]).filter(pa.array(drop))
     return probes.select(["doc_id", "h"]).slice(0, 0)
@@ -145,7 +145,7 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFram
     shards = max(1, total[0] // SHARD_ROWS + 1, (total[1] or 0) // (4 * SHARD_ROWS) + 1)
     shard = F.pmod(F.xxhash64("h"), F.lit(shards))
     index = repeated.withColumn("shard", shard).groupBy("shard").applyInArrow(
-        _index_shard, "shard long, sizes array<long>, bits array<binary>, prints binary, "
+        _index_shard, "shard long, sizes array<long>, bits array<binary>, hashes binary, "
                       "counts binary, firsts binary")
     index.write.parquet(f"{folder}/index")
     probes, index = _spread_probes(lines.withColumn("shard", shard), spark.read.parquet(f"{folder}/index"))

@@ -4,6 +4,7 @@ import os
 
 import brute
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from cardlake.llm import chat, language, leakage, licenses, lines, near_duplicates, outliers, pieces, repeats, token_files
@@ -63,6 +64,13 @@ def test_unique_lines_are_spread(spark, monkeypatch):
     assert {(r.shard, r.copy) for r in copies.collect()} == set(sizes)
 
 
+def test_lines_of_similar_hash_stay():
+    repeated = 5 << 32
+    index = lines._index_shard(pa.table({"shard": [0], "h": [repeated], "n": [2], "first": [1]}))
+    probes = pa.table({"doc_id": range(2, 102), "h": range(repeated, repeated + 100)})
+    assert lines._probe_shard(probes, index).to_pylist() == [{"doc_id": 2, "h": repeated}]
+
+
 def test_contamination(table, spark):
     df, rows = table
     items = spark.createDataFrame(ITEMS, "item_id string, text string")
