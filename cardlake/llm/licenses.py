@@ -4,12 +4,14 @@ For each notice length there are windows a little longer than the notice, so clo
 together that one of them holds any occurrence whole.  Window and notice then have at
 least 0.4 of their shingles in common.  With 32 one-row bands the chance to miss it is
 below 0.6 ** 32, or one in ten million.  Exact shingle containment confirms a match.
+Where several licenses match the same words, the one that explains most of them counts.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from importlib.resources import files
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -35,16 +37,97 @@ NOTICES = {
 }
 
 
+# Names that notices give to licenses.  The identifier itself is always one more name.
+# Identifiers without a version, as GPL, stand for notices that state none.
+NAMES = {
+    "Apache": ["Apache License"],
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License", "Apache License v2.0",
+                   "Apache Software License 2.0"],
+    "Apache-1.1": ["Apache License, Version 1.1", "Apache Software License, Version 1.1"],
+    "MIT": ["MIT License", "Expat License"],
+    "MIT-0": ["MIT No Attribution License", "MIT-0 License"],
+    "ISC": ["ISC License"],
+    "Zlib": ["zlib License"],
+    "BSL-1.0": ["Boost Software License"],
+    "Unlicense": [],
+    "0BSD": ["Zero-Clause BSD License", "0BSD License"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "2-Clause BSD License", "Simplified BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "3-Clause BSD License", "New BSD License", "Modified BSD License"],
+    "BSD": ["BSD License", "BSD-style License"],
+    "Artistic-2.0": ["Artistic License 2.0", "Artistic License, Version 2.0"],
+    "CC0-1.0": ["CC0 1.0", "Creative Commons Zero", "Creative Commons CC0"],
+}
+VERSIONED = {
+    "GPL": ("GNU General Public License", ["1.0", "2.0", "3.0"]),
+    "LGPL": ("GNU Lesser General Public License", ["2.1", "3.0"]),
+    "AGPL": ("GNU Affero General Public License", ["3.0"]),
+    "GFDL": ("GNU Free Documentation License", ["1.1", "1.2", "1.3"]),
+    "MPL": ("Mozilla Public License", ["1.1", "2.0"]),
+    "EPL": ("Eclipse Public License", ["1.0", "2.0"]),
+    "EUPL": ("European Union Public Licence", ["1.1", "1.2"]),
+    "CDDL": ("Common Development and Distribution License", ["1.0", "1.1"]),
+}
+CREATIVE_COMMONS = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives",
+                    "BY-NC": "Attribution-NonCommercial", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+                    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+BEFORE_NAMES = ["under", "under the", "under a", "under an", "the terms of the",
+                "This work is licensed under the", "This work is licensed under a"]
+
+
+def _license_names() -> Iterator[tuple[str, str]]:
+    """Pairs of identifier and name."""
+    for license_id, names in NAMES.items():
+        yield from ((license_id, name) for name in names)
+    for short, (name, versions) in VERSIONED.items():
+        yield short, name
+        for version in versions:
+            for v in {version, version.removesuffix(".0")}:
+                for link in ("", "version ", "v", "v. "):
+                    yield f"{short}-{version}", f"{name} {link}{v}"
+                yield from ((f"{short}-{version}", f"{short}{link}{v}") for link in ("v", " v", " version ", " "))
+    for short, name in CREATIVE_COMMONS.items():
+        yield f"CC-{short}", f"Creative Commons {name}"
+        for version in ("1.0", "2.0", "2.5", "3.0", "4.0"):
+            yield f"CC-{short}-{version}", f"CC {short} {version}"
+            yield f"CC-{short}-{version}", f"Creative Commons {name} {version}"
+
+
+def _wordings() -> Iterator[tuple[str, str]]:
+    """Usual notices of every license."""
+    named = list(_license_names())
+    for license_id, name in named:
+        yield from ((license_id, f"{before} {name}") for before in BEFORE_NAMES)
+    for license_id in sorted({license_id for license_id, _ in named} | set(NAMES)):
+        yield license_id, f"licensed under {license_id}"
+        yield license_id, f"licensed under the {license_id}"
+        yield license_id, f"SPDX-License-Identifier: {license_id}"
+    for short in ("GPL", "LGPL", "AGPL"):
+        name, versions = VERSIONED[short]
+        for version in versions:
+            yield f"{short}-{version}", (f"under the terms of the {name} as published by the Free Software Foundation, "
+                                         f"either version {version.removesuffix('.0')} of the License")
+    yield "GPL-3.0", "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007"
+    yield "AGPL-3.0", "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007"
+
+
 def notices(spark: SparkSession) -> DataFrame:
-    """The built-in notices as license_id and text."""
-    return spark.createDataFrame(list(NOTICES.items()), "license_id string, text string")
+    """The built-in notices and full texts as license_id and text; a license can have many."""
+    texts = [(f.name.removesuffix(".txt"), f.read_text()) for f in files("cardlake.llm").joinpath("license_texts").iterdir()]
+    found = dict.fromkeys([*NOTICES.items(), *_wordings(), *sorted(texts)])
+    return spark.createDataFrame(list(found), "license_id string, text string")
+
+
+def _within(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Whether each value is among the sorted ``known`` ones."""
+    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
 
 
 def find_licenses(docs: DataFrame, templates: DataFrame) -> DataFrame:
     """One row per document and license found: doc_id, license_id, containment, start_word.
 
     A license is found where a window holds 80 percent or more of the template's five-word
-    shingles; the best window counts, the first one on ties.  Words are runs of letters and
+    shingles; the best window counts, the first one on ties.  A license gives no row where all
+words it matches belong to others that match more, such as another version.  Words are runs of letters and
     digits, A-Z in lower case.  Null and empty texts hold nothing, and templates of under
     five words are one shingle, compared whole.  All templates are sent to the tasks: they
     are a reference list, not part of the corpus.
@@ -66,17 +149,22 @@ def find_licenses(docs: DataFrame, templates: DataFrame) -> DataFrame:
                     buckets[key][band][int((shingles * a[band] + b[band]).min())].append(number)
         known = {key: np.array(sorted({value for band in bands for value in band}), dtype=np.uint64)
                  for key, bands in buckets.items()}
+        of_key = {key: np.unique(np.concatenate([shingles for _, shingles in group]))
+                  for key, group in by_length.items()}
+        of_size = {size: np.unique(np.concatenate([v for key, v in of_key.items() if key[0] == size]))
+                   for size in {size for size, _ in by_length}}
         a, b = a[:, None], b[:, None]
-        sizes = {size for size, _ in by_length}
         for doc_id, text in rows:
             words = words_of(text)
-            by_size = {size: shingle_hashes(words, size) for size in sizes if len(words) >= size}
-            values = {size: hashes * a + b for size, hashes in by_size.items()}
-            best: dict[str, tuple[float, int]] = {}
+            by_size = {size: shingle_hashes(words, size) for size in of_size if len(words) >= size}
+            # Without a shingle in common no window can match.
+            shared = {size: hashes[_within(hashes, of_size[size])] for size, hashes in by_size.items()}
+            values = {size: by_size[size] * a + b for size, some in shared.items() if len(some)}
+            matches: list[tuple[int, float, int, str, list[int]]] = []
             for key, group in by_length.items():
-                hashes = by_size.get(key[0])
-                if hashes is None:
+                if key[0] not in values or not _within(shared[key[0]], of_key[key]).any():
                     continue
+                hashes = by_size[key[0]]
                 stride = key[1] // 2 + 1
                 blocks = -(-(key[1] + stride - 1) // stride)
                 width = blocks * stride
@@ -92,11 +180,18 @@ def find_licenses(docs: DataFrame, templates: DataFrame) -> DataFrame:
                 for at, number in sorted(candidates):
                     license_id, shingles = group[number]
                     window = hashes[starts[at]:starts[at] + width]
-                    share = np.isin(shingles, window).mean()
-                    if share >= CONTAINED and share > best.get(license_id, (0.0, 0))[0]:
-                        best[license_id] = (float(share), int(starts[at]))
+                    share = float(np.isin(shingles, window).mean())
+                    if share >= CONTAINED:
+                        at_words = starts[at] + np.flatnonzero(_within(window, shingles))
+                        held = np.unique(at_words[:, None] + np.arange(key[0])).tolist()
+                        matches.append((-len(held), -share, int(starts[at]), license_id, held))
+            best: dict[str, tuple[float, int]] = {}
+            owners: dict[int, str] = {}
+            for _, share, start, license_id, held in sorted(matches):
+                if license_id in {owners.setdefault(word, license_id) for word in held}:
+                    best[license_id] = min(best.get(license_id, (0.0, 0)), (share, start))
             for license_id, (share, start) in sorted(best.items()):
-                yield doc_id, license_id, share, start
+                yield doc_id, license_id, -share, start
 
     return map_rows(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")), scan,
                     "doc_id long, license_id string, containment double, start_word long")

@@ -1,6 +1,7 @@
 """Compare the corpus operators with plain versions on small built rows."""
 
 import os
+from pathlib import Path
 
 import brute
 import numpy as np
@@ -149,3 +150,24 @@ def test_licenses(spark):
     df = spark.createDataFrame([*rows, (50, filler), (51, None), (52, "")], "doc_id long, text string")
     found = {(r.doc_id, r.license_id) for r in licenses.find_licenses(df, licenses.notices(spark)).collect()}
     assert found == set(enumerate(licenses.NOTICES))
+
+
+def test_license_wordings(spark):
+    # Made-up notices, and the full texts.
+    texts = {
+        "Licensed under the MIT License": {"MIT"},
+        "This text is available under the Creative Commons Attribution-ShareAlike 4.0 International License": {"CC-BY-SA-4.0"},
+        "Shared under CC BY 4.0": {"CC-BY-4.0"},
+        "subject to the terms of the Mozilla Public License, v. 2.0": {"MPL-2.0"},
+        "under the GNU Affero General Public License v3.0": {"AGPL-3.0"},
+        "This work is licensed under the GNU General Public License, version 2": {"GPL-2.0"},
+        "Licensed under the MIT License. Licensed under the Apache License, Version 2.0": {"MIT", "Apache-2.0"},
+    }
+    folder = Path(licenses.__file__).with_name("license_texts")
+    texts |= {f.read_text(): {f.stem} for f in folder.iterdir()}
+    df = spark.createDataFrame([(i, f"Some words first. {t}. More words.") for i, t in enumerate(texts)],
+                               "doc_id long, text string")
+    found = {i: set() for i in range(len(texts))}
+    for row in licenses.find_licenses(df, licenses.notices(spark)).collect():
+        found[row.doc_id].add(row.license_id)
+    assert found == dict(enumerate(texts.values()))
