@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardlake.llm.arrow import map_rows
+from cardlake.session import work_dir
 
 UNKNOWN = "und"
 PROFILE_GRAMS = 400
@@ -130,6 +131,16 @@ def held_out_languages(docs: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(docs: DataFrame) -> DataFrame:
-    """Drop documents without any recognisable language; keep all columns."""
-    return predict_language(docs, learn_profiles(docs)) \
-        .where(F.col("lang_pred") != UNKNOWN).drop("lang_pred", "score")
+    """Drop documents without any recognisable language; keep all columns.
+
+    Languages are learned from the rows that have ``lang``.  If none has, every text with
+    a letter stays.
+    """
+    path = f"{work_dir(docs.sparkSession, 'languages')}/profiles"
+    learn_profiles(docs).write.parquet(path)
+    profiles = docs.sparkSession.read.schema("lang string, gram long, rank int").parquet(path)
+    if profiles.isEmpty():
+        at = docs.columns.index("text")
+        return map_rows(docs, lambda rows: (row for row in rows if _has_letter(row[at])),
+                        ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema))
+    return predict_language(docs, profiles).where(F.col("lang_pred") != UNKNOWN).drop("lang_pred", "score")

@@ -120,6 +120,13 @@ def test_languages(spark):
     assert language.keep_known_languages(df).count() == 42
 
 
+def test_unlabelled_languages(spark):
+    # Made-up texts, none of them labelled.
+    rows = [(1, "the king", None), (2, "123 !?", None), (3, None, None), (4, "дом", None)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert rows_of(language.keep_known_languages(df)) == {rows[0], rows[3]}
+
+
 def test_outliers(spark):
     random = np.random.default_rng(2)
     # Numbers of varied length as words, so that hardly any three-word window repeats.
