@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardlake.llm import language, leakage, licenses, lines, near_duplicates, outliers, pieces, repeats, token_files
+from cardlake.llm import language, leakage, licenses, lines, near_duplicates, outliers, pieces, repeats, token_counts, token_files
 
 
 def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -61,3 +61,9 @@ def encode_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def write_training_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Token files of all documents, read back as check sums."""
     return token_files.token_file_digests(_documents(spark, sf_dir), tokenizer_path("byte_bpe_50k.json"))
+
+
+def count_document_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Bytes and tokens of every document."""
+    return token_counts.count_tokens(_documents(spark, sf_dir).select("doc_id", "text"),
+                                     tokenizer_path("byte_bpe_50k.json")).drop("text")
