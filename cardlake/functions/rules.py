@@ -18,8 +18,8 @@ from ._util import as_col, ColumnOrName
 CARD_NUMBER = r"^[0-9]{16}\z"
 TWO_LETTERS = r"^[A-Za-z]{2}\z"
 # local@domain: local of letters, digits, dot, underscore or hyphen; the
-# domain holds a dot and ends in a label of two or more letters.
-EMAIL = r"^[A-Za-z0-9._-]+@([A-Za-z0-9-]+\.)+[A-Za-z]{2,}\z"
+# domain holds a dot and ends in two or more letters.
+EMAIL = r"^[A-Za-z0-9._-]+@[^@\s]*\.[^@\s]*[A-Za-z]{2}\z"
 # An ISO-8601 instant: date, time, optional fraction and an offset or Z.
 ISO_INSTANT = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?"
                r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)\z")

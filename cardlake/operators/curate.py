@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import columns as C
+from ..schemas import CURATED_LOANS
 
 # Default given to branches whose ZIP is missing.
 DEFAULT_BRANCH_ZIP = 99999
@@ -74,8 +75,4 @@ def curate_customers(raw: DataFrame) -> DataFrame:
 
 def curate_loans(raw: DataFrame) -> DataFrame:
     """Keep the loan feed's values; type credit history as a 32-bit integer."""
-    return raw.select(
-        "Application_ID", "Gender", "Married", "Dependents", "Education", "Self_Employed",
-        F.col("Credit_History").try_cast("int").alias("Credit_History"),
-        "Property_Area", "Income", "Application_Status",
-    )
+    return cast_by_mapping(raw, [("Credit_History", "Credit_History", "int")]).select(*CURATED_LOANS.names)

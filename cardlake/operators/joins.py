@@ -7,18 +7,16 @@ adaptive execution from the actual size of the side's shuffle output
 (``spark.sql.adaptive.autoBroadcastJoinThreshold``).  Anything larger stays
 a sort-merge join.  The branch table and sets derived from the change log
 are broadcast this way; the customer table, which grows with the data, is
-broadcast only when it really is small.  ``broadcast_if_small`` is the
-explicit form, for a side whose plan hides its size.
+broadcast only when it really is small.
 
 Hot keys.  One card holder may carry a tenth or more of all transactions.
 Aggregations handle this by combining on the map side.  Row-level joins to
 the customer table use ``skew_split_join``: keys carrying a large share of
 the fact rows are found with a partially aggregated count, their rows are
 joined against a broadcast of only their dimension rows (at most
-``1 / share`` keys, one row each), and the remaining rows take an ordinary
-join.  No task receives all the rows of a hot key.  Adaptive skew-join
-splitting (``spark.sql.adaptive.skewJoin.enabled``) remains on as a second
-line of defence for joins not written this way.
+``1 / share`` keys, one row each), rows without a key skip the join, and the
+remaining rows take an ordinary join.  No task receives all the rows of a
+hot key.  The share alone decides, so every table size takes the same path.
 """
 
 from __future__ import annotations
@@ -26,50 +24,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest side, in rows, that ``broadcast_if_small`` broadcasts.
-BROADCAST_MAX_ROWS = 2_000_000
-# A key is hot when it carries at least this share of the fact rows...
+# A key is hot when it carries at least this share of the fact rows.
 HOT_KEY_SHARE = 0.01
-# ...and at least this many rows; smaller inputs never need splitting.
-HOT_KEY_MIN_ROWS = 100_000
 
 
-def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; stops counting past it."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when counting proves it small, else ``df`` unchanged."""
-    return F.broadcast(df) if row_count_at_most(df, max_rows) else df
-
-
-def hot_keys(fact: DataFrame, key: str, share: float = HOT_KEY_SHARE,
-             min_rows: int | None = None) -> list:
-    """Keys carrying at least ``share`` of the rows (and ``min_rows``).
+def hot_keys(fact: DataFrame, key: str, share: float = HOT_KEY_SHARE) -> list:
+    """Keys carrying at least ``share`` of the rows.
 
     At most ``1 / share`` keys qualify, so the list brought to the driver is
     bounded whatever the data size.
     """
-    total = fact.count()
-    threshold = max(HOT_KEY_MIN_ROWS if min_rows is None else min_rows, int(total * share))
-    if total < threshold:
-        return []
+    threshold = fact.count() * share
     counts = fact.where(F.col(key).isNotNull()).groupBy(key).count()
     return [r[key] for r in counts.where(F.col("count") >= threshold).select(key).collect()]
 
 
 def skew_split_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "left",
-                    share: float = HOT_KEY_SHARE, min_rows: int | None = None) -> DataFrame:
+                    share: float = HOT_KEY_SHARE) -> DataFrame:
     """Join ``fact`` to a one-row-per-key ``dim`` on ``key``, hot keys split off.
 
     The result has the fact's rows (``how='left'``) or its matched rows
     (``how='inner'``), each once.
     """
-    hot = hot_keys(fact, key, share, min_rows)
-    if not hot:
-        return fact.join(dim, key, how)
-    is_hot = F.col(key).isin(hot)
+    is_hot = F.col(key).isin(hot_keys(fact, key, share))
     hot_rows = fact.where(is_hot).join(F.broadcast(dim.where(is_hot)), key, how)
-    cold_rows = fact.where(~is_hot | F.col(key).isNull()).join(dim.where(~is_hot), key, how)
-    return hot_rows.unionByName(cold_rows)
+    cold_rows = fact.where(~is_hot).join(dim.where(~is_hot), key, how)
+    joined = hot_rows.unionByName(cold_rows)
+    if how == "left":
+        joined = joined.unionByName(fact.where(F.col(key).isNull()), allowMissingColumns=True)
+    return joined

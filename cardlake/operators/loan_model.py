@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 FEATURES = ["Gender", "Married", "Dependents", "Education", "Self_Employed", "Credit_History",
             "Property_Area", "Income"]
 MISSING = "(missing)"
+RESULT_SCHEMA = "Application_ID string, approval_probability double, predicted_status string, actual_status string"
 
 
 def unique_applications(loans: DataFrame) -> DataFrame:
@@ -73,8 +74,13 @@ def score(model: PipelineModel, rows: DataFrame, threshold: float = 0.5) -> Data
 
 
 def loan_approval_model(loans: DataFrame, seed: int = 7, holdout_percent: int = 20) -> DataFrame:
-    """Train on about 80 % of the applications and score the rest."""
+    """Train on about 80 % of the applications and score the rest.
+
+    Without applications to learn from there is no model and no row.
+    """
     data = model_input(loans)
     held = holdout_flag(seed, holdout_percent)
-    model = train(data.where(~held))
-    return score(model, data.where(held))
+    training = data.where(~held)
+    if training.groupBy("label").count().count() == 0:
+        return data.sparkSession.createDataFrame([], RESULT_SCHEMA)
+    return score(train(training), data.where(held))

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions import columns as C
+
 APPROVED = "Y"
 REJECTED = "N"
 
@@ -87,9 +89,8 @@ def loan_approval_by_area_income(loans: DataFrame) -> DataFrame:
     return _approval(loans, ["Property_Area", "Income"])
 
 
-def union_segments(*parts: DataFrame) -> DataFrame:
-    """Stack results for several segments by column name, keeping duplicates."""
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def loan_share_labels(loans: DataFrame) -> DataFrame:
+    """``loan_status_share`` with readable group names and whole-percent labels, as charts show them."""
+    return loan_status_share(loans).select(
+        C.recode("Self_Employed", {"Yes": "True", "No": "False"}).alias("Self_Employed"), "Application_Status",
+        "application_count", "Percentage", C.percent_label("Percentage").alias("label"))

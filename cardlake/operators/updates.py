@@ -113,8 +113,8 @@ def slot_is_set(slot: str) -> Column:
     return kind == slot
 
 
-def slot_winners(valid: DataFrame) -> DataFrame:
-    """Per SSN and slot, the values and ``CHANGE_SEQ`` of the latest request.
+def slot_winners(valid: DataFrame, keys: tuple[str, ...] = ("SSN",)) -> DataFrame:
+    """Per SSN (or ``keys``) and slot, the values and ``CHANGE_SEQ`` of the latest request.
 
     ``max_by`` skips requests whose ordering is null, i.e. those that do not
     set the slot; it is a declarative aggregate, partially combined before
@@ -127,10 +127,11 @@ def slot_winners(valid: DataFrame) -> DataFrame:
         payload = F.struct(*[values[c].alias(c) for c in cols], F.col("CHANGE_SEQ").alias("seq"),
                            F.col("REQUESTED_AT").alias("at"))
         aggs.append(F.max_by(payload, F.when(slot_is_set(slot), order)).alias(slot))
-    return valid.groupBy("SSN").agg(*aggs)
+    return valid.groupBy(*keys).agg(*aggs)
 
 
-def merge_winners(customers: DataFrame, winners: DataFrame, as_of) -> DataFrame:
+def merge_winners(customers: DataFrame, winners: DataFrame, as_of,
+                  keys: tuple[str, ...] = ("SSN",)) -> DataFrame:
     """Apply per-SSN slot winners to the curated customers, stamping ``as_of``.
 
     ``as_of`` may be a Python datetime or a Column.  Every row of an SSN
@@ -138,7 +139,7 @@ def merge_winners(customers: DataFrame, winners: DataFrame, as_of) -> DataFrame:
     """
     stamp = as_of if isinstance(as_of, Column) else F.lit(as_of).cast("timestamp")
     w = winners.withColumn("_matched", F.lit(True))
-    joined = customers.join(w, "SSN", "left")
+    joined = customers.join(w, list(keys), "left")
     out = []
     for c in CUSTOMER_COLUMNS:
         slot = next((s for s, cols in SLOTS.items() if c in cols), None)
@@ -161,16 +162,28 @@ def apply_customer_changes(customers: DataFrame, changes: DataFrame, as_of) -> D
     return merge_winners(customers, slot_winners(valid_requests(changes, customers)), as_of)
 
 
+def merge_newer_changes(customers: DataFrame, changes: DataFrame, as_of) -> DataFrame:
+    """Merge, into each customer row, only the requests made after the row's own LAST_UPDATED.
+
+    Rows of one SSN may therefore take different requests; a row without a
+    LAST_UPDATED takes all of them.
+    """
+    since = F.coalesce(F.unix_micros("LAST_UPDATED"), F.lit(-2**62)).alias("_since")
+    dated = customers.select("*", since)
+    newer = valid_requests(changes, customers).join(dated.select("SSN", "_since").distinct(), "SSN") \
+        .where(F.unix_micros("REQUESTED_AT") > F.col("_since"))
+    keys = ("SSN", "_since")
+    return merge_winners(dated, slot_winners(newer, keys), as_of, keys)
+
+
 def stamped_rows(customers: DataFrame, changes: DataFrame) -> DataFrame:
     """Customer rows that a bulk merge stamps: those of SSNs with a valid request."""
     ssns = valid_requests(changes, customers).select("SSN").distinct()
     return customers.join(ssns, "SSN", "left_semi")
 
 
-def change_request_outcomes(changes: DataFrame, customers: DataFrame) -> DataFrame:
-    """What became of each distinct request: ``unknown_customer``, ``invalid``,
-    ``applied`` (it supplies at least one column's final value) or
-    ``superseded``."""
+def _outcomes(changes: DataFrame, customers: DataFrame) -> DataFrame:
+    """Distinct requests with their ``kind`` and ``outcome``."""
     checked = check_requests(changes, customers)
     winners = slot_winners(checked.where("valid"))
     winning = winners.select(F.explode(F.array_distinct(F.array_compact(
@@ -180,8 +193,21 @@ def change_request_outcomes(changes: DataFrame, customers: DataFrame) -> DataFra
                .when(~F.col("valid"), "invalid")
                .when(F.coalesce(F.col("_won"), F.lit(False)), "applied")
                .otherwise("superseded"))
-    return (checked.join(winning, "CHANGE_SEQ", "left")
-            .select("CHANGE_SEQ", "SSN", outcome.alias("outcome"), "copies"))
+    return checked.join(winning, "CHANGE_SEQ", "left").withColumn("outcome", outcome)
+
+
+def change_request_outcomes(changes: DataFrame, customers: DataFrame) -> DataFrame:
+    """What became of each distinct request: ``unknown_customer``, ``invalid``,
+    ``applied`` (it supplies at least one column's final value) or
+    ``superseded``."""
+    return _outcomes(changes, customers).select("CHANGE_SEQ", "SSN", "outcome", "copies")
+
+
+def change_requests_by_kind(changes: DataFrame, customers: DataFrame) -> DataFrame:
+    """Number of distinct requests with each outcome, per kind of request."""
+    outcomes = ["applied", "superseded", "invalid", "unknown_customer"]
+    return _outcomes(changes, customers).groupBy("kind").agg(
+        *[F.count_if(F.col("outcome") == o).alias(o) for o in outcomes])
 
 
 def customer_record_update(customers: DataFrame, ssn: int, request: dict, as_of) -> DataFrame:

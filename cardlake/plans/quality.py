@@ -21,24 +21,17 @@ from ..sources import feeds, snapshots
 def route_checked(checked: DataFrame, table_dir: str) -> DataFrame:
     """Write a checked table partitioned by ``valid``; returns it as written."""
     commit = snapshots.write_snapshot(checked, table_dir, partition_by=["valid"])
-    return _typed(checked.sparkSession.read.parquet(commit["path"])).select(*checked.columns)
-
-
-def _typed(df: DataFrame) -> DataFrame:
-    # Partition values are read back as text; ``valid`` is a boolean.
-    return df.withColumn("valid", F.col("valid").cast("boolean"))
+    return snapshots.read_commit(checked.sparkSession, commit)
 
 
 def valid_rows(spark: SparkSession, table_dir: str) -> DataFrame:
     """Rows that passed validation (only the ``valid=true`` folder is read)."""
-    table = snapshots.read_current(spark, table_dir)
-    return table.where(F.col("valid") == "true").drop("valid", "reasons")
+    return snapshots.read_current(spark, table_dir).where(F.col("valid")).drop("valid", "reasons")
 
 
 def quarantined_rows(spark: SparkSession, table_dir: str) -> DataFrame:
     """Rejected rows with their reasons (only the ``valid=false`` folder is read)."""
-    table = snapshots.read_current(spark, table_dir)
-    return _typed(table.where(F.col("valid") == "false")).drop("valid")
+    return snapshots.read_current(spark, table_dir).where(~F.col("valid")).drop("valid")
 
 
 def validate_transactions(spark: SparkSession, folder: str, table_dir: str | None = None) -> DataFrame:

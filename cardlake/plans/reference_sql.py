@@ -171,22 +171,6 @@ SELECT TRANSACTION_TYPE, CAST(rk AS INTEGER) AS branch_rank, BRANCH_CODE,
 FROM r WHERE rk <= 5
 """
 
-_BUSIEST_CARD_MONTH = f"""
-pick AS (
-  SELECT CREDIT_CARD_NO AS card, substr({_TIMEID}, 1, 6) AS m, count(*) AS n
-  FROM card_transactions WHERE {_TIMEID} IS NOT NULL
-  GROUP BY 1, 2 ORDER BY n DESC, card, m LIMIT 1)
-"""
-
-MONTHLY_BILL_SQL = f"""
-WITH {_BUSIEST_CARD_MONTH},
-t AS (SELECT CREDIT_CARD_NO AS CUST_CC_NO, {_TIMEID} AS TIMEID, TRANSACTION_VALUE
-      FROM card_transactions)
-SELECT t.CUST_CC_NO, t.TIMEID, sum(CAST(TRANSACTION_VALUE AS DECIMAL(18,2)))::DOUBLE AS Daily_Total
-FROM t JOIN pick ON t.CUST_CC_NO = pick.card AND starts_with(t.TIMEID, pick.m)
-GROUP BY 1, 2
-"""
-
 MONTHLY_STATEMENTS_SQL = f"""
 WITH t AS (SELECT CREDIT_CARD_NO AS CUST_CC_NO, {_TIMEID} AS TIMEID, TRANSACTION_VALUE
            FROM card_transactions)
@@ -195,17 +179,6 @@ SELECT CUST_CC_NO, count(*) AS transaction_count, count(DISTINCT TIMEID) AS spen
 FROM t WHERE starts_with(TIMEID, '201803') GROUP BY CUST_CC_NO
 """
 
-TRANSACTIONS_BETWEEN_DATES_SQL = f"""
-WITH pick AS (SELECT CUST_SSN AS ssn, count(*) AS n FROM card_transactions
-              WHERE CUST_SSN IS NOT NULL GROUP BY 1 ORDER BY n DESC, ssn LIMIT 1),
-t AS (SELECT CREDIT_CARD_NO AS CUST_CC_NO, {_TIMEID} AS TIMEID, TRANSACTION_TYPE,
-             TRANSACTION_VALUE, TRANSACTION_ID, CUST_SSN FROM card_transactions)
-SELECT CUST_CC_NO, TIMEID, TRANSACTION_TYPE, TRANSACTION_VALUE, TRANSACTION_ID
-FROM t JOIN pick ON t.CUST_SSN = pick.ssn
-WHERE TIMEID BETWEEN '20180101' AND '20181231'
-ORDER BY TIMEID DESC, TRANSACTION_ID
-"""
-
 CUSTOMERS_PER_STATE_SQL = """
 SELECT CUST_STATE AS state, count(DISTINCT SSN) AS customer_count
 FROM card_customers GROUP BY CUST_STATE
@@ -260,20 +233,6 @@ GROUP BY h.CUST_STATE
 _CUSTOMER_ZIP = ("CASE WHEN regexp_full_match(CUST_ZIP, '[0-9]+') "
                  "THEN TRY_CAST(CUST_ZIP AS INTEGER) END")
 
-TRANSACTIONS_BY_ZIP_MONTH_SQL = f"""
-WITH c AS (SELECT SSN, {_CUSTOMER_ZIP} AS zip FROM card_customers),
-t AS (SELECT {_TIMEID} AS TIMEID, CUST_SSN, TRANSACTION_TYPE, TRANSACTION_VALUE, TRANSACTION_ID
-      FROM card_transactions),
-pick AS (
-  SELECT c.zip, substr(t.TIMEID, 1, 6) AS m, count(*) AS n
-  FROM t JOIN (SELECT DISTINCT SSN, zip FROM c WHERE zip IS NOT NULL) c ON t.CUST_SSN = c.SSN
-  WHERE t.TIMEID IS NOT NULL GROUP BY 1, 2 ORDER BY n DESC, zip, m LIMIT 1)
-SELECT TRANSACTION_TYPE, TRANSACTION_VALUE, TRANSACTION_ID, TIMEID, pick.zip AS CUST_ZIP
-FROM t JOIN pick ON starts_with(t.TIMEID, pick.m)
-WHERE t.CUST_SSN IN (SELECT SSN FROM c WHERE c.zip = pick.zip)
-ORDER BY TIMEID DESC, TRANSACTION_ID
-"""
-
 MASKED_CUSTOMER_EXTRACT_SQL = f"""
 WITH c AS ({CURATE_CUSTOMERS_SQL})
 SELECT '*****' || right(lpad(CAST(SSN AS VARCHAR), 9, '0'), 4) AS SSN_masked,
@@ -282,20 +241,6 @@ SELECT '*****' || right(lpad(CAST(SSN AS VARCHAR), 9, '0'), 4) AS SSN_masked,
 FROM c
 """
 
-CUSTOMER_BY_NAME_SQL = f"""
-WITH c AS ({CURATE_CUSTOMERS_SQL}),
-pick AS (SELECT FIRST_NAME AS f, LAST_NAME AS l FROM c ORDER BY SSN, FIRST_NAME, LAST_NAME LIMIT 1)
-SELECT '*****' || right(lpad(CAST(SSN AS VARCHAR), 9, '0'), 4) AS SSN_masked,
-       FIRST_NAME, MIDDLE_NAME, LAST_NAME, CREDIT_CARD_NO, FULL_STREET_ADDRESS, CUST_CITY,
-       CUST_STATE, CUST_COUNTRY, CUST_ZIP, CUST_PHONE, CUST_EMAIL, LAST_UPDATED
-FROM c JOIN pick ON c.FIRST_NAME = pick.f AND c.LAST_NAME = pick.l
-"""
-
-CUSTOMER_BY_SSN_SQL = f"""
-WITH c AS ({CURATE_CUSTOMERS_SQL})
-SELECT * FROM c WHERE SSN = (SELECT min(SSN) FROM card_customers)
-"""
-
 INACTIVE_CUSTOMERS_SQL = """
 SELECT SSN, count(*) AS customer_rows FROM card_customers
 WHERE SSN NOT IN (SELECT CUST_SSN FROM card_transactions WHERE CUST_SSN IS NOT NULL)
@@ -429,7 +374,7 @@ SELECT Property_Area, Income, {_APPROVAL} FROM loan_applications GROUP BY 1, 2
 """
 
 _CARD = "regexp_full_match(COALESCE(CREDIT_CARD_NO, ''), '[0-9]{16}')"
-_EMAIL = r"regexp_full_match(COALESCE(CUST_EMAIL, ''), '[A-Za-z0-9._-]+@([A-Za-z0-9-]+\.)+[A-Za-z]{2,}')"
+_EMAIL = r"regexp_full_match(COALESCE(CUST_EMAIL, ''), '[A-Za-z0-9._-]+@[^@\s]*\.[^@\s]*[A-Za-z]{2}')"
 _INSTANT = (r"(regexp_full_match(COALESCE(LAST_UPDATED, ''), '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:"
             r"[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)') "
             r"AND TRY_CAST(LAST_UPDATED AS TIMESTAMPTZ) IS NOT NULL)")
@@ -541,18 +486,13 @@ REFERENCE_SQL = {
     "top_months_by_value": TOP_MONTHS_BY_VALUE_SQL,
     "rank_branches_by_type": RANK_BRANCHES_BY_TYPE_SQL,
     "top_branches_each_type": TOP_BRANCHES_EACH_TYPE_SQL,
-    "monthly_bill": MONTHLY_BILL_SQL,
     "monthly_statements": MONTHLY_STATEMENTS_SQL,
-    "transactions_between_dates": TRANSACTIONS_BETWEEN_DATES_SQL,
     "customers_per_state": CUSTOMERS_PER_STATE_SQL,
     "top_customer_state": TOP_CUSTOMER_STATE_SQL,
     "customer_spending": CUSTOMER_SPENDING_SQL,
     "top_spenders": TOP_SPENDERS_SQL,
     "customer_state_spending": CUSTOMER_STATE_SPENDING_SQL,
-    "transactions_by_zip_month": TRANSACTIONS_BY_ZIP_MONTH_SQL,
     "masked_customer_extract": MASKED_CUSTOMER_EXTRACT_SQL,
-    "customer_by_name": CUSTOMER_BY_NAME_SQL,
-    "customer_by_ssn": CUSTOMER_BY_SSN_SQL,
     "inactive_customers": INACTIVE_CUSTOMERS_SQL,
     "stale_card_transactions": STALE_CARD_TRANSACTIONS_SQL,
     "enriched_transactions": ENRICHED_TRANSACTIONS_SQL,

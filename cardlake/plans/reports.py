@@ -10,15 +10,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..functions.columns import key_range_scan_filter, month_scan_filter
 from ..operators import curate
 from ..operators import customers as cust
 from ..operators import loans as ln
 from ..operators import quality as q
 from ..operators import transactions as txr
+from ..operators.profile import profile_tables
+from ..operators.segments import segment_customers
+from ..schemas import FEEDS
 from ..sources import feeds
 
-# Parameters a report uses when none are given: values with results in the
-# bank's data (a branch state, a type, a card, a ZIP, a customer and a name).
+# Parameters a report uses when none are given.
 DEFAULT_STATE = "NY"
 DEFAULT_TYPE = "Grocery"
 
@@ -32,8 +35,6 @@ def curated_transactions(spark: SparkSession, folder: str, scan_filter=None) ->
 
 def transactions_of_month(spark: SparkSession, folder: str, year: int, month: int) -> DataFrame:
     """Curated transactions read with a pushable month filter on the raw parts."""
-    from ..functions.columns import month_scan_filter
-
     return curated_transactions(spark, folder, month_scan_filter(year, month))
 
 
@@ -143,25 +144,7 @@ def approx_value_quantiles_by_type(spark: SparkSession, folder: str) -> DataFram
     return txr.approx_value_quantiles_by_type(curated_transactions(spark, folder))
 
 
-def busiest_card_month(spark: SparkSession, folder: str) -> tuple[str, int, int]:
-    """The (card, year, month) with the most transactions: a bill with content.
-
-    Found with one partially aggregated grouping; only the winning row comes
-    back to the driver.
-    """
-    from pyspark.sql import functions as F
-    from ..functions import columns as C
-
-    tx = curated_transactions(spark, folder).where(F.col("TIMEID").isNotNull())
-    row = (tx.groupBy("CUST_CC_NO", C.month_key("TIMEID").alias("m")).count()
-           .orderBy(F.col("count").desc(), "CUST_CC_NO", "m").first())
-    return row["CUST_CC_NO"], int(row["m"][:4]), int(row["m"][4:6])
-
-
-def monthly_bill(spark: SparkSession, folder: str, card: str | None = None,
-                 year: int | None = None, month: int | None = None) -> DataFrame:
-    if card is None:
-        card, year, month = busiest_card_month(spark, folder)
+def monthly_bill(spark: SparkSession, folder: str, card: str, year: int, month: int) -> DataFrame:
     return txr.monthly_bill(transactions_of_month(spark, folder, year, month), card, year, month)
 
 
@@ -169,15 +152,7 @@ def monthly_statements(spark: SparkSession, folder: str, year: int = 2018, month
     return txr.monthly_statements(transactions_of_month(spark, folder, year, month), year, month)
 
 
-def transactions_between_dates(spark: SparkSession, folder: str, ssn: int | None = None,
-                               start: str = "20180101", end: str = "20181231") -> DataFrame:
-    from ..functions.columns import key_range_scan_filter
-
-    if ssn is None:
-        from pyspark.sql import functions as F
-        ssn = (curated_transactions(spark, folder).where(F.col("CUST_SSN").isNotNull())
-               .groupBy("CUST_SSN").count()
-               .orderBy(F.col("count").desc(), "CUST_SSN").first()["CUST_SSN"])
+def transactions_between_dates(spark: SparkSession, folder: str, ssn: int, start: str, end: str) -> DataFrame:
     tx = curated_transactions(spark, folder, key_range_scan_filter(start, end))
     return txr.transactions_between_dates(tx, ssn, start, end)
 
@@ -205,29 +180,8 @@ def customer_state_spending(spark: SparkSession, folder: str) -> DataFrame:
                                         curated_customers(spark, folder))
 
 
-def busiest_zip_month(spark: SparkSession, folder: str) -> tuple[int, int, int]:
-    """The (ZIP, year, month) whose residents made the most transactions.
-
-    Transactions are counted per (SSN, month) before meeting the customers,
-    so the join sees one row per customer and month.
-    """
-    from pyspark.sql import functions as F
-    from ..functions import columns as C
-
-    tx = curated_transactions(spark, folder).where(F.col("TIMEID").isNotNull())
-    per_ssn = tx.groupBy("CUST_SSN", C.month_key("TIMEID").alias("m")).count()
-    homes = (curated_customers(spark, folder).where(F.col("CUST_ZIP").isNotNull())
-             .select(F.col("SSN").alias("CUST_SSN"), "CUST_ZIP").distinct())
-    row = (per_ssn.join(homes, "CUST_SSN").groupBy("CUST_ZIP", "m")
-           .agg(F.sum("count").alias("n"))
-           .orderBy(F.col("n").desc(), "CUST_ZIP", "m").first())
-    return int(row["CUST_ZIP"]), int(row["m"][:4]), int(row["m"][4:6])
-
-
-def transactions_by_zip_month(spark: SparkSession, folder: str, zip_code: int | None = None,
-                              year: int | None = None, month: int | None = None) -> DataFrame:
-    if zip_code is None:
-        zip_code, year, month = busiest_zip_month(spark, folder)
+def transactions_by_zip_month(spark: SparkSession, folder: str, zip_code: int, year: int,
+                              month: int) -> DataFrame:
     return cust.transactions_by_zip_month(transactions_of_month(spark, folder, year, month),
                                           curated_customers(spark, folder), zip_code, year, month)
 
@@ -236,19 +190,12 @@ def masked_customer_extract(spark: SparkSession, folder: str) -> DataFrame:
     return cust.masked_customer_extract(curated_customers(spark, folder))
 
 
-def customer_by_name(spark: SparkSession, folder: str, full_name: str | None = None) -> DataFrame:
-    customers = curated_customers(spark, folder)
-    if full_name is None:
-        row = customers.orderBy("SSN", "FIRST_NAME", "LAST_NAME").select("FIRST_NAME", "LAST_NAME").first()
-        full_name = f"{row['FIRST_NAME'].lower()} {row['LAST_NAME'].upper()}"
-    return cust.customer_by_name(customers, full_name)
+def customer_by_name(spark: SparkSession, folder: str, full_name: str) -> DataFrame:
+    return cust.customer_by_name(curated_customers(spark, folder), full_name)
 
 
-def customer_by_ssn(spark: SparkSession, folder: str, ssn=None) -> DataFrame:
-    customers = curated_customers(spark, folder)
-    if ssn is None:
-        ssn = customers.agg({"SSN": "min"}).first()[0]
-    return cust.customer_by_ssn(customers, ssn)
+def customer_by_ssn(spark: SparkSession, folder: str, ssn) -> DataFrame:
+    return cust.customer_by_ssn(curated_customers(spark, folder), ssn)
 
 
 def inactive_customers(spark: SparkSession, folder: str) -> DataFrame:
@@ -279,6 +226,10 @@ def loan_status_share(spark: SparkSession, folder: str) -> DataFrame:
     return ln.loan_status_share(curated_loans(spark, folder))
 
 
+def loan_share_labels(spark: SparkSession, folder: str) -> DataFrame:
+    return ln.loan_share_labels(curated_loans(spark, folder))
+
+
 def loan_rejection_rate(spark: SparkSession, folder: str, married: str = "Yes",
                         gender: str = "Male") -> DataFrame:
     return ln.loan_rejection_rate(curated_loans(spark, folder), married, gender)
@@ -340,6 +291,16 @@ def duplicate_loan_applications(spark: SparkSession, folder: str) -> DataFrame:
     return q.duplicate_loan_applications(feeds.loans(spark, folder))
 
 
+def profile_feeds(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing, blank and distinct values, lengths and ranges of every feed column."""
+    return profile_tables({stem: feeds.read_feed(spark, folder, feed) for feed, (stem, _) in FEEDS.items()})
+
+
+def customer_segments(spark: SparkSession, folder: str, k: int = 5, seed: int = 7) -> DataFrame:
+    """Customers grouped by what they spend their money on."""
+    return segment_customers(curated_transactions(spark, folder), feeds.customers(spark, folder), k, seed)[0]
+
+
 def table_shape(spark: SparkSession, folder: str) -> DataFrame:
     return q.table_shape({stem: feeds.read_feed_as_stored(spark, folder, feed)
                           for feed, stem in [("transactions", "card_transactions"),

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from .reference_sql import CURATE_CUSTOMERS_SQL, _initcap
 
-_EMAIL = r"'[A-Za-z0-9._-]+@([A-Za-z0-9-]+\.)+[A-Za-z]{2,}'"
+_EMAIL = r"'[A-Za-z0-9._-]+@[^@\s]*\.[^@\s]*[A-Za-z]{2}'"
 
 CHECKED_REQUESTS = rf"""
 req AS (
@@ -102,6 +102,15 @@ SELECT CHANGE_SEQ, SSN,
 FROM checked
 """
 
+CHANGE_REQUESTS_BY_KIND_SQL = f"""
+WITH {CHECKED_REQUESTS}, o AS ({CHANGE_REQUEST_OUTCOMES_SQL})
+SELECT kind, count(*) FILTER (WHERE outcome = 'applied') AS applied,
+       count(*) FILTER (WHERE outcome = 'superseded') AS superseded,
+       count(*) FILTER (WHERE outcome = 'invalid') AS invalid,
+       count(*) FILTER (WHERE outcome = 'unknown_customer') AS unknown_customer
+FROM o JOIN checked USING (CHANGE_SEQ) GROUP BY kind
+"""
+
 APPLY_CUSTOMER_CHANGES_SQL = f"""
 WITH {CHECKED_REQUESTS}, {_WINNERS},
 cust AS ({CURATE_CUSTOMERS_SQL}),
@@ -133,5 +142,6 @@ REFERENCE_SQL = {
     "validate_customer_changes": VALIDATE_CUSTOMER_CHANGES_SQL,
     "unknown_change_keys": UNKNOWN_CHANGE_KEYS_SQL,
     "change_request_outcomes": CHANGE_REQUEST_OUTCOMES_SQL,
+    "change_requests_by_kind": CHANGE_REQUESTS_BY_KIND_SQL,
     "apply_customer_changes": APPLY_CUSTOMER_CHANGES_SQL,
 }

@@ -1,9 +1,11 @@
 """Customer update jobs: validate the change log, merge it, report outcomes.
 
-``update_customers`` is the bulk update: it validates the change requests,
-sets aside invalid ones and those for unknown SSNs, merges the rest into the
+``merge_changes`` is the bulk update: it validates the change requests, sets
+aside invalid ones and those for unknown SSNs, merges the rest into the
 customer table and writes the result as a new snapshot of the table
-(``sources.snapshots``), never over the snapshot it reads.
+(``sources.snapshots``), never over the snapshot it reads.  When the table is
+published in a catalog database, its entry then moves to the new snapshot, so
+reports and look-ups on the published table show the new values.
 """
 
 from __future__ import annotations
@@ -12,13 +14,16 @@ import datetime as dt
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators import updates as U
+from ..operators.history import customer_history as history_of
+from ..schemas import CURATED_CUSTOMERS, TABLE_NAMES
 from ..session import work_dir
-from ..sources import feeds, snapshots
+from ..sources import catalog, feeds, snapshots
 from .reports import curated_customers
+from .warehouse import DEFAULT_DATABASE
 
 log = logging.getLogger(__name__)
 
@@ -38,30 +43,20 @@ class UpdateResult:
     table_dir: str
 
 
-def update_customers(spark: SparkSession, folder: str, as_of=None,
-                     table_dir: str | None = None) -> UpdateResult:
-    """Merge the feed folder's change log into the customer table.
+def merge_changes(base: DataFrame, changes: DataFrame, as_of, table_dir: str,
+                  database: str | None = None) -> UpdateResult:
+    """Merge a change log into the curated customer table ``base``.
 
-    The base table is the current snapshot under ``table_dir`` if there is
-    one, else the curated customer feed.  Rejected requests (with reasons)
-    and unknown SSNs are written beside the table; the commit record holds
-    the number of stamped rows.
+    Rejected requests (with reasons) and unknown SSNs are written beside the
+    table; the commit record holds the number of stamped rows and ``as_of``.
+    With ``database``, the published customer table moves to the new snapshot.
     """
-    table_dir = table_dir or work_dir(spark, "customer_updates")
-    changes = feeds.profile_changes(spark, folder)
-    if snapshots.current_commit(spark, f"{table_dir}/customers") is not None:
-        base = snapshots.read_current(spark, f"{table_dir}/customers")
-    else:
-        base = curated_customers(spark, folder)
-    as_of = as_of or default_as_of(changes)
-
+    spark = base.sparkSession
     # The checked request log is small next to the customer table and is
     # used three times (rejects, stamp count, merge): keep it in memory.
     checked = U.check_requests(changes, base).persist()
-    rejected = checked.where(~F.col("valid"))
-    snapshots.write_snapshot(rejected, f"{table_dir}/rejected_requests")
-    unknown = U.unknown_change_keys(changes, base)
-    snapshots.write_snapshot(unknown, f"{table_dir}/unknown_customers")
+    rejected = snapshots.write_snapshot(checked.where(~F.col("valid")), f"{table_dir}/rejected_requests")
+    unknown = snapshots.write_snapshot(U.unknown_change_keys(changes, base), f"{table_dir}/unknown_customers")
 
     valid = checked.where("valid")
     stamped = base.join(valid.select("SSN").distinct(), "SSN", "left_semi").count()
@@ -70,14 +65,70 @@ def update_customers(spark: SparkSession, folder: str, as_of=None,
                                       meta={"stamped_rows": stamped, "as_of": str(as_of)})
     checked.unpersist()
     log.info("customer update stamped %d rows; snapshot %s", stamped, commit["path"])
-    return UpdateResult(spark.read.parquet(commit["path"]), stamped,
-                        snapshots.read_current(spark, f"{table_dir}/rejected_requests"),
-                        unknown, table_dir)
+    if database is not None:
+        catalog.register_table(spark, database, TABLE_NAMES["customers"], commit["path"], CURATED_CUSTOMERS)
+    return UpdateResult(snapshots.read_commit(spark, commit), stamped, snapshots.read_commit(spark, rejected),
+                        snapshots.read_commit(spark, unknown), table_dir)
 
 
-def apply_customer_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """The customer table after the bulk update, read from its new snapshot."""
-    return update_customers(spark, folder).snapshot
+def update_customers(spark: SparkSession, folder: str, as_of=None, table_dir: str | None = None,
+                     database: str | None = None) -> UpdateResult:
+    """Merge the feed folder's change log into the customer table.
+
+    The base table is the current snapshot under ``table_dir`` if there is
+    one, else the curated customer feed.
+    """
+    table_dir = table_dir or work_dir(spark, "customer_updates")
+    changes = feeds.profile_changes(spark, folder)
+    if snapshots.current_commit(spark, f"{table_dir}/customers") is not None:
+        base = snapshots.read_current(spark, f"{table_dir}/customers")
+    else:
+        base = curated_customers(spark, folder)
+    return merge_changes(base, changes, as_of or default_as_of(changes), table_dir, database)
+
+
+def update_published_customers(spark: SparkSession, changes: DataFrame, database: str, as_of=None,
+                               table_dir: str | None = None) -> UpdateResult:
+    """Merge a change log into the published customer table, in place for its readers."""
+    base = catalog.read_table(spark, database, TABLE_NAMES["customers"])
+    return merge_changes(base, changes, as_of or default_as_of(changes),
+                         table_dir or work_dir(spark, "customer_updates"), database)
+
+
+def apply_customer_changes(spark: SparkSession, folder: str, database: str = DEFAULT_DATABASE) -> DataFrame:
+    """The customer table after the bulk update, as published in ``database``."""
+    catalog.ensure_database(spark, database, f"{work_dir(spark, 'catalog')}/{database}.db")
+    return update_customers(spark, folder, database=database).snapshot
+
+
+def snapshot_history(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The committed snapshots of a customer table, oldest first.
+
+    Columns: snapshot_no (from 0), committed_at, as_of (null for a snapshot
+    that no update made) and stamped_rows.  A write that stopped before its
+    commit has no row.
+    """
+    schema = "snapshot_no int, committed_at timestamp, as_of timestamp, stamped_rows bigint"
+    log_rows = snapshots.commits(spark, f"{table_dir}/customers")
+    if log_rows is None:
+        return spark.createDataFrame([], schema)
+    meta = F.from_json("meta", "as_of timestamp, stamped_rows bigint")
+    # One row per commit, so the numbering is a small window.
+    order = Window.orderBy("committed_at_us", "run_id")
+    return log_rows.select(
+        (F.row_number().over(order) - 1).cast("int").alias("snapshot_no"),
+        F.timestamp_micros("committed_at_us").alias("committed_at"), meta["as_of"].alias("as_of"),
+        F.coalesce(meta["stamped_rows"], F.lit(0)).cast("bigint").alias("stamped_rows"))
+
+
+def customer_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each customer's record, with the period in which it held."""
+    return history_of(curated_customers(spark, folder), feeds.profile_changes(spark, folder))
+
+
+def change_requests_by_kind(spark: SparkSession, folder: str) -> DataFrame:
+    """Outcomes of all change requests, counted per kind."""
+    return U.change_requests_by_kind(feeds.profile_changes(spark, folder), feeds.customers(spark, folder))
 
 
 def validate_customer_changes(spark: SparkSession, folder: str) -> DataFrame:
@@ -114,30 +165,27 @@ def update_one_customer(spark: SparkSession, folder: str, ssn: int, request: dic
         base = curated_customers(spark, folder)
     stamped = base.where(F.col("SSN") == F.lit(int(ssn))).count()
     if stamped == 0:
-        raise CustomerNotFound(f"no customer with SSN {ssn}")
+        raise CustomerNotFound(f"no customer with SSN {masked(ssn)}")
     updated = U.customer_record_update(base, ssn, request, as_of)
     commit = snapshots.write_snapshot(updated, f"{table_dir}/customers",
-                                      meta={"stamped_rows": stamped, "ssn": int(ssn)})
-    log.info("updated SSN %s: %d rows stamped", ssn, stamped)
-    rows = spark.read.parquet(commit["path"]).where(F.col("SSN") == F.lit(int(ssn)))
+                                      meta={"stamped_rows": stamped, "ssn": masked(ssn), "as_of": str(as_of)})
+    log.info("updated SSN %s: %d rows stamped", masked(ssn), stamped)
+    rows = snapshots.read_commit(spark, commit).where(F.col("SSN") == F.lit(int(ssn)))
     return rows, stamped
 
 
-def customer_record_update(spark: SparkSession, folder: str, ssn: int | None = None,
-                           request: dict | None = None, as_of=None) -> DataFrame:
-    """One change applied to one customer, as the update screen does.
+def masked(ssn: int) -> str:
+    """An SSN as logs and records may show it: only its last four digits."""
+    return "*****" + f"{int(ssn):09d}"[-4:]
+
+
+def customer_record_update(spark: SparkSession, folder: str, ssn: int, request: dict, as_of) -> DataFrame:
+    """One change applied to one customer, as the update screen does: the SSN's rows after it.
 
-    Without arguments it changes the phone number of the customer with the
-    lowest SSN, stamped with the customer feed's latest update time.
+    An unknown SSN gives no rows and writes nothing.
     """
-    customers = curated_customers(spark, folder)
-    if ssn is None:
-        ssn = customers.agg(F.min("SSN")).first()[0]
-    request = request or {"CHANGE_KIND": "phone", "PHONE": 2125550123}
-    as_of = as_of or customers.agg(F.max("LAST_UPDATED")).first()[0]
     try:
-        rows, _ = update_one_customer(spark, folder, ssn, request, as_of)
+        return update_one_customer(spark, folder, ssn, request, as_of)[0]
     except CustomerNotFound:
-        log.warning("SSN %s not found; nothing changed", ssn)
-        return customers.where(F.lit(False))
-    return rows
+        log.warning("SSN %s not found; nothing changed", masked(ssn))
+        return curated_customers(spark, folder).where(F.lit(False))

@@ -1,8 +1,9 @@
-"""Curated feeds as named views, for SQL over the warehouse.
+"""SQL over the curated tables, for questions that no report answers.
 
-``register_views`` names the curated tables so that analysts can write
-Spark SQL against them; ``run_sql`` runs a statement with bound parameters
-(``:name`` markers), which keeps values out of the SQL text.
+The text of a query may name four views: ``credit_tb`` (transactions),
+``branch_tb``, ``customer_tb`` and ``loan_tb``.  Each call defines them in a
+session of its own, so calls over different feed folders don't disturb each
+other.  Values are bound to ``:name`` markers and are never read as SQL.
 """
 
 from __future__ import annotations
@@ -11,39 +12,39 @@ from pyspark.sql import DataFrame, SparkSession
 
 from .reports import curated_branches, curated_customers, curated_loans, curated_transactions
 
-# View names the bank's analysts use for the curated tables.
-VIEW_NAMES = {
-    "transactions": "credit_tb",
-    "branches": "branch_tb",
-    "customers": "customer_tb",
-    "loans": "loan_tb",
+VIEWS = {
+    "credit_tb": curated_transactions,
+    "branch_tb": curated_branches,
+    "customer_tb": curated_customers,
+    "loan_tb": curated_loans,
 }
 
+# What customers of each state spend at branches of each state.  A customer with rows in
+# several states counts in each of them, once however often a row is repeated.
+SPENDING_BETWEEN_STATES = """
+WITH spent AS (
+  SELECT CUST_SSN, BRANCH_CODE, count(*) AS n, sum(CAST(rint(TRANSACTION_VALUE * 100) AS BIGINT)) AS cents
+  FROM credit_tb GROUP BY CUST_SSN, BRANCH_CODE),
+homes AS (SELECT DISTINCT SSN, CUST_STATE FROM customer_tb),
+branches AS (SELECT DISTINCT BRANCH_CODE, BRANCH_STATE FROM branch_tb)
+SELECT h.CUST_STATE, b.BRANCH_STATE, sum(s.n) AS transaction_count, sum(s.cents) / 100D AS total_value
+FROM spent s JOIN branches b ON s.BRANCH_CODE = b.BRANCH_CODE JOIN homes h ON s.CUST_SSN = h.SSN
+GROUP BY h.CUST_STATE, b.BRANCH_STATE
+"""
+
+
+def session_with_views(spark: SparkSession, folder: str) -> SparkSession:
+    """A new session, with the settings of ``spark``, that knows the four views."""
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if key.startswith("spark.sql.") and session.conf.isModifiable(key):
+            session.conf.set(key, value)
+    for name, read in VIEWS.items():
+        read(session, folder).createOrReplaceTempView(name)
+    return session
+
 
-def register_views(spark: SparkSession, folder: str) -> dict[str, str]:
-    """Register the four curated feeds as temporary views; returns their names."""
-    tables = {
-        "transactions": curated_transactions(spark, folder),
-        "branches": curated_branches(spark, folder),
-        "customers": curated_customers(spark, folder),
-        "loans": curated_loans(spark, folder),
-    }
-    for feed, df in tables.items():
-        df.createOrReplaceTempView(VIEW_NAMES[feed])
-    return dict(VIEW_NAMES)
-
-
-def run_sql(spark: SparkSession, text: str, **params) -> DataFrame:
-    """A SQL statement over the registered views with named parameters bound."""
-    return spark.sql(text, args=params or None)
-
-
-def totals_for_branch_state_sql(spark: SparkSession, folder: str, state: str = "NY") -> DataFrame:
-    """The branch-state report written in SQL over the views."""
-    register_views(spark, folder)
-    return run_sql(spark, """
-        SELECT b.BRANCH_STATE, count(t.TRANSACTION_ID) AS Number_of_Transactions,
-               sum(CAST(rint(t.TRANSACTION_VALUE * 100) AS BIGINT)) / 100.0 AS Total_USD
-        FROM credit_tb t JOIN branch_tb b ON t.BRANCH_CODE = b.BRANCH_CODE
-        WHERE b.BRANCH_STATE = upper(:state)
-        GROUP BY b.BRANCH_STATE""", state=state)
+def sql_over_views(spark: SparkSession, folder: str, text: str = SPENDING_BETWEEN_STATES,
+                   values: dict | None = None) -> DataFrame:
+    """Everything that a SQL query over the four views returns."""
+    return session_with_views(spark, folder).sql(text, args=values)

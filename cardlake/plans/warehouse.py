@@ -2,23 +2,20 @@
 
 The load reads each feed with its declared schema, gates on the feeds'
 shapes before writing anything, curates each feed (one projection) and
-publishes it as a new snapshot (``sources.snapshots``) registered in the
-session catalog.  Publishing never overwrites files: a reader of a table
-sees the previous snapshot until the new one is committed.
+writes it as a new snapshot (``sources.snapshots``).  Only when all four are
+written do the catalog tables move to them, all together: a reader sees the
+four old tables or the four new ones.
 
 A stopped load is restarted with ``resume_warehouse_load``: tables whose
-last commit was made from the same input (same fingerprint) are kept, the
-others (absent, or half-written and so never committed) are written again.
-Running it once more changes nothing.
+last commit was made from the same rows (same fingerprint) are kept, the
+others (absent, changed since, or half-written and so never committed) are
+written again.  Running it once more changes nothing.
 """
 
 from __future__ import annotations
 
-import hashlib
-import json
 import logging
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,7 +25,7 @@ from ..operators import curate
 from ..operators import quality as q
 from ..operators.customers import enriched_transactions as enrich
 from ..schemas import (CURATED_BRANCHES, CURATED_CUSTOMERS, CURATED_LOANS,
-                       CURATED_TRANSACTIONS, JDBC_COLUMN_TYPES, TABLE_NAMES)
+                       CURATED_TRANSACTIONS, FEEDS, JDBC_COLUMN_TYPES, TABLE_NAMES)
 from ..session import work_dir
 from ..sources import catalog, feeds, jdbc, snapshots
 from .reports import curated_branches, curated_customers, curated_transactions
@@ -58,66 +55,60 @@ RESULT_SCHEMA = T.StructType([
 
 
 def delivered_shapes(spark: SparkSession, folder: str) -> dict[str, tuple[int, int]]:
-    """Expected (rows, columns) per feed from the delivery's manifest.
+    """Expected (rows, columns) per feed when the sender gave none.
 
-    A delivery may carry ``_manifest.json`` mapping each feed to
-    ``[rows, columns]``; without one, the row counts recorded in the
-    Parquet footers of the delivered files and their column counts are used.
+    Rows are those recorded in the delivered Parquet files; columns are those
+    the feed is declared to have, so a missing or an extra column fails the gate.
     """
-    manifest = f"{folder.rstrip('/')}/_manifest.json"
-    try:
-        text = "\n".join(r.value for r in spark.read.text(manifest, wholetext=True).collect())
-        return {k: (int(v[0]), int(v[1])) for k, v in json.loads(text).items()}
-    except AnalysisException:
-        stored = {feed: feeds.read_feed_as_stored(spark, folder, feed) for feed in LOAD_FEEDS}
-        # One job counts all feeds; Parquet answers counts from file footers.
-        counts = q.table_shape(stored).collect()
-        return {r["table_name"]: (int(r["row_count"]), int(r["column_count"])) for r in counts}
-
-
-def input_fingerprint(df: DataFrame, row_count: int | None = None) -> str:
-    """A digest of a feed's files and row count, from metadata only."""
-    files = sorted(df.inputFiles())
-    digest = hashlib.sha1("\n".join(files).encode()).hexdigest()
-    return f"{digest}:{df.count() if row_count is None else row_count}"
-
-
-def publish_feed(spark: SparkSession, folder: str, feed: str, database: str,
-                 warehouse_dir: str, skip_unchanged: bool, row_count: int | None = None) -> Row:
-    """Curate one feed and publish it; returns the table's commit record."""
-    raw = feeds.read_feed(spark, folder, feed)
-    name = TABLE_NAMES[feed]
-    table_dir = f"{warehouse_dir}/{name}"
-    fp = input_fingerprint(raw, row_count)
-    head = snapshots.current_commit(spark, table_dir)
-    if skip_unchanged and head is not None and head["fingerprint"] == fp:
-        log.info("%s is up to date; kept", name)
-        commit = head
-    else:
-        commit = snapshots.write_snapshot(CURATORS[feed](raw), table_dir, fingerprint=fp)
-    catalog.register_table(spark, database, name, commit["path"], CURATED_SCHEMAS[feed])
-    return commit
+    stored = {feed: feeds.read_feed_as_stored(spark, folder, feed) for feed in LOAD_FEEDS}
+    # One job counts all feeds; Parquet answers counts from file footers.
+    return {r["table_name"]: (int(r["row_count"]), len(FEEDS[r["table_name"]][1]))
+            for r in q.table_shape(stored).collect()}
+
+
+def write_feed(raw: DataFrame, feed: str, warehouse_dir: str, skip_unchanged: bool = False,
+               curator=None) -> Row:
+    """Curate one raw feed and commit it as a snapshot; returns the commit record.
+
+    With ``skip_unchanged``, a table whose last commit was made from the same
+    rows is kept.  The fingerprint of the rows comes from the pass that
+    writes them.
+    """
+    spark, table_dir = raw.sparkSession, f"{warehouse_dir}/{TABLE_NAMES[feed]}"
+    head = snapshots.current_commit(spark, table_dir) if skip_unchanged else None
+    if head is not None and head["fingerprint"] == snapshots.fingerprint(raw):
+        log.info("%s is up to date; kept", TABLE_NAMES[feed])
+        return head
+    seen, fingerprint = snapshots.observe_fingerprint(raw)
+    return snapshots.write_snapshot((curator or CURATORS[feed])(seen), table_dir, fingerprint=fingerprint)
+
+
+def publish_feeds(spark: SparkSession, raw: dict[str, DataFrame], database: str, warehouse_dir: str,
+                  skip_unchanged: bool = False, curators: dict | None = None) -> DataFrame:
+    """Write all feeds, then move their catalog tables together; one result row per table."""
+    commits = {feed: write_feed(df, feed, warehouse_dir, skip_unchanged, (curators or {}).get(feed))
+               for feed, df in raw.items()}
+    catalog.register_tables(spark, database, {
+        TABLE_NAMES[feed]: (commit["path"], CURATED_SCHEMAS[feed]) for feed, commit in commits.items()})
+    rows = [(TABLE_NAMES[feed], int(commit["row_count"]), len(CURATED_SCHEMAS[feed].fields))
+            for feed, commit in commits.items()]
+    return spark.createDataFrame(rows, RESULT_SCHEMA)
 
 
 def load_warehouse(spark: SparkSession, folder: str, expected: dict[str, tuple[int, int]],
                    database: str = DEFAULT_DATABASE, warehouse_dir: str | None = None,
-                   skip_unchanged: bool = False) -> DataFrame:
+                   skip_unchanged: bool = False, curators: dict | None = None) -> DataFrame:
     """Gate, curate and publish the four feeds; one result row per table.
 
     Raises ``FeedShapeError`` before any write when a feed's shape differs
-    from ``expected``.
+    from ``expected``.  ``curators`` replaces the curation of single feeds.
     """
     stored = {feed: feeds.read_feed_as_stored(spark, folder, feed) for feed in LOAD_FEEDS}
-    shapes = {r["feed"]: r["actual_rows"] for r in q.check_feed_shapes(stored, expected).collect()}
+    q.check_feed_shapes(stored, expected)
     warehouse_dir = warehouse_dir or work_dir(spark, "warehouse")
     catalog.ensure_database(spark, database, f"{warehouse_dir}/{database}.db")
-    rows = []
-    for feed in LOAD_FEEDS:
-        commit = publish_feed(spark, folder, feed, database, warehouse_dir, skip_unchanged,
-                              shapes[feed])
-        rows.append((TABLE_NAMES[feed], int(commit["row_count"]),
-                     len(CURATED_SCHEMAS[feed].fields)))
-    return spark.createDataFrame(rows, RESULT_SCHEMA)
+    raw = {feed: feeds.read_feed(spark, folder, feed) for feed in LOAD_FEEDS}
+    return publish_feeds(spark, raw, database, warehouse_dir, skip_unchanged, curators)
 
 
 def load_card_warehouse(spark: SparkSession, folder: str, expected=None,
@@ -152,13 +143,9 @@ def publish_catalog_tables(spark: SparkSession, folder: str, database: str = DEF
     """
     warehouse_dir = warehouse_dir or work_dir(spark, "catalog")
     created = catalog.ensure_database(spark, database, f"{warehouse_dir}/{database}.db")
-    rows = []
-    for feed in LOAD_FEEDS:
-        publish_feed(spark, folder, feed, database, warehouse_dir, skip_unchanged=False)
-        name = TABLE_NAMES[feed]
-        rows.append((name, catalog.read_table(spark, database, name).count(), created))
-    schema = "table_name string, row_count bigint, database_created int"
-    return spark.createDataFrame(rows, schema)
+    raw = {feed: feeds.read_feed(spark, folder, feed) for feed in LOAD_FEEDS}
+    saved = publish_feeds(spark, raw, database, warehouse_dir)
+    return saved.select("table_name", "row_count", F.lit(created).alias("database_created"))
 
 
 def publish_tables_jdbc(spark: SparkSession, folder: str, url: str | None = None,
@@ -178,7 +165,7 @@ def publish_tables_jdbc(spark: SparkSession, folder: str, url: str | None = None
         name = TABLE_NAMES[feed]
         curated = CURATORS[feed](feeds.read_feed(spark, folder, feed))
         written = jdbc.publish_jdbc(curated, url, name, types[name], driver)
-        read_back = jdbc.read_jdbc(spark, url, name, driver=driver).count()
+        read_back = jdbc.row_count(spark, url, name, driver)
         rows.append((name, written, read_back))
     return spark.createDataFrame(rows, "table_name string, rows_written bigint, rows_read_back bigint")
 
@@ -190,8 +177,7 @@ def bind_transactions_from_jdbc(spark: SparkSession, url: str, table: str = "CDW
                                 view_name: str = "credit_tb") -> DataFrame:
     """Read the published transaction table in key ranges and name it a view."""
     if lower_bound is None or upper_bound is None:
-        keys = jdbc.read_jdbc(spark, url, f"(SELECT {partition_column} FROM {table}) k", driver=driver)
-        lower_bound, upper_bound = jdbc.key_bounds(keys, partition_column)
+        lower_bound, upper_bound = jdbc.table_key_bounds(spark, url, table, partition_column, driver)
     df = jdbc.read_jdbc(spark, url, table, partition_column, lower_bound, upper_bound,
                         num_partitions, driver)
     df.createOrReplaceTempView(view_name)
@@ -210,17 +196,17 @@ def write_transactions_by_month(spark: SparkSession, folder: str,
     table_dir = table_dir or work_dir(spark, "transactions_by_month")
     tx = curated_transactions(spark, folder).withColumn("month_key", C.month_key("TIMEID"))
     commit = snapshots.write_snapshot(tx, table_dir, partition_by=["month_key"])
-    written = spark.read.parquet(commit["path"])
-    # Partition values read back as numbers; the key is yyyyMM text.
-    return (written.groupBy(F.col("month_key").cast("string").alias("month_key"))
-            .agg(F.count(F.lit(1)).alias("row_count")))
+    return snapshots.read_commit(spark, commit).groupBy("month_key").agg(F.count(F.lit(1)).alias("row_count"))
 
 
 def transactions_for_month(spark: SparkSession, table_dir: str, year: int, month: int) -> DataFrame:
-    """One month of a month-partitioned transaction table; reads only that
-    month's folder (partition pruning)."""
+    """One month of the table that ``write_transactions_by_month`` writes.
+
+    Only that month's folder is read (partition pruning); a month without
+    transactions gives no rows.
+    """
     key = f"{int(year):04d}{int(month):02d}"
-    return snapshots.read_current(spark, table_dir).where(F.col("month_key") == key)
+    return snapshots.read_current(spark, table_dir).where(F.col("month_key") == key).drop("month_key")
 
 
 def enriched_transactions(spark: SparkSession, folder: str, table_dir: str | None = None) -> DataFrame:
@@ -231,6 +217,7 @@ def enriched_transactions(spark: SparkSession, folder: str, table_dir: str | Non
     table_dir = table_dir or work_dir(spark, "enriched_transactions")
     wide = enrich(curated_transactions(spark, folder), curated_branches(spark, folder),
                   curated_customers(spark, folder))
-    commit = snapshots.write_snapshot(wide.withColumn("month_key", C.month_key("TIMEID")),
-                                      table_dir, partition_by=["month_key"])
-    return spark.read.parquet(commit["path"]).drop("month_key")
+    # Rows of one month meet in few tasks, so that each month gets few files.
+    by_month = wide.withColumn("month_key", C.month_key("TIMEID")).hint("rebalance", "month_key")
+    commit = snapshots.write_snapshot(by_month, table_dir, partition_by=["month_key"])
+    return snapshots.read_commit(spark, commit).drop("month_key")

@@ -7,8 +7,7 @@ Each constant states what a job returns over the feed views
 
 from __future__ import annotations
 
-from .reference_sql import (CURATE_CUSTOMERS_SQL, LOAN_REJECTION_RATE_SQL,
-                            LOAN_STATUS_SHARE_SQL, _TIMEID, _initcap)
+from .reference_sql import LOAN_REJECTION_RATE_SQL, LOAN_STATUS_SHARE_SQL, _TIMEID, _initcap
 
 LOAD_CARD_WAREHOUSE_SQL = """
 SELECT 'CDW_SAPP_CREDIT_CARD' AS table_name, count(*) AS row_count, 7 AS column_count FROM card_transactions
@@ -38,14 +37,6 @@ SELECT substr({_TIMEID}, 1, 6) AS month_key, count(*) AS row_count
 FROM card_transactions GROUP BY 1
 """
 
-CUSTOMER_RECORD_UPDATE_SQL = f"""
-WITH c AS ({CURATE_CUSTOMERS_SQL})
-SELECT SSN, FIRST_NAME, MIDDLE_NAME, LAST_NAME, CREDIT_CARD_NO, FULL_STREET_ADDRESS, CUST_CITY,
-       CUST_STATE, CUST_COUNTRY, CUST_ZIP, '(212)555-0123' AS CUST_PHONE, CUST_EMAIL,
-       (SELECT max(LAST_UPDATED) FROM c) AS LAST_UPDATED
-FROM c WHERE SSN = (SELECT min(SSN) FROM c)
-"""
-
 NOTEBOOK_ANSWERS_SQL = f"""
 WITH t AS (SELECT {_TIMEID} AS TIMEID, TRANSACTION_TYPE, CUST_SSN, BRANCH_CODE, TRANSACTION_ID,
                   CAST(TRANSACTION_VALUE AS DECIMAL(18,2)) AS v FROM card_transactions),
@@ -89,6 +80,5 @@ REFERENCE_SQL = {
     "check_feed_shapes": CHECK_FEED_SHAPES_SQL,
     "publish_tables_jdbc": PUBLISH_TABLES_JDBC_SQL,
     "write_transactions_by_month": WRITE_TRANSACTIONS_BY_MONTH_SQL,
-    "customer_record_update": CUSTOMER_RECORD_UPDATE_SQL,
     "notebook_answers": NOTEBOOK_ANSWERS_SQL,
 }

@@ -81,3 +81,9 @@ def new_run_id() -> str:
 def work_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     """A folder under the shared root that belongs to one run of ``job``."""
     return f"{shared_root(spark)}/cardlake/{job}/{run_id or new_run_id()}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True if a file or folder exists in whatever store ``path`` names."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)

@@ -80,13 +80,19 @@ class JsonDocumentsReader(DataSourceReader):
         self.schema = schema
         self.urls = json.loads(options["urls"])
         self.timeout = float(options.get("timeout", "30"))
+        self.as_text = options.get("asText") == "true"
 
     def partitions(self):
         return [UrlPartition(u) for u in self.urls]
 
     def read(self, partition):
+        if partition is None:  # Spark reads one empty part when there are no URLs
+            return
         fields = self.schema.fields
         for element in fetch_document(partition.url, self.timeout):
+            if self.as_text:
+                yield (json.dumps(element, ensure_ascii=False),)
+                continue
             if not isinstance(element, dict):
                 yield tuple(None for _ in fields)
                 continue
@@ -122,3 +128,10 @@ def fetch_json_documents(spark: SparkSession, urls: list[str], timeout: float =
     register(spark)
     return (spark.read.format("json_documents").schema(schema)
             .option("urls", json.dumps(list(urls))).option("timeout", str(timeout)).load())
+
+
+def fetch_json_records(spark: SparkSession, urls: list[str], timeout: float = 30.0) -> DataFrame:
+    """Each array element over all documents as JSON text, in column ``value``."""
+    register(spark)
+    return (spark.read.format("json_documents").schema("value string").option("asText", "true")
+            .option("urls", json.dumps(list(urls))).option("timeout", str(timeout)).load())

@@ -37,7 +37,7 @@ class VersionedSink:
         if head is None:
             return batches
         upto = int(json.loads(head["meta"])["upto"])
-        base = spark.read.parquet(head["path"])
+        base = snapshots.read_commit(spark, head)
         return base.unionByName(batches.where(F.col("_batch_id") > upto))
 
     def latest(self, spark: SparkSession) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..functions import columns as C
 from ..operators.curate import curate_transactions
-from ..schemas import RAW_TRANSACTIONS
+from ..schemas import CURATED_TRANSACTIONS, RAW_TRANSACTIONS
 from .sinks import VersionedSink
 
 
@@ -58,7 +58,7 @@ def ingest_transactions(spark: SparkSession, source_dir: str, table_dir: str, ch
 
 def read_ingested(spark: SparkSession, table_dir: str) -> DataFrame:
     """The curated table written by ``ingest_transactions`` (committed rows only)."""
-    return spark.read.parquet(table_dir).drop("month_key")
+    return spark.read.schema(CURATED_TRANSACTIONS).parquet(table_dir).select(*CURATED_TRANSACTIONS.names)
 
 
 def daily_card_totals(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint_dir: str,

@@ -10,8 +10,7 @@ from compare import assert_same_rows, duckdb_rows
 # Reports with a defined row order: the columns of their sort key.
 ORDER_KEYS = {"customers_per_state": [1, 0], "customer_spending": [0], "top_spenders": [0],
               "top_months_by_count": [0], "top_months_by_value": [0],
-              "rank_branches_by_type": [0], "transactions_between_dates": [1, 4],
-              "transactions_by_zip_month": [3, 2], "top_customer_state": [0]}
+              "rank_branches_by_type": [0], "top_customer_state": [0]}
 
 
 @pytest.mark.parametrize("name", sorted(REFERENCE_SQL))

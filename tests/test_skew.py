@@ -14,18 +14,17 @@ def test_split_join_matches_plain_join(spark):
     fact = spark.createDataFrame([(1, i) for i in range(300)] + [(2, 1), (3, 2), (None, 3), (9, 4)],
                                  "k bigint, v bigint")
     dim = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "k bigint, d string")
-    assert joins.hot_keys(fact, "k", share=0.5, min_rows=10) == [1]
+    assert joins.hot_keys(fact, "k", share=0.5) == [1]
     for how in ("left", "inner"):
-        split = joins.skew_split_join(fact, dim, "k", how, share=0.5, min_rows=10)
+        split = joins.skew_split_join(fact, dim, "k", how, share=0.5)
         plain = fact.join(dim, "k", how)
         assert_same_rows([tuple(r) for r in split.select("k", "v", "d").collect()],
                          [tuple(r) for r in plain.select("k", "v", "d").collect()])
 
 
-def test_enriched_rows_with_a_hot_customer(spark, small_dir, monkeypatch):
-    monkeypatch.setattr(joins, "HOT_KEY_MIN_ROWS", 50)
+def test_enriched_rows_with_a_hot_customer(spark, small_dir):
     tx = reports.curated_transactions(spark, small_dir)
-    hot = joins.hot_keys(tx, "CUST_SSN", share=0.01, min_rows=50)
+    hot = joins.hot_keys(tx, "CUST_SSN", share=0.01)
     assert hot
     wide = enriched_transactions(tx, reports.curated_branches(spark, small_dir),
                                  reports.curated_customers(spark, small_dir))

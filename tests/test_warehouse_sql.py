@@ -2,7 +2,7 @@
 
 import pytest
 
-from cardlake.plans import notebook, updates, warehouse
+from cardlake.plans import notebook, warehouse
 from cardlake.plans.warehouse_sql import REFERENCE_SQL
 
 from compare import assert_same_rows, duckdb_rows
@@ -12,7 +12,6 @@ JOBS = {
     "check_feed_shapes": warehouse.check_feed_shapes,
     "publish_tables_jdbc": warehouse.publish_tables_jdbc,
     "write_transactions_by_month": warehouse.write_transactions_by_month,
-    "customer_record_update": updates.customer_record_update,
     "notebook_answers": notebook.notebook_answers,
 }
 
