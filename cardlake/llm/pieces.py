@@ -20,7 +20,7 @@ from cardlake.llm.arrow import map_rows
 
 SPACE = "▁"
 WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-CACHED_WORDS = 300_000
+CACHED_WORDS = 600_000
 
 
 class PieceEncoder:
@@ -38,6 +38,7 @@ class PieceEncoder:
         for piece in self.ids:
             self.automaton.add_word(piece, piece)
         self.automaton.make_automaton()
+        self.stands = lru_cache(None)(self._stands)
         self.compatible = lru_cache(CACHED_WORDS)(self._compatible)
         self.encode_word = lru_cache(CACHED_WORDS)(self._encode_word)
 
@@ -52,11 +53,15 @@ class PieceEncoder:
             parts[-i:2 - i] = [parts[-i] + parts[1 - i]]
         return parts
 
+    def _stands(self, piece: str) -> bool:
+        """Whether merging its characters gives this piece; asked of pieces and single characters only."""
+        return self.merge(piece) == [piece]
+
     def _compatible(self, left: str, right: str) -> bool:
         return left + right not in self.ids and self.merge(left + right) == [left, right]
 
     def _encode_word(self, word: str) -> tuple[int, ...]:
-        if word in self.ids and self.merge(word) == [word]:
+        if word in self.ids and self.stands(word):
             return (self.ids[word],)
         ending: list[list[str]] = [[] for _ in word]
         for end, piece in self.automaton.iter(word):
@@ -65,7 +70,7 @@ class PieceEncoder:
         for end, found in enumerate(ending):
             for piece in found or [word[end]]:
                 start = end + 1 - len(piece)
-                if (self.compatible(last[start - 1], piece) if start else self.merge(piece) == [piece]):
+                if self.compatible(last[start - 1], piece) if start else self.stands(piece):
                     last.append(piece)
                     break
             else:

@@ -12,49 +12,70 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlake.llm.arrow import map_rows
+from cardlake.llm.pretokens import BLOCK_CHARS, Pretokens, blocks, load_vocabulary, split
 from cardlake.session import work_dir
 
 # Ids per word by selector; each id gets 60 // count bits.
 COUNTS = np.array([60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
 WIDTHS = 60 // COUNTS
+LIMITS = (np.uint64(1) << WIDTHS.astype(np.uint64)) - np.uint64(1)  # greatest id of each selector
 ESCAPE = len(COUNTS)
 BLOCK_IDS = 1 << 16
+BLOCK_DOCS = 10_000
+KNOWN_PRETOKENS = 800_000
 END_ID = 0
 
 
+def _word_starts(steps: np.ndarray) -> np.ndarray:
+    """Places reached from 0 when each place ``i`` leads to ``i + steps[i]``, in order.
+
+    Doubled jumps find them in a few rounds: places at even numbers of steps lead to all others.
+    """
+    n = len(steps)
+    jumps = [np.append(np.minimum(np.arange(n) + steps, n), n)]
+    while jumps[-1][0] < n:
+        jumps.append(jumps[-1][jumps[-1]])
+    starts = np.zeros(min(n, 1), dtype=np.int64)
+    for jump in reversed(jumps):
+        starts = np.stack([starts, jump[starts]], axis=1).ravel()
+        starts = starts[starts < n]
+    return starts
+
+
 def pack(ids: np.ndarray) -> bytes:
     """Simple-8b words of unsigned 64-bit ids; the last word is filled up with zeros."""
     ids = ids.astype(np.uint64)
     n = len(ids)
+    place = np.arange(n, dtype=np.int32)
     choice = np.full(n, ESCAPE)
+    least = np.searchsorted(LIMITS, ids).astype(np.int8)  # the first selector each id fits
     for selector in range(len(COUNTS) - 1, -1, -1):
-        wide = np.flatnonzero(ids >> np.uint64(WIDTHS[selector]))
-        next_wide = np.append(wide, n + 60)[np.searchsorted(wide, np.arange(n))]
-        choice[next_wide - np.arange(n) >= COUNTS[selector]] = selector
-    steps = np.append(COUNTS, 1)[choice].tolist()
-    starts, at = [], 0
-    while at < n:
-        starts.append(at)
-        at += steps[at]
-    starts = np.array(starts, dtype=np.int64)
+        # The next id that is too wide for this selector, from each place on.
+        wide = np.where(least > selector, place, np.int32(n + 60))
+        next_wide = np.minimum.accumulate(wide[::-1])[::-1]
+        choice[next_wide - place >= COUNTS[selector]] = selector
+    starts = _word_starts(np.append(COUNTS, 1)[choice])
     chosen = choice[starts]
     place = np.arange(len(starts)) + np.cumsum(chosen == ESCAPE) - (chosen == ESCAPE)
     words = np.zeros(len(starts) + int((chosen == ESCAPE).sum()), dtype="<u8")
     padded = np.concatenate([ids, np.zeros(60, dtype=np.uint64)])
     for selector in np.unique(chosen):
         mine = chosen == selector
-        words[place[mine]] = np.uint64(int(selector) << 60)
+        at, first = place[mine], starts[mine]
         if selector == ESCAPE:
-            words[place[mine] + 1] = ids[starts[mine]]
+            words[at], words[at + 1] = np.uint64(ESCAPE << 60), ids[first]
             continue
+        packed = np.full(len(at), int(selector) << 60, dtype=np.uint64)
         for k in range(COUNTS[selector]):
-            words[place[mine]] |= padded[starts[mine] + k] << np.uint64(k * WIDTHS[selector])
+            packed |= padded[first + k] << np.uint64(k * WIDTHS[selector])
+        words[at] = packed
     return words.tobytes()
 
 
@@ -83,12 +104,65 @@ def unpack(data: bytes, n: int) -> np.ndarray:
     return ids[:n]
 
 
+class TextEncoder:
+    """Ids of whole texts from the tokenizers library, which sees each different pre-token once.
+
+    Pre-tokens are encoded one by one in any text, so their ids can be kept.
+    """
+
+    def __init__(self, tokenizer_file: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
+        self.vocabulary = load_vocabulary(tokenizer_file)
+        self.known: dict[bytes, tuple[int, ...]] = {}
+
+    def _ids_of(self, found: Pretokens) -> list[tuple[int, ...]]:
+        """Ids of each kind of pre-token."""
+        if len(self.known) > KNOWN_PRETOKENS:
+            self.known.clear()
+        spans = zip(found.starts.tolist(), found.ends.tolist())
+        keys = [found.data[start:end] for start, end in spans]
+        new = [i for i, key in enumerate(keys) if key not in self.known and found.special[i] < 0]
+        encoded = self.vocabulary.tokenizer.encode_batch_fast([keys[i].decode() for i in new], add_special_tokens=False)
+        self.known.update((keys[i], tuple(e.ids)) for i, e in zip(new, encoded))
+        for i in np.flatnonzero(found.special >= 0).tolist():
+            self.known[keys[i]] = (self.vocabulary.special_ids[found.special[i]],)
+        return [self.known[key] for key in keys]
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """Ids of each text."""
+        ids: list[list[np.ndarray]] = [[] for _ in texts]
+        for numbers, parts in blocks(texts, self.vocabulary):
+            found = split(parts, self.vocabulary)
+            kinds = self._ids_of(found)
+            sizes = np.fromiter(map(len, kinds), dtype=np.int64, count=len(kinds))
+            flat = np.fromiter(chain.from_iterable(kinds), dtype=np.uint32, count=int(sizes.sum()))
+            first = np.cumsum(sizes) - sizes
+            lengths = sizes[found.kind]
+            before = np.cumsum(lengths) - lengths
+            all_ids = flat[np.repeat(first[found.kind] - before, lengths) + np.arange(lengths.sum())]
+            in_parts = np.bincount(found.text, weights=lengths, minlength=len(parts)).astype(np.int64)
+            for number, part in zip(numbers, np.split(all_ids, np.cumsum(in_parts)[:-1])):
+                ids[number].append(part)
+        return [np.concatenate(parts) for parts in ids]
+
+
 @lru_cache(1)
-def load_tokenizer(tokenizer_file: str):
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
-    from tokenizers import Tokenizer
+def load_encoder(tokenizer_file: str) -> TextEncoder:
+    """The encoder of a file, kept with its pre-tokens while the worker process lives."""
+    return TextEncoder(tokenizer_file)
+
 
-    return Tokenizer.from_file(tokenizer_file)
+def _groups(rows: Iterator[tuple]) -> Iterator[list[tuple]]:
+    """Consecutive rows whose texts fill a block."""
+    held, chars = [], 0
+    for row in rows:
+        held.append(row)
+        chars += len(row[1] or "")
+        if chars >= BLOCK_CHARS or len(held) == BLOCK_DOCS:
+            yield held
+            held, chars = [], 0
+    if held:
+        yield held
 
 
 def write_token_files(docs: DataFrame, tokenizer_file: str, path: str) -> None:
@@ -98,21 +172,21 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, path: str) -> None:
     rows that share a doc_id are ordered by text.
     """
     def encode(rows: Iterator[tuple]) -> Iterator[tuple]:
-        tokenizer = load_tokenizer(tokenizer_file)
-        doc_ids, sizes, held, start, total = [], [], [], 0, 0
-        part = None
-        for doc_id, text, part in rows:
-            ids = tokenizer.encode(text or "", add_special_tokens=False).ids
-            ids.append(END_ID)
-            doc_ids.append(doc_id)
-            sizes.append(len(ids))
-            held.append(np.array(ids, dtype=np.uint32))
-            total += len(ids)
-            if total >= BLOCK_IDS:
-                yield part, start, doc_ids, sizes, pack(np.concatenate(held))
-                doc_ids, sizes, held, start, total = [], [], [], start + total, 0
-        if doc_ids:
-            yield part, start, doc_ids, sizes, pack(np.concatenate(held))
+        encoder = load_encoder(tokenizer_file)
+        start = 0
+        for held in _groups(rows):
+            encoded = encoder.encode([text or "" for _, text, _ in held])
+            doc_ids, ids, total = [], [], 0
+            for (doc_id, _, part), found in zip(held, encoded):
+                doc_ids.append(doc_id)
+                ids.append(np.append(found, np.uint32(END_ID)))
+                total += len(ids[-1])
+                if total >= BLOCK_IDS or len(doc_ids) == BLOCK_DOCS:
+                    yield part, start, doc_ids, [len(x) for x in ids], pack(np.concatenate(ids))
+                    doc_ids, ids, start, total = [], [], start + total, 0
+            if doc_ids:
+                yield part, start, doc_ids, [len(x) for x in ids], pack(np.concatenate(ids))
+                start += total
 
     ordered = docs.select(F.col("doc_id").cast("long"), "text") \
         .repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text") \
