@@ -3,8 +3,12 @@
 Each group of language and source gets a robust centre and covariance: the estimate with
 minimum covariance determinant, found by keeping the three quarters of documents nearest
 to the last estimate and estimating again.  Documents far from the centre, by Mahalanobis
-distance, are rejected.  Groups too small for an estimate of their own use that of their
-language, or of all documents.  Everything is built-in DataFrame functions.
+distance, are rejected.
+
+Small groups say little about themselves.  So each estimate is a weighted mean of the group's
+own and that of its language, which is blended with that of all documents in the same way:
+the more documents a group has, the more its own estimate counts.  Everything is built-in
+DataFrame functions.
 """
 
 from __future__ import annotations
@@ -20,7 +24,7 @@ LEAST_SPREAD = {"length": 0.3, "word_length": 0.1, "symbols": 0.1, "lines": 0.1,
 MEDIAN_CHI2 = 4.351  # median of chi-square with five degrees of freedom
 LARGEST_CHI2 = 35.9  # exceeded by one in a million of normal vectors
 STEPS = 4
-MIN_GROUP = 50
+WIDER_WEIGHT = 50  # a group's own estimate counts as much as the wider one at so many documents
 ALL_DOCUMENTS = 0  # group_key of the group that holds every document
 SPACE = " \t\n\x0b\x0c\r"
 
@@ -66,33 +70,45 @@ def _with_distance(rows: DataFrame, estimates: DataFrame) -> DataFrame:
     return near.select(*rows.columns, F.expr(" + ".join(solved)).alias("d2"))
 
 
-def _estimate(rows: DataFrame) -> DataFrame:
-    """Mean and Cholesky root of the covariance of each group."""
-    sums = [F.avg(name).alias(f"mean_{i}") for i, name in enumerate(MEASURES)]
-    sums += [F.covar_pop(a, b).alias(f"cov_{i}_{j}")
-             for i, a in enumerate(MEASURES) for j, b in enumerate(MEASURES[:i + 1])]
-    found = rows.groupBy("group_key").agg(*sums)
-    for i, name in enumerate(MEASURES):
-        for j in range(i + 1):
-            value = F.col(f"cov_{i}_{j}")
-            for k in range(j):
-                value = value - F.col(f"root_{i}_{k}") * F.col(f"root_{j}_{k}")
-            least = LEAST_SPREAD[name] ** 2
-            value = F.sqrt(F.greatest(value, F.lit(0.0)) + least) if i == j else value / F.col(f"root_{j}_{j}")
-            found = found.withColumn(f"root_{i}_{j}", value)
-    return found.drop(*[c for c in found.columns if c.startswith("cov_")])
+GROUP = ["group_key", "wider_key", "level"]
+PAIRS = [(i, j) for i in range(len(MEASURES)) for j in range(i + 1)]
 
 
-def _comparison_groups(passed: DataFrame) -> DataFrame:
-    """The group_key that judges each source_key: the narrowest group of enough documents.
+def _blend(groups: DataFrame, names: list[str]) -> DataFrame:
+    """Replace figures of each group by their weighted mean with those of the wider group.
 
-    That is the language and source, else the language, else all documents.
+    ``groups`` has ``n`` and the columns of GROUP: level 0 is all documents, 1 a language and
+    2 a source in a language.
     """
-    sources = passed.groupBy("lang_key", "source_key").agg(F.count("*").alias("n"))
-    langs = sources.groupBy("lang_key").agg(F.sum("n").alias("lang_n"))
-    return sources.join(langs, "lang_key").select(
-        "source_key", F.when(F.col("n") >= MIN_GROUP, F.col("source_key"))
-        .when(F.col("lang_n") >= MIN_GROUP, F.col("lang_key")).otherwise(F.lit(ALL_DOCUMENTS).cast("long")).alias("group_key"))
+    wider = blended = groups.where("level = 0")
+    for level in (1, 2):
+        own = F.col("n") / (F.col("n") + WIDER_WEIGHT)
+        above = wider.select(F.col("group_key").alias("wider_key"), *[F.col(c).alias(f"wider_{c}") for c in names])
+        wider = groups.where(F.col("level") == level).join(above, "wider_key").select(
+            *GROUP, "n", *[(own * F.col(c) + (1 - own) * F.col(f"wider_{c}")).alias(c) for c in names])
+        blended = blended.unionByName(wider)
+    return blended
+
+
+def _with_roots(estimates: DataFrame) -> DataFrame:
+    """Blended means and the Cholesky roots of the blended covariances."""
+    means = [f"mean_{i}" for i in range(len(MEASURES))]
+    found = _blend(estimates, means + [f"cov_{i}_{j}" for i, j in PAIRS])
+    for i, j in PAIRS:
+        value = F.col(f"cov_{i}_{j}")
+        for k in range(j):
+            value = value - F.col(f"root_{i}_{k}") * F.col(f"root_{j}_{k}")
+        least = LEAST_SPREAD[MEASURES[i]] ** 2
+        value = F.sqrt(F.greatest(value, F.lit(0.0)) + least) if i == j else value / F.col(f"root_{j}_{j}")
+        found = found.withColumn(f"root_{i}_{j}", value)
+    return found.select("group_key", *means, *[f"root_{i}_{j}" for i, j in PAIRS])
+
+
+def _estimate(rows: DataFrame) -> DataFrame:
+    """Mean and covariance of each group."""
+    means = [F.avg(name).alias(f"mean_{i}") for i, name in enumerate(MEASURES)]
+    covariances = [F.covar_pop(MEASURES[i], MEASURES[j]).alias(f"cov_{i}_{j}") for i, j in PAIRS]
+    return rows.groupBy(*GROUP).agg(F.count("*").alias("n"), *means, *covariances)
 
 
 def reject_outliers(docs: DataFrame) -> DataFrame:
@@ -100,9 +116,8 @@ def reject_outliers(docs: DataFrame) -> DataFrame:
 
     base_failed: under 50 words, or more than half of the words in repeated windows.
     Other documents are judged within their language and source (null is a value of its
-    own).  Where fewer than 50 such documents share both, they are judged among all of
-    their language, and where that has fewer than 50, among all documents.
-    Null text has no words.
+    own), by an estimate that leans on the language and on all documents the more, the fewer
+    documents share both.  Null text has no words.
     """
     spark = docs.sparkSession
     path = work_dir(spark, "text-statistics")
@@ -120,36 +135,39 @@ def reject_outliers(docs: DataFrame) -> DataFrame:
         *[F.sqrt(F.col(c) / F.greatest(n, F.lit(1))).alias(name) for c, name in
           [("n_symbols", "symbols"), ("n_dup_lines", "lines"), ("n_repeat_words", "repeats")]])
 
+    def saved(df: DataFrame, name: str) -> DataFrame:
+        # Tables of one row per group are written, so that Spark knows their size when it joins them.
+        df.write.parquet(f"{path}-{name}")
+        return spark.read.schema(df.schema).parquet(f"{path}-{name}")
+
     passed = judged.where("not base_failed")
-    groups = _comparison_groups(passed)
-    groups.write.parquet(f"{path}-groups")
-    groups = spark.read.schema(groups.schema).parquet(f"{path}-groups")
-    # A document counts in every group that judges any document and holds this one.
-    sample = passed.select(
-        F.explode(F.array("source_key", "lang_key", F.lit(ALL_DOCUMENTS).cast("long"))).alias("group_key"), *MEASURES) \
-        .join(groups.select("group_key").distinct(), "group_key", "left_semi")
-    sample.write.parquet(f"{path}-sample")
-    sample = spark.read.schema(sample.schema).parquet(f"{path}-sample")
-    medians = sample.groupBy("group_key").agg(
-        *[F.percentile_approx(m, 0.5, 1000).alias(f"mean_{i}") for i, m in enumerate(MEASURES)])
-    centred = sample.join(medians, "group_key")
-    estimate = centred.groupBy("group_key").agg(
-        *[F.first(f"mean_{i}").alias(f"mean_{i}") for i in range(len(MEASURES))],
-        *[(F.percentile_approx(F.abs(F.col(m) - F.col(f"mean_{i}")), 0.5, 1000) * 1.4826 + LEAST_SPREAD[m])
-          .alias(f"root_{i}_{i}") for i, m in enumerate(MEASURES)])
-    estimate = estimate.withColumns({f"root_{i}_{j}": F.lit(0.0) for i in range(len(MEASURES)) for j in range(i)})
+    everything = F.lit(ALL_DOCUMENTS).cast("long")
+
+    def group(key, wider, level: int) -> Column:
+        return F.struct(F.col(key).alias("group_key") if isinstance(key, str) else key.alias("group_key"),
+                        (F.col(wider) if isinstance(wider, str) else wider).alias("wider_key"), F.lit(level).alias("level"))
+
+    sample = saved(passed.select(F.explode(F.array(
+        group("source_key", "lang_key", 2), group("lang_key", everything, 1), group(everything, everything, 0)))
+        .alias("g"), *MEASURES).select("g.*", *MEASURES), "sample")
+    medians = saved(sample.groupBy("group_key").agg(
+        *[F.percentile_approx(m, 0.5, 1000).alias(f"mean_{i}") for i, m in enumerate(MEASURES)]), "medians")
+    spread = [F.percentile_approx(F.abs(F.col(m) - F.col(f"mean_{i}")), 0.5, 1000) * 1.4826 + LEAST_SPREAD[m]
+              for i, m in enumerate(MEASURES)]
+    estimate = sample.join(medians, "group_key").groupBy(*GROUP).agg(
+        F.count("*").alias("n"), *[F.first(f"mean_{i}").alias(f"mean_{i}") for i in range(len(MEASURES))],
+        *[(spread[i] * spread[i] if i == j else F.lit(0.0)).alias(f"cov_{i}_{j}") for i, j in PAIRS])
     for step in range(STEPS):
-        estimate.write.parquet(f"{path}-estimate-{step}")
-        estimate = spark.read.schema(estimate.schema).parquet(f"{path}-estimate-{step}")
-        near = _with_distance(sample, estimate)
-        limit = near.groupBy("group_key").agg(F.percentile_approx("d2", 0.75, 1000).alias("limit"))
+        roots = saved(_with_roots(saved(estimate, f"estimate-{step}")), f"roots-{step}")
+        near = _with_distance(sample, roots)
+        limit = saved(near.groupBy("group_key").agg(F.percentile_approx("d2", 0.75, 1000).alias("limit")), f"limit-{step}")
         estimate = _estimate(near.join(limit, "group_key").where("d2 <= limit"))
-    estimate.write.parquet(f"{path}-estimate")
-    estimate = spark.read.schema(estimate.schema).parquet(f"{path}-estimate")
+    roots = saved(_with_roots(saved(estimate, "estimate")), "roots")
     # The nearest three quarters spread less than all: scale so that medians agree.
-    scale = _with_distance(sample, estimate).groupBy("group_key").agg(
-        F.greatest(F.percentile_approx("d2", 0.5, 1000) / MEDIAN_CHI2, F.lit(1.0)).alias("scale"))
-    outliers = _with_distance(passed.join(groups, "source_key"), estimate).join(scale, "group_key") \
+    scale = _with_distance(sample, roots).groupBy(*GROUP).agg(
+        F.count("*").alias("n"), F.greatest(F.percentile_approx("d2", 0.5, 1000) / MEDIAN_CHI2, F.lit(1.0)).alias("scale"))
+    scale = saved(_blend(saved(scale, "own-scale"), ["scale"]).select("group_key", "scale"), "scale")
+    outliers = _with_distance(passed.withColumn("group_key", F.col("source_key")), roots).join(scale, "group_key") \
         .withColumn("outlier", F.col("d2") > LARGEST_CHI2 * F.col("scale"))
     failed = judged.where("base_failed").withColumn("outlier", F.lit(False))
     output = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",

@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 
 OTHER, LETTER, NUMBER, SPACE, MARK, UNKNOWN = range(6)
 BLOCK_CHARS = 2_000_000
@@ -142,7 +143,8 @@ def split(texts: list[str], vocabulary: Vocabulary) -> Pretokens:
     text = np.cumsum(codes[starts] == END) - 1
     real = codes[starts] != END
     starts, sizes, text, sums = starts[real], sizes[real], text[real], sums[real]
-    _, example, kind = np.unique(sums, return_index=True, return_inverse=True)
+    kind, _ = pd.factorize(sums)
+    example = np.flatnonzero(np.diff(np.maximum.accumulate(kind), prepend=-1)) if len(kind) else kind
     at, last = starts[example], starts[example] + sizes[example] - 1
     special = np.where(classes[at] == MARK, codes[at].astype(np.int64) - SPECIAL, -1)
     return Pretokens(text, kind, special, joined.encode("utf-8", "surrogatepass"),

@@ -151,6 +151,19 @@ def test_outliers_of_small_groups(spark):
     assert {r.doc_id for r in found if not r.kept and not r.base_failed} == {998, 999}
 
 
+def test_one_more_document_changes_no_verdict(spark):
+    random = np.random.default_rng(4)
+    texts = [" ".join(str(10 ** n + n * i) for i, n in enumerate(random.integers(2, 9, 120))) for _ in range(160)]
+    symbols = " ".join("#" * n for n in random.integers(20, 90, 120))
+    # A source of 49 to 51 documents, one of them odd, beside a larger one.
+    verdicts = []
+    for size in (49, 50, 51):
+        rows = [(i, t, "en", "small" if i < size - 1 else "large") for i, t in enumerate(texts)]
+        df = spark.createDataFrame([*rows, (999, symbols, "en", "small")], "doc_id long, text string, lang string, source string")
+        verdicts.append({r.doc_id for r in outliers.reject_outliers(df).collect() if not r.kept and not r.base_failed})
+    assert verdicts == [{999}] * 3
+
+
 def test_licenses(spark):
     filler = " ".join(f"filler{i}" for i in range(50))
     rows = [(i, f"{' '.join(filler.split()[:i])} {text}. {filler}") for i, text in enumerate(licenses.NOTICES.values())]
