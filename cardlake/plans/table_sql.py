@@ -61,6 +61,50 @@ FROM before b FULL JOIN after a ON a.CUST_STATE IS NOT DISTINCT FROM b.CUST_STAT
 """
 
 
+_TRUSTED = f"""
+t AS ({TRUSTED_TRANSACTIONS_SQL}),
+d AS (SELECT *, make_date(CAST(left(TIMEID, 4) AS INT), CAST(substr(TIMEID, 5, 2) AS INT),
+                          CAST(right(TIMEID, 2) AS INT)) AS day, CAST(TRANSACTION_VALUE AS DECIMAL(18,2)) AS v FROM t)
+"""
+
+UNUSUAL_TRANSACTIONS_SQL = f"""
+WITH {_TRUSTED},
+past AS (SELECT a.TRANSACTION_ID AS id, count(*) AS past_count, sum(b.v) AS total FROM d a JOIN d b
+         ON a.CUST_SSN = b.CUST_SSN AND b.day BETWEEN a.day - 90 AND a.day - 1 GROUP BY 1)
+SELECT TRANSACTION_ID, CUST_CC_NO, TIMEID, CUST_SSN, BRANCH_CODE, TRANSACTION_TYPE, TRANSACTION_VALUE,
+       past_count, total::DOUBLE / past_count AS past_mean
+FROM d JOIN past ON TRANSACTION_ID = id WHERE past_count >= 5 AND v * past_count > 5 * total
+"""
+
+DASHBOARD_TOTALS_SQL = f"""
+WITH {_TRUSTED},
+home AS (
+  SELECT SSN, CUST_STATE FROM (
+    SELECT SSN, CUST_STATE, row_number() OVER (PARTITION BY SSN ORDER BY
+        TRY_CAST(LAST_UPDATED AS TIMESTAMPTZ) DESC NULLS LAST, CUST_STATE NULLS LAST) AS rn
+    FROM card_customers) WHERE rn = 1),
+j AS (SELECT b.BRANCH_STATE, h.CUST_STATE, TRANSACTION_TYPE, left(TIMEID, 6) AS month_key, CUST_SSN, v
+      FROM d JOIN bank_branches b ON d.BRANCH_CODE = b.BRANCH_CODE JOIN home h ON d.CUST_SSN = h.SSN)
+SELECT concat_ws(',', CASE WHEN grouping(BRANCH_STATE) = 0 THEN 'BRANCH_STATE' END,
+                 CASE WHEN grouping(CUST_STATE) = 0 THEN 'CUST_STATE' END,
+                 CASE WHEN grouping(TRANSACTION_TYPE) = 0 THEN 'TRANSACTION_TYPE' END,
+                 CASE WHEN grouping(month_key) = 0 THEN 'month_key' END) AS chosen,
+       BRANCH_STATE, CUST_STATE, TRANSACTION_TYPE, month_key, count(*) AS transaction_count,
+       sum(v)::DOUBLE AS total_value, count(DISTINCT CUST_SSN) AS customer_count
+FROM j GROUP BY CUBE (BRANCH_STATE, CUST_STATE, TRANSACTION_TYPE, month_key) HAVING count(*) > 0
+"""
+
+BRANCH_OVERLAP_SQL = """
+WITH u AS (SELECT DISTINCT CUST_SSN, BRANCH_CODE FROM card_transactions
+           WHERE CUST_SSN IN (SELECT SSN FROM card_customers) AND BRANCH_CODE IN (SELECT BRANCH_CODE FROM bank_branches)),
+n AS (SELECT BRANCH_CODE, count(*) AS customer_count FROM u GROUP BY 1)
+SELECT a.BRANCH_CODE, b.BRANCH_CODE AS OTHER_BRANCH_CODE, any_value(customer_count) AS customer_count,
+       count(*) AS shared_customers, count(*) / any_value(customer_count)::DOUBLE AS share
+FROM u a JOIN u b ON a.CUST_SSN = b.CUST_SSN AND a.BRANCH_CODE != b.BRANCH_CODE
+JOIN n ON n.BRANCH_CODE = a.BRANCH_CODE GROUP BY 1, 2
+"""
+
+
 def _profile_sql(table: str, column: str, kind: str) -> str:
     text, number = kind == "string", kind in ("bigint", "double")
     c = f'"{column}"'
@@ -84,5 +128,8 @@ REFERENCE_SQL = {
     "sql_over_views": SQL_OVER_VIEWS_SQL,
     "loan_share_labels": LOAN_SHARE_LABELS_SQL,
     "report_after_updates": REPORT_AFTER_UPDATES_SQL,
+    "unusual_transactions": UNUSUAL_TRANSACTIONS_SQL,
+    "dashboard_totals": DASHBOARD_TOTALS_SQL,
+    "branch_overlap": BRANCH_OVERLAP_SQL,
     "profile_feeds": PROFILE_FEEDS_SQL,
 }

@@ -2,7 +2,7 @@
 
 import pytest
 
-from cardlake.plans import published, reports, trusted, views
+from cardlake.plans import published, reports, statements, trusted, views
 from cardlake.plans.table_sql import REFERENCE_SQL
 
 from compare import assert_same_rows, duckdb_rows
@@ -12,6 +12,9 @@ JOBS = {
     "sql_over_views": views.sql_over_views,
     "loan_share_labels": reports.loan_share_labels,
     "report_after_updates": published.report_after_updates,
+    "unusual_transactions": statements.unusual_transactions,
+    "dashboard_totals": statements.dashboard_totals,
+    "branch_overlap": statements.branch_overlap,
     "profile_feeds": reports.profile_feeds,
 }
 
