@@ -17,6 +17,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import work_dir
+
 FEATURES = ["Gender", "Married", "Dependents", "Education", "Self_Employed", "Credit_History",
             "Property_Area", "Income"]
 MISSING = "(missing)"
@@ -60,7 +62,14 @@ def approval_stages(reg_param: float = 0.01, max_iter: int = 100) -> Pipeline:
 
 
 def train(train_rows: DataFrame, reg_param: float = 0.01) -> PipelineModel:
-    return approval_stages(reg_param).fit(train_rows)
+    """The fitted model, as saved in the shared folder.
+
+    A freshly fitted model holds on to its training session, which Spark cannot
+    send to executors once the session has observed a write; a saved one does not.
+    """
+    path = work_dir(train_rows.sparkSession, "loan_approval_model")
+    approval_stages(reg_param).fit(train_rows).save(path)
+    return PipelineModel.load(path)
 
 
 def score(model: PipelineModel, rows: DataFrame, threshold: float = 0.5) -> DataFrame:
