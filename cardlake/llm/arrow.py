@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -47,3 +48,13 @@ def map_rows(df: DataFrame, generate: Callable[[Iterator[tuple]], Iterable[tuple
         yield from batches(generate(read_rows(source)), arrow_schema)
 
     return df.mapInArrow(run, schema)
+
+
+def filter_with(docs: DataFrame, added: set[str], step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows that ``step`` leaves, with the columns of ``docs`` and no others.
+
+    ``step`` replaces the columns in ``added``; those that ``docs`` has already are set aside first.
+    """
+    hidden = {c: f"_kept_{c}" for c in docs.columns if c in added}
+    left = step(docs.withColumnsRenamed(hidden))
+    return left.select(*[F.col(f"`{hidden.get(c, c)}`").alias(c) for c in docs.columns])

@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardlake.llm.arrow import map_rows
+from cardlake.llm.arrow import filter_with, map_rows
 from cardlake.session import work_dir
 
 UNKNOWN = "und"
@@ -143,4 +143,5 @@ def keep_known_languages(docs: DataFrame) -> DataFrame:
         at = docs.columns.index("text")
         return map_rows(docs, lambda rows: (row for row in rows if _has_letter(row[at])),
                         ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema))
-    return predict_language(docs, profiles).where(F.col("lang_pred") != UNKNOWN).drop("lang_pred", "score")
+    return filter_with(docs, {"lang_pred", "score"},
+                       lambda df: predict_language(df, profiles).where(F.col("lang_pred") != UNKNOWN))

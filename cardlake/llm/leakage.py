@@ -12,7 +12,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardlake.llm.arrow import map_rows
+from cardlake.llm.arrow import filter_with, map_rows
 
 WINDOW_WORDS = 10
 BLOCK_ITEMS = 20_000
@@ -128,5 +128,5 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Keep the documents in which no benchmark passage occurs."""
-    return find_benchmark_text(docs, benchmark).where(F.size("hit_spans") == 0) \
-        .drop("n_words", "hit_spans", "items")
+    return filter_with(docs, {"n_words", "hit_spans", "items"},
+                       lambda df: find_benchmark_text(df, benchmark).where(F.size("hit_spans") == 0))

@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardlake.llm.arrow import map_rows
+from cardlake.llm.arrow import filter_with, map_rows
 from cardlake.session import work_dir
 
 MIN_CHARS = 10
@@ -172,6 +172,11 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFram
     return map_rows(joined, rebuild, f"{schema}, n_lines long, n_dropped long")
 
 
+def without_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
+    """The documents with their own columns only, without lines that an earlier one holds."""
+    return filter_with(docs, {"n_lines", "n_dropped"}, lambda df: drop_repeated_lines(df, min_chars))
+
+
 def line_digests(docs: DataFrame) -> DataFrame:
     """Line counts and the SHA-256 of the text that stays, per document."""
     return drop_repeated_lines(docs.select("doc_id", "text")).select(

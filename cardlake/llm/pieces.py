@@ -101,9 +101,10 @@ def load_encoder(model_file: str) -> PieceEncoder:
     return PieceEncoder(SentencePieceProcessor(model_file=model_file))
 
 
-def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
+def encode_pieces(docs: DataFrame, model_file: str, decode: bool = True) -> DataFrame:
     """Add ``ids`` and ``decoded`` to each document (columns of these names are replaced).
 
+    Without ``decode``, ids are not turned back into text and ``decoded`` is null.
     Null texts count as empty and have no ids.  ``model_file`` must exist on every
     executor.
     """
@@ -114,7 +115,7 @@ def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
         encoder = load_encoder(model_file)
         for row in rows:
             ids = encoder.encode(row[at] or "")
-            yield *row, ids, encoder.model.decode(ids) if ids else ""
+            yield *row, ids, (encoder.model.decode(ids) if ids else "") if decode else None
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
     return map_rows(docs, encode, f"{fields}, ids array<int>, decoded string")

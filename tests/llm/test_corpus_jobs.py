@@ -127,6 +127,16 @@ def test_unlabelled_languages(spark):
     assert rows_of(language.keep_known_languages(df)) == {rows[0], rows[3]}
 
 
+def test_filters_keep_clashing_columns(spark):
+    # Made-up documents with columns named like those the filters add for themselves.
+    rows = [(1, "the king\na line of two documents", "en", 7, 0.5, 9), (2, "garden\na line of two documents", "en", 8, 0.6, 9)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string, n_words int, score double, n_lines int")
+    items = spark.createDataFrame([("a", "garden")], "item_id string, text string")
+    assert rows_of(language.keep_known_languages(df)) == set(rows)
+    assert rows_of(leakage.drop_contaminated(df, items)) == {rows[0]}
+    assert rows_of(lines.without_repeated_lines(df)) == {rows[0], (2, "garden", *rows[1][2:])}
+
+
 def test_outliers(spark):
     random = np.random.default_rng(2)
     # Numbers of varied length as words, so that hardly any three-word window repeats.
