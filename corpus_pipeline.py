@@ -19,7 +19,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop lines that an earlier document holds; n_chars follows the text."""
-    return lines.drop_repeated_lines(docs).selectExpr(
+    return lines.without_repeated_lines(docs).selectExpr(
         *[f"cast(length(text) as bigint) as {c}" if c == "n_chars" else f"`{c}`" for c in docs.columns])
 
 
@@ -35,7 +35,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Piece ids of every document."""
-    return pieces.encode_pieces(docs, tokenizer_path("piece_bpe_32k.model")).select("doc_id", "ids")
+    return pieces.encode_pieces(docs, tokenizer_path("piece_bpe_32k.model"), decode=False).select("doc_id", "ids")
 
 
 STAGES = [
