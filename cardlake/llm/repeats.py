@@ -1,19 +1,22 @@
 """Remove passages that start earlier in the corpus, byte by byte.
 
 Equal windows of 100 bytes are found as a radix sort cut off at that depth would find
-them, as the groups that stay together after every pass, most significant digit first:
+them: by passes that order by more and more bytes and go on only with what is still
+together.
 
-1. the anchor: the 32-byte string in the window with the smallest hash.  Neighbouring
-   windows share their anchor, so a run of windows is one row;
-2. the run: runs of equal bytes around an anchor are whole repeats;
-3. the window itself, only for the first run of each kind where an anchor has several.
+1. The first digit is the anchor: the 32-byte string in the window with the smallest hash.
+   Neighbouring windows share their anchor, so a run of windows is one row.
+2. The second is the 93 bytes that eight neighbouring windows, counted from the anchor,
+   have in common.  Such a cell is one row.
+3. The last is the window itself.
 
-Groups of one drop out after each pass.
+In every pass, rows that are alone drop out, runs of equal bytes are whole repeats of the
+first of them, and only that first one goes to the next pass, if its digit has other runs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,17 +25,20 @@ from pyspark.sql import functions as F
 
 from cardlake.llm.arrow import map_rows, read_rows
 from cardlake.llm.shingles import mixed
+from cardlake.llm.tables import remove_table, save_table
 from cardlake.session import work_dir
 
-WINDOW, ANCHOR = 100, 32
+WINDOW, ANCHOR, CELL = 100, 32, 8
+CORE = WINDOW - CELL + 1
 _random = np.random.default_rng(100)
 BYTE_CODES = _random.integers(0, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-FACTORS = _random.integers(0, 2**63, 10, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-RUN_SCHEMA = "anchor long, run long, doc_id long, tag long, start int, n int"
+FACTORS = _random.integers(0, 2**63, 12, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+# ``at`` is where the digit starts, counted from the first window.
+RUN_SCHEMA = "digit long, run long, doc_id long, tag long, start int, n int, at int"
 
 
-def window_hashes(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all 32-byte anchors and of all 100-byte windows (at least one) of a text."""
+def window_hashes(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all anchors, of all cores of cells and of all windows (at least one) of a text."""
     hashes = {1: BYTE_CODES[np.frombuffer(text, dtype=np.uint8)]}
     for level in range(6):
         size = 1 << level
@@ -40,31 +46,65 @@ def window_hashes(text: bytes) -> tuple[np.ndarray, np.ndarray]:
         hashes[2 * size] = half[:-size] * FACTORS[level] + half[size:]
     n = len(text) - WINDOW + 1
     whole = hashes[64][:n] * FACTORS[6] + hashes[32][64:64 + n] * FACTORS[7] + hashes[4][96:96 + n]
-    return mixed(hashes[ANCHOR]), mixed(whole)
+    cores = hashes[64][:n + CELL - 1] * FACTORS[10] + hashes[32][CORE - 32:] * FACTORS[11]
+    return mixed(hashes[ANCHOR]), mixed(cores), mixed(whole)
+
+
+def _run_hashes(windows: np.ndarray, starts: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """Hashes of all bytes under runs of ``n`` windows."""
+    return mixed(windows[starts] * FACTORS[8] + windows[starts + n - 1] * FACTORS[9] + n.astype(np.uint64))
 
 
 def window_runs(text: bytes) -> tuple[np.ndarray, ...]:
-    """Anchor, run hash, start and number of windows for each run of a text."""
-    anchors, windows = window_hashes(text)
+    """Anchor hash, run hash, start, number of windows and anchor place for each run of a text."""
+    anchors, _, windows = window_hashes(text)
     least = (anchors & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(anchors), dtype=np.uint64)
     for size in (1, 2, 4, 8, 16, 32):
         least = np.minimum(least[:-size], least[size:])
     reach = WINDOW - ANCHOR + 1 - 64
     at = (np.minimum(least[:-reach], least[reach:]) & np.uint64(0xFFFFFFFF)).astype(np.int64)
     starts = np.concatenate([[0], np.flatnonzero(np.diff(at)) + 1])
-    ends = np.append(starts[1:], len(at)) - 1
-    run = mixed(windows[starts] * FACTORS[8] + windows[ends] * FACTORS[9] + (ends - starts).astype(np.uint64))
-    return anchors[at[starts]].view(np.int64), run.view(np.int64), starts, ends - starts + 1
+    n = np.diff(np.append(starts, len(at)))
+    return anchors[at[starts]], _run_hashes(windows, starts, n), starts, n, at[starts] - starts
+
+
+def split_runs(text: bytes, runs: list[dict], cells: bool) -> tuple[np.ndarray, ...]:
+    """The cells of runs or, if these are cells already, their single windows; columns as above."""
+    _, cores, windows = window_hashes(text)
+    start, n, at = np.array([(r["start"], r["n"], r["at"]) for r in runs], dtype=np.int64).T
+    run = np.repeat(np.arange(len(n)), n)
+    place = np.arange(len(run)) - (np.cumsum(n) - n - start)[run]
+    core = (start + at)[run]
+    if cells:
+        core = core - (core - place) // CELL * CELL
+        first = np.flatnonzero(np.concatenate([[True], (np.diff(core) != 0) | (np.diff(run) != 0)]))
+        n = np.diff(np.append(first, len(run)))
+        place, core = place[first], core[first]
+    else:
+        n = np.ones(len(place), dtype=np.int64)
+    return cores[core], _run_hashes(windows, place, n), place, n, core - place
+
+
+def _batch(doc_id: int, tag: int, found: tuple[np.ndarray, ...]) -> pa.RecordBatch:
+    digit, run, *places = found
+    same = [pa.array(np.full(len(run), value, dtype=np.int64)) for value in (doc_id, tag)]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(digit.view(np.int64)), pa.array(run.view(np.int64)), *same,
+         *[pa.array(p.astype(np.int32)) for p in places]],
+        names=["digit", "run", "doc_id", "tag", "start", "n", "at"])
 
 
 def _find_runs(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for doc_id, tag, text in read_rows(source):
         if len(text) >= WINDOW:
-            anchor, run, start, n = window_runs(text)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(anchor), pa.array(run), pa.array(np.full(len(n), doc_id)), pa.array(np.full(len(n), tag)),
-                 pa.array(start.astype(np.int32)), pa.array(n.astype(np.int32))],
-                names=["anchor", "run", "doc_id", "tag", "start", "n"])
+            yield _batch(doc_id, tag, window_runs(text))
+
+
+def _split(cells: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def split(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for doc_id, tag, text, runs in read_rows(source):
+            yield _batch(doc_id, tag, split_runs(text, runs, cells))
+    return split
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
@@ -74,41 +114,29 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     folder = work_dir(spark, "repeated-passages")
-    place = F.struct("doc_id", "tag", "start")
-
-    def saved(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{folder}/{name}")
-        return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
-
-    runs = saved(docs.select("doc_id", "tag", "text").mapInArrow(_find_runs, RUN_SCHEMA), "runs")
-    shared = runs.groupBy("anchor").agg(F.count("*").alias("holders")).where("holders > 1").select("anchor")
-    runs = saved(runs.join(shared, "anchor"), "shared")
-    kinds = saved(runs.groupBy("anchor", "run").agg(F.min(place).alias("first"), F.max("n").alias("n"),
-                                                    F.count("*").alias("holders")), "kinds")
-    whole = runs.join(kinds.where("holders > 1").select("anchor", "run", "first"), ["anchor", "run"]) \
-        .where(place != F.col("first")) \
-        .select("doc_id", "tag", "start", (F.col("start") + F.col("n") + WINDOW - 1).alias("end"))
-
-    several = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1").select("anchor")
-    edges = kinds.join(several, "anchor").select("first.*", "anchor", "n") \
-        .groupBy("doc_id", "tag").agg(F.collect_list(F.struct("anchor", "start", "n")).alias("runs"))
-
-    def windows(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for doc_id, tag, text, found in rows:
-            hashes = window_hashes(text)[1].view(np.int64)
-            for run in found:
-                start = run["start"]
-                for i, h in enumerate(hashes[start:start + run["n"]].tolist(), start):
-                    yield run["anchor"], h, doc_id, tag, i
-
-    single = saved(map_rows(docs.dropDuplicates(["doc_id", "tag"]).join(edges, ["doc_id", "tag"])
-                            .select("doc_id", "tag", "text", "runs"), windows,
-                            "anchor long, h long, doc_id long, tag long, start int"), "windows")
-    firsts = single.groupBy("anchor", "h").agg(F.min(place).alias("first"), F.count("*").alias("holders")) \
-        .where("holders > 1").drop("holders")
-    part = single.join(firsts, ["anchor", "h"]).where(place != F.col("first")) \
-        .select("doc_id", "tag", "start", (F.col("start") + WINDOW).alias("end"))
-    return whole.union(part).groupBy("doc_id", "tag").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    texts = docs.select("doc_id", "tag", "text")
+
+    runs = save_table(texts.mapInArrow(_find_runs, RUN_SCHEMA), f"{folder}/passes/all")
+    shared = runs.groupBy("digit").agg(F.count("*").alias("holders")).where("holders > 1").select("digit")
+    rows = save_table(runs.join(shared, "digit"), f"{folder}/passes/runs")
+    remove_table(spark, f"{folder}/passes/all")
+    for step, finer in (("runs", "cells"), ("cells", "windows"), ("windows", None)):
+        kinds = save_table(rows.groupBy("digit", "run").agg(
+            F.min(F.struct("doc_id", "tag", "start", "n", "at")).alias("first"), F.count("*").alias("holders")),
+            f"{folder}/passes/kinds-of-{step}")
+        copies = rows.join(kinds.where("holders > 1").select("digit", "run", "first"), ["digit", "run"]) \
+            .where(F.struct("doc_id", "tag", "start") != F.struct("first.doc_id", "first.tag", "first.start")) \
+            .select("doc_id", "tag", "start", (F.col("start") + F.col("n") + WINDOW - 1).alias("end"))
+        save_table(copies, f"{folder}/spans/step={step}")
+        if finer:
+            several = kinds.groupBy("digit").agg(F.count("*").alias("kinds")).where("kinds > 1").select("digit")
+            firsts = kinds.join(several, "digit").select("first.*").groupBy("doc_id", "tag") \
+                .agg(F.collect_list(F.struct("start", "n", "at")).alias("runs"))
+            rows = save_table(texts.join(firsts, ["doc_id", "tag"]).select("doc_id", "tag", "text", "runs")
+                              .mapInArrow(_split(finer == "cells"), RUN_SCHEMA), f"{folder}/passes/{finer}")
+    remove_table(spark, f"{folder}/passes")
+    return spark.read.schema("doc_id long, tag long, start int, end int").parquet(f"{folder}/spans") \
+        .groupBy("doc_id", "tag").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:

@@ -50,6 +50,18 @@ def test_repeated_passages(table):
     assert rows_of(repeats.passage_digests(df)) == brute.repeated_passages(rows)
 
 
+def test_repeated_passages_at_any_place(spark):
+    # Made-up documents of pieces that start, end and overlap at random places, some of them periodic.
+    random = np.random.default_rng(5)
+    passages = ["".join(map(chr, random.integers(97, 123, 400))) for _ in range(6)] + ["abcdefg" * 60, "xy" * 200]
+    rows = []
+    for i in range(120):
+        cuts = [(passages[k], *sorted(random.integers(0, 400, 2))) for k in random.integers(0, 8, 5)]
+        rows.append((i, "".join(p[a:b] + chr(random.integers(97, 123)) * int(random.integers(0, 3)) for p, a, b in cuts)))
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    assert rows_of(repeats.passage_digests(df)) == brute.repeated_passages(rows)
+
+
 def test_repeated_lines(table):
     df, rows = table
     assert rows_of(lines.line_digests(df)) == brute.repeated_lines(rows)
