@@ -37,17 +37,20 @@ FACTORS = _random.integers(0, 2**63, 12, dtype=np.uint64) * np.uint64(2) + np.ui
 RUN_SCHEMA = "digit long, run long, doc_id long, tag long, start int, n int, at int"
 
 
-def window_hashes(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of all anchors, of all cores of cells and of all windows (at least one) of a text."""
+def string_hashes(text: bytes) -> dict[int, np.ndarray]:
+    """Hashes of all strings of 1, 2, 4, up to 64 bytes of a text."""
     hashes = {1: BYTE_CODES[np.frombuffer(text, dtype=np.uint8)]}
     for level in range(6):
         size = 1 << level
         half = hashes[size]
         hashes[2 * size] = half[:-size] * FACTORS[level] + half[size:]
-    n = len(text) - WINDOW + 1
-    whole = hashes[64][:n] * FACTORS[6] + hashes[32][64:64 + n] * FACTORS[7] + hashes[4][96:96 + n]
-    cores = hashes[64][:n + CELL - 1] * FACTORS[10] + hashes[32][CORE - 32:] * FACTORS[11]
-    return mixed(hashes[ANCHOR]), mixed(cores), mixed(whole)
+    return hashes
+
+
+def window_hashes(hashes: dict[int, np.ndarray]) -> np.ndarray:
+    """Hashes of all windows (at least one)."""
+    n = len(hashes[1]) - WINDOW + 1
+    return mixed(hashes[64][:n] * FACTORS[6] + hashes[32][64:64 + n] * FACTORS[7] + hashes[4][96:96 + n])
 
 
 def _run_hashes(windows: np.ndarray, starts: np.ndarray, n: np.ndarray) -> np.ndarray:
@@ -57,7 +60,8 @@ def _run_hashes(windows: np.ndarray, starts: np.ndarray, n: np.ndarray) -> np.nd
 
 def window_runs(text: bytes) -> tuple[np.ndarray, ...]:
     """Anchor hash, run hash, start, number of windows and anchor place for each run of a text."""
-    anchors, _, windows = window_hashes(text)
+    hashes = string_hashes(text)
+    anchors, windows = mixed(hashes[ANCHOR]), window_hashes(hashes)
     least = (anchors & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(anchors), dtype=np.uint64)
     for size in (1, 2, 4, 8, 16, 32):
         least = np.minimum(least[:-size], least[size:])
@@ -70,7 +74,8 @@ def window_runs(text: bytes) -> tuple[np.ndarray, ...]:
 
 def split_runs(text: bytes, runs: list[dict], cells: bool) -> tuple[np.ndarray, ...]:
     """The cells of runs or, if these are cells already, their single windows; columns as above."""
-    _, cores, windows = window_hashes(text)
+    hashes = string_hashes(text)
+    windows = window_hashes(hashes)
     start, n, at = np.array([(r["start"], r["n"], r["at"]) for r in runs], dtype=np.int64).T
     run = np.repeat(np.arange(len(n)), n)
     place = np.arange(len(run)) - (np.cumsum(n) - n - start)[run]
@@ -82,7 +87,8 @@ def split_runs(text: bytes, runs: list[dict], cells: bool) -> tuple[np.ndarray,
         place, core = place[first], core[first]
     else:
         n = np.ones(len(place), dtype=np.int64)
-    return cores[core], _run_hashes(windows, place, n), place, n, core - place
+    digit = mixed(hashes[64][core] * FACTORS[10] + hashes[32][core + CORE - 32] * FACTORS[11])
+    return digit, _run_hashes(windows, place, n), place, n, core - place
 
 
 def _batch(doc_id: int, tag: int, found: tuple[np.ndarray, ...]) -> pa.RecordBatch:
