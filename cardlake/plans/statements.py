@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import columns as C
-from ..operators import dashboards
+from ..operators import dashboards, links
 from ..operators.transactions import in_month
 from ..session import work_dir
+from ..sources import feeds
 from .reports import curated_branches, curated_customers, curated_transactions
 from .trusted import trusted_transactions
 from .updates import customer_history
@@ -31,6 +32,10 @@ def unusual_transactions(spark: SparkSession, folder: str, days: int = 90, facto
     return dashboards.unusual_transactions(trusted_transactions(spark, folder), days, factor, min_past)
 
 
+def linked_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return links.linked_customers(feeds.transactions(spark, folder), feeds.customers(spark, folder))
+
+
 def customer_statements(spark: SparkSession, folder: str, year: int = 2018, month: int = 2,
                         documents_dir: str | None = None) -> DataFrame:
     """One itemised statement per customer with trusted transactions in a month.
