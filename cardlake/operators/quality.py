@@ -58,15 +58,16 @@ def reject_summary(checked: dict[str, DataFrame]) -> DataFrame:
     """Rows breaking each rule, per feed, next to the feed's row count.
 
     ``checked`` maps a feed name to its validation output.  Each feed is
-    read once: every row contributes one null entry (counting the row) plus
-    its reasons, and one aggregation counts both; the feed total is then
-    spread over the few reason rows.
+    read once: rows are counted per combination of reasons, and only those few
+    combinations are taken apart.  A null entry in each counts all its rows; the
+    feed total is then spread over the reason rows.
     """
     parts = []
     for feed, df in checked.items():
         entries = F.concat(F.array(F.lit(None).cast("string")), F.col("reasons"))
-        counts = (df.select(F.explode(entries).alias("reason"))
-                  .groupBy("reason").agg(F.count(F.lit(1)).alias("rejected_rows")))
+        counts = (df.groupBy("reasons").agg(F.count(F.lit(1)).alias("n"))
+                  .select("n", F.explode(entries).alias("reason"))
+                  .groupBy("reason").agg(F.sum("n").alias("rejected_rows")))
         total = F.max(F.when(F.col("reason").isNull(), F.col("rejected_rows"))).over(
             Window.partitionBy(F.lit(feed)))
         parts.append(counts.select(F.lit(feed).alias("feed"), "reason", "rejected_rows",
