@@ -25,16 +25,22 @@ def _as_text(field: T.StructField) -> Column:
 
 
 def _values(name: str, df: DataFrame) -> DataFrame:
-    """Distinct (table, column, value) with their count; columns of empty tables appear with count 0."""
+    """Distinct (table, column, value) with their count.
+
+    A row with count 0 stands for every column, so columns of empty tables appear too.
+    """
     fields = df.schema.fields
     pairs = F.explode(F.array(*[F.struct(F.lit(i).alias("position"), _as_text(f).alias("value"))
                                 for i, f in enumerate(fields)])).alias("pair")
     counted = df.select(pairs).groupBy("pair.position", "pair.value").agg(F.count(F.lit(1)).alias("n"))
-    kinds = [(i, f.name, isinstance(f.dataType, T.StringType), isinstance(f.dataType, NUMBERS))
-             for i, f in enumerate(fields)]
-    columns = df.sparkSession.createDataFrame(
-        kinds, "position int, column_name string, is_text boolean, is_number boolean")
-    return columns.join(counted, "position", "left").withColumn("table_name", F.lit(name))
+    columns = df.sparkSession.createDataFrame([(i, None, 0) for i in range(len(fields))],
+                                              "position int, value string, n long")
+    position = F.col("position")
+    return counted.unionByName(columns).select(
+        F.lit(name).alias("table_name"), F.array(*[F.lit(f.name) for f in fields])[position].alias("column_name"),
+        position.isin([i for i, f in enumerate(fields) if isinstance(f.dataType, T.StringType)]).alias("is_text"),
+        position.isin([i for i, f in enumerate(fields) if isinstance(f.dataType, NUMBERS)]).alias("is_number"),
+        "value", "n")
 
 
 def profile_tables(tables: dict[str, DataFrame]) -> DataFrame:
@@ -43,7 +49,7 @@ def profile_tables(tables: dict[str, DataFrame]) -> DataFrame:
     Lengths are code points of text values, ranges are those of numbers;
     figures that don't apply to a column's type are null.
     """
-    n, value = F.coalesce(F.col("n"), F.lit(0)), F.col("value")
+    n, value = F.col("n"), F.col("value")
     text, number = F.col("is_text"), F.col("is_number")
     length = F.when(text, F.length("value"))
     blank = F.sum(F.when(value.rlike(BLANK), n).otherwise(0))

@@ -43,3 +43,7 @@ def test_month_reports_push_a_filter_on_the_date_parts(spark, small_dir):
     assert "PushedFilters: [Or(Or(And(EqualTo(YEAR,2018)" in plan
     plan = plan_of(reports.transactions_between_dates(spark, small_dir, 1, "20180101", "20180630"))
     assert "GreaterThanOrEqual(YEAR,2018)" in plan
+
+
+def test_profile_brings_no_columns_values_together(spark, small_dir):
+    assert "Join" not in plan_of(reports.profile_feeds(spark, small_dir))
