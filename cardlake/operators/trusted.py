@@ -1,4 +1,11 @@
-"""The clean transaction table: re-deliveries once, type names repaired, doubtful rows set aside."""
+"""The clean transaction table: re-deliveries once, type names repaired, doubtful rows set aside.
+
+Few transactions need a comparison with others: those whose id occurs more
+than once.  The repeated ids and the unknown customers are therefore listed
+first, from one narrow column each, and saved, so that Spark knows the size of
+the lists and can broadcast them.  All other rows are then judged where they
+are read, without a shuffle.
+"""
 
 from __future__ import annotations
 
@@ -7,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions import rules as R
 from ..schemas import TRANSACTION_TYPES
+from ..session import work_dir
 
 
 def repair_type(column: str = "TRANSACTION_TYPE") -> Column:
@@ -22,20 +30,34 @@ def check_trust(raw: DataFrame, customers: DataFrame, branches: DataFrame) -> Da
     ``unknown_branch`` and, for rows that pass these but differ under one
     TRANSACTION_ID, ``conflicting_id``.
     """
-    repaired = raw.withColumn("TRANSACTION_TYPE", repair_type())
-    once = repaired.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies"))
-    ssns = customers.select(F.col("SSN").alias("CUST_SSN")).distinct().withColumn("_customer", F.lit(True))
+    spark, folder = raw.sparkSession, work_dir(raw.sparkSession, "trust_lists")
+
+    def saved(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
+
+    ssns = customers.select(F.col("SSN").alias("_ssn"))
+    unknown = saved(raw.select(F.col("CUST_SSN").alias("_ssn")).distinct().join(ssns, "_ssn", "left_anti"),
+                    "unknown_customers").withColumn("_unknown", F.lit(True))
+    repeated = saved(raw.groupBy(F.col("TRANSACTION_ID").alias("_id")).count().where("count > 1").select("_id"),
+                     "repeated_ids")
     codes = branches.select("BRANCH_CODE").distinct().withColumn("_branch", F.lit(True))
-    known = once.join(codes, "BRANCH_CODE", "left").join(ssns, "CUST_SSN", "left")
-    rules = [*R.transaction_rules(), ("unknown_customer", F.col("_customer").isNull()),
+    rules = [*R.transaction_rules(), ("unknown_customer", F.col("_unknown").isNotNull()),
              ("unknown_branch", F.col("_branch").isNull())]
-    checked = known.select(*raw.columns, "copies", R.reasons(rules).alias("reasons"))
-    # Rows that pass are counted per id without moving the rows themselves.
-    passing = checked.where(F.size("reasons") == 0)
-    conflicts = passing.groupBy("TRANSACTION_ID").count().where("count > 1") \
-        .select(F.col("TRANSACTION_ID").alias("_id"), F.lit(True).alias("_conflict"))
-    joined = checked.join(conflicts, F.col("TRANSACTION_ID").eqNullSafe(F.col("_id")), "left")
+
+    def checked(rows: DataFrame) -> DataFrame:
+        known = rows.join(codes, "BRANCH_CODE", "left") \
+            .join(unknown, F.col("CUST_SSN").eqNullSafe(F.col("_ssn")), "left")
+        return known.select(*raw.columns, "copies", R.reasons(rules).alias("reasons"))
+
+    repaired = raw.withColumn("TRANSACTION_TYPE", repair_type())
+    same_id = F.col("TRANSACTION_ID").eqNullSafe(F.col("_id"))
+    single = checked(repaired.join(repeated, same_id, "left_anti").withColumn("copies", F.lit(1).cast("long")))
+    several = checked(repaired.join(repeated, same_id, "left_semi").groupBy(*raw.columns)
+                      .agg(F.count(F.lit(1)).alias("copies")))
+    conflicts = several.where(F.size("reasons") == 0).groupBy(F.col("TRANSACTION_ID").alias("_id")).count() \
+        .where("count > 1").select("_id", F.lit(True).alias("_conflict"))
     conflict = (F.size("reasons") == 0) & F.col("_conflict").isNotNull()
     reasons = F.when(conflict, F.array(F.lit("conflicting_id"))).otherwise(F.col("reasons"))
-    return joined.select(*raw.columns, "copies", reasons.alias("reasons")) \
-        .withColumn("trusted", F.size("reasons") == 0)
+    compared = several.join(conflicts, same_id, "left").select(*raw.columns, "copies", reasons.alias("reasons"))
+    return single.unionByName(compared).withColumn("trusted", F.size("reasons") == 0)

@@ -16,7 +16,7 @@ log = logging.getLogger(__name__)
 
 
 def write_trusted_transactions(spark: SparkSession, folder: str, table_dir: str) -> dict:
-    """Check the transaction feed and write it, partitioned by ``trusted``.
+    """Check the transaction feed and write it, with the rows set aside.
 
     Returns the number of rows read, repeated, set aside and trusted, which
     the write itself observes; they are also in the table's commit record.
@@ -28,7 +28,7 @@ def write_trusted_transactions(spark: SparkSession, folder: str, table_dir: str)
         seen, F.coalesce(F.sum(copies), F.lit(0)).alias("rows_read"),
         F.coalesce(F.sum(copies - 1), F.lit(0)).alias("rows_repeated"),
         F.count_if(~F.col("trusted")).alias("rows_set_aside"), F.count_if(F.col("trusted")).alias("rows_trusted"))
-    snapshots.write_snapshot(observed, table_dir, partition_by=["trusted"], observed=seen)
+    snapshots.write_snapshot(observed, table_dir, observed=seen)
     log.info("transactions: %s", seen.get)
     return seen.get
 

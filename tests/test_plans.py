@@ -1,8 +1,12 @@
 """Physical plans: pushdown, pruning, broadcast, top-k, no Python in reports."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from cardlake.operators.trusted import check_trust
 from cardlake.plans import reports
+from cardlake.schemas import RAW_TRANSACTIONS
+from cardlake.sources import feeds
 
 
 def plan_of(df):
@@ -47,3 +51,15 @@ def test_month_reports_push_a_filter_on_the_date_parts(spark, small_dir):
 
 def test_profile_brings_no_columns_values_together(spark, small_dir):
     assert "Join" not in plan_of(reports.profile_feeds(spark, small_dir))
+
+
+def test_transactions_with_an_id_of_their_own_are_judged_where_they_are_read(spark, small_dir):
+    # Rows made up for this test; ids 1 to 8 occur once, id 9 twice.
+    made_up = [("4" * 16, 1, 2, 2018, 123456789, 1, "Gas", 5.0, i) for i in [*range(1, 9), 9, 9]]
+    raw = spark.createDataFrame(spark.sparkContext.parallelize(made_up, 5), RAW_TRANSACTIONS)
+    place = F.spark_partition_id()
+    read = {r[0]: r[1] for r in raw.where("TRANSACTION_ID < 9").select("TRANSACTION_ID", place).collect()}
+    checked = check_trust(raw, feeds.customers(spark, small_dir), feeds.branches(spark, small_dir))
+    found = checked.select("TRANSACTION_ID", place, "copies").collect()
+    assert len(set(read.values())) > 1 and {r[0]: r[1] for r in found if r[0] < 9} == read
+    assert [r.copies for r in found if r[0] == 9] == [2]
