@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import columns as C
@@ -11,22 +11,55 @@ from .dimensions import latest_customer
 DIMENSIONS = ["BRANCH_STATE", "CUST_STATE", "TRANSACTION_TYPE", "month_key"]
 
 
+def _first_rows() -> dict[str, Column]:
+    """Per choice of branch state, type and month, whether a row is its customer's first with these values.
+
+    Sorted by several dimensions, a customer's rows show the first ones for
+    every leading part of that order, so three orders serve all eight choices.
+    """
+    found = {}
+    for order in (["BRANCH_STATE", "TRANSACTION_TYPE", "month_key"], ["TRANSACTION_TYPE", "month_key"],
+                  ["month_key", "BRANCH_STATE"]):
+        rows = Window.partitionBy("CUST_SSN").orderBy(*order)
+        first = F.row_number().over(rows) == 1
+        found[""] = found.get("", first)
+        for i, d in enumerate(order):
+            first = first | ~F.lag(d).over(rows).eqNullSafe(F.col(d))
+            found[",".join(x for x in DIMENSIONS if x in order[:i + 1])] = first
+    return found
+
+
+def _chosen(dimensions: list[str]) -> Column:
+    return F.array_join(F.array_compact(F.array(*[F.when(F.grouping(d) == 0, F.lit(d)) for d in dimensions])), ",")
+
+
 def dashboard_totals(trusted: DataFrame, customers: DataFrame, branches: DataFrame) -> DataFrame:
     """Transactions, value and different customers for every choice of the four dimensions.
 
     ``trusted`` and ``customers`` are curated.  Transactions are first summed
-    up per customer, branch, type and month, so the joins and the sixteen
-    groupings work on those sums.  ``chosen`` names the dimensions of a row;
-    the others are null in it.
+    up per customer, branch state, type and month.  A customer is counted on
+    the first of their rows with the same values, which turns the number of
+    different customers into a sum; the sixteen groupings then work on one row
+    per combination of the dimensions, however many customers there are.
+    ``chosen`` names the dimensions of a row; the others are null in it.
     """
     home = latest_customer(customers, ["CUST_STATE"]).withColumnRenamed("SSN", "CUST_SSN")
-    sums = trusted.groupBy("CUST_SSN", "BRANCH_CODE", "TRANSACTION_TYPE", C.month_key("TIMEID").alias("month_key")).agg(
+    states = branches.select("BRANCH_CODE", "BRANCH_STATE").distinct()
+    sums = trusted.join(states, "BRANCH_CODE").groupBy(
+        "CUST_SSN", "BRANCH_STATE", "TRANSACTION_TYPE", C.month_key("TIMEID").alias("month_key")).agg(
         F.count(F.lit(1)).alias("n"), F.sum(C.money_cents("TRANSACTION_VALUE")).alias("cents"))
-    joined = sums.join(branches.select("BRANCH_CODE", "BRANCH_STATE").distinct(), "BRANCH_CODE").join(home, "CUST_SSN")
-    chosen = F.array_join(F.array_compact(F.array(*[F.when(F.grouping(d) == 0, F.lit(d)) for d in DIMENSIONS])), ",")
-    return joined.cube(*DIMENSIONS).agg(
-        chosen.alias("chosen"), F.sum("n").alias("transaction_count"), (F.sum("cents") / 100.0).alias("total_value"),
-        F.count_distinct("CUST_SSN").alias("customer_count")).where("transaction_count > 0").select(
+    firsts = _first_rows()
+    counted = {choice: f"customers_{i}" for i, choice in enumerate(firsts)}
+    combinations = sums.join(home, "CUST_SSN") \
+        .select(*DIMENSIONS, "n", "cents", *[first.cast("long").alias(counted[c]) for c, first in firsts.items()]) \
+        .groupBy(*DIMENSIONS).agg(*[F.sum(c).alias(c) for c in ("n", "cents", *counted.values())])
+    # A customer has one home state, so choosing it too changes no customer's first row.
+    choice = _chosen([d for d in DIMENSIONS if d != "CUST_STATE"])
+    customer_count = F.coalesce(*[F.when(choice == c, F.sum(name)) for c, name in counted.items()])
+    return combinations.cube(*DIMENSIONS).agg(
+        _chosen(DIMENSIONS).alias("chosen"), F.sum("n").alias("transaction_count"),
+        (F.sum("cents") / 100.0).alias("total_value"), customer_count.alias("customer_count")) \
+        .where("transaction_count > 0").select(
         "chosen", *DIMENSIONS, "transaction_count", "total_value", "customer_count")
 
 

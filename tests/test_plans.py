@@ -1,8 +1,11 @@
 """Physical plans: pushdown, pruning, broadcast, top-k, no Python in reports."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
+from cardlake.operators.dashboards import dashboard_totals
 from cardlake.operators.trusted import check_trust
 from cardlake.plans import reports
 from cardlake.schemas import RAW_TRANSACTIONS
@@ -63,3 +66,11 @@ def test_transactions_with_an_id_of_their_own_are_judged_where_they_are_read(spa
     found = checked.select("TRANSACTION_ID", place, "copies").collect()
     assert len(set(read.values())) > 1 and {r[0]: r[1] for r in found if r[0] < 9} == read
     assert [r.copies for r in found if r[0] == 9] == [2]
+
+
+def test_dashboard_choices_are_made_on_combinations_not_on_customers(spark, small_dir):
+    totals = dashboard_totals(reports.curated_transactions(spark, small_dir), reports.curated_customers(spark, small_dir),
+                              reports.curated_branches(spark, small_dir))
+    plan = totals._sc._jvm.PythonSQLUtils.explainString(totals._jdf.queryExecution(), "formatted")
+    spread = re.findall(r"\) Expand\s+Input \[\d+\]: (.*)", plan)
+    assert spread and not any("CUST_SSN" in columns for columns in spread)
