@@ -16,13 +16,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ..functions import columns as C
 from ..operators.curate import curate_transactions
 from ..schemas import CURATED_TRANSACTIONS, RAW_TRANSACTIONS
 from .sinks import VersionedSink
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def transaction_stream(spark: SparkSession, source_dir: str,
                        max_files_per_trigger: int | None = None) -> DataFrame:
@@ -39,6 +42,20 @@ def _run(query: StreamingQuery, wait: bool) -> StreamingQuery:
     return query
 
 
+def _start_with_state_on_disk(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """Start a query whose state may outgrow the executors' memory.
+
+    Spark keeps state in memory unless told otherwise.  A query takes its
+    settings when it starts, so the session's own choice is put back at once.
+    """
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, STATE_ON_DISK)
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(STATE_STORE, before)
+
+
 def ingest_transactions(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
                         available_now: bool = True, max_files_per_trigger: int | None = None,
                         wait: bool = True) -> StreamingQuery:
@@ -64,7 +81,10 @@ def read_ingested(spark: SparkSession, table_dir: str) -> DataFrame:
 def daily_card_totals(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint_dir: str,
                       available_now: bool = True, max_files_per_trigger: int | None = None,
                       wait: bool = True) -> StreamingQuery:
-    """Keep each card's count and value per day up to date, late rows included."""
+    """Keep each card's count and value per day up to date, late rows included.
+
+    The state has a row for every card and day, so it is kept on disk.
+    """
     tx = curate_transactions(transaction_stream(spark, source_dir, max_files_per_trigger))
     totals = (tx.where(F.col("TIMEID").isNotNull()).groupBy("CUST_CC_NO", "TIMEID")
               .agg(F.count(F.lit(1)).alias("transaction_count"),
@@ -73,7 +93,7 @@ def daily_card_totals(spark: SparkSession, source_dir: str, sink_dir: str, check
     writer = (totals.writeStream.outputMode("update").foreachBatch(sink.write_batch)
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return _run(writer.start(), wait and available_now)
+    return _run(_start_with_state_on_disk(spark, writer), wait and available_now)
 
 
 def read_daily_card_totals(spark: SparkSession, sink_dir: str) -> DataFrame:

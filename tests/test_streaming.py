@@ -50,3 +50,28 @@ def test_change_stream_ignores_late_requests_and_replays(spark, scratch_dir):
     assert row.LAST_UPDATED is not None and row.LAST_UPDATED > dt.datetime(2018, 1, 1)
     rejected = cc.quarantined(spark, f"{scratch_dir}/quarantine").collect()
     assert [(r.CHANGE_SEQ, r.reasons) for r in rejected] == [(3, ["email_format"])]
+
+
+def test_daily_totals_keep_their_state_on_disk(spark, scratch_dir):
+    from cardlake.schemas import RAW_TRANSACTIONS
+    from cardlake.streaming import transactions as st
+
+    in_memory = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    session = spark.newSession()
+    session.conf.set("spark.sql.session.timeZone", "UTC")
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    session.conf.set(st.STATE_STORE, in_memory)
+
+    def row(i, value):  # made-up transaction
+        return {"CREDIT_CARD_NO": "4000000000000011", "DAY": 3, "MONTH": 2, "YEAR": 2018, "CUST_SSN": 11,
+                "BRANCH_CODE": 1, "TRANSACTION_TYPE": "Gas", "TRANSACTION_VALUE": value, "TRANSACTION_ID": i}
+
+    landing, checkpoint = f"{scratch_dir}/landing", f"{scratch_dir}/checkpoint"
+    for rows in ([row(1, 1.5), row(2, 2.0)], [row(3, 4.25)]):
+        session.createDataFrame(rows, RAW_TRANSACTIONS).coalesce(1).write.mode("append").parquet(landing)
+        st.daily_card_totals(session, landing, f"{scratch_dir}/sink", checkpoint)
+    assert list(map(tuple, st.read_daily_card_totals(session, f"{scratch_dir}/sink").collect())) == [
+        ("4000000000000011", "20180203", 3, 7.75)]
+    settings = session.read.text(f"{checkpoint}/offsets/1").where("value LIKE '%stateStore.providerClass%'")
+    assert st.STATE_ON_DISK in settings.first().value
+    assert session.conf.get(st.STATE_STORE) == in_memory
