@@ -18,6 +18,8 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 
+from cardlake.llm.known_ids import HASHED_CHARS, word_keys
+
 OTHER, LETTER, NUMBER, SPACE, MARK, UNKNOWN = range(6)
 BLOCK_CHARS = 2_000_000
 # Lone surrogates never occur in texts: the first ends a text, the next ones stand for special tokens.
@@ -26,8 +28,6 @@ END, SPECIAL = 0xD800, 0xD801
 WHITE_SPACE = [*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 # A single space between printable ASCII characters always starts a pre-token.
 SAFE_CUT = re.compile("(?<=[!-~]) (?=[!-~])")
-HASHED_CHARS = 256
-WEIGHTS = np.random.default_rng(12).integers(0, 2**63, HASHED_CHARS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 class Vocabulary:
@@ -62,6 +62,7 @@ class Vocabulary:
         rest = [b for b in range(256) if b not in plain]
         written = {b: chr(b) for b in plain} | {b: chr(256 + i) for i, b in enumerate(rest)}
         self.byte_ids = np.array([ids[written[b]] for b in range(256)], dtype=np.int32)
+        self.byte_signs = np.array([ord(written[b]) for b in range(256)], dtype="<u2")
 
         kinds = {"L": LETTER, "N": NUMBER}
         self.classes = np.array([UNKNOWN if (c := unicodedata.category(chr(i))) == "Cn" else kinds.get(c[0], OTHER)
@@ -97,6 +98,8 @@ class Pretokens:
     """Pre-tokens of a block of texts; equal ones share a ``kind``."""
     text: np.ndarray  # number of the text each pre-token is from
     kind: np.ndarray  # kind of each pre-token
+    keys: np.ndarray  # for each kind, its key
+    lasting: np.ndarray  # for each kind, whether it has the same key in other blocks
     special: np.ndarray  # for each kind, the number of its special token, or -1
     data: bytes  # UTF-8 of all texts
     starts: np.ndarray  # first byte of an example of each kind
@@ -136,10 +139,7 @@ def split(texts: list[str], vocabulary: Vocabulary) -> Pretokens:
     width = (1 + (codes >= 0x80).astype(np.int8) + (codes >= 0x800) + (codes >= 0x10000)).astype(np.int64)
     first_byte = np.cumsum(width) - width
 
-    # Equal pre-tokens have equal weighted sums of code points; very long ones count as different.
-    place = np.arange(len(codes)) - np.repeat(starts, sizes)
-    sums = np.add.reduceat(WEIGHTS[np.minimum(place, HASHED_CHARS - 1)] * (codes + np.uint64(1)), starts)
-    sums = np.where(sizes > HASHED_CHARS, np.arange(len(starts), dtype=np.uint64), sums)
+    sums = word_keys(codes, starts, sizes)
     text = np.cumsum(codes[starts] == END) - 1
     real = codes[starts] != END
     starts, sizes, text, sums = starts[real], sizes[real], text[real], sums[real]
@@ -147,32 +147,40 @@ def split(texts: list[str], vocabulary: Vocabulary) -> Pretokens:
     example = np.flatnonzero(np.diff(np.maximum.accumulate(kind), prepend=-1)) if len(kind) else kind
     at, last = starts[example], starts[example] + sizes[example] - 1
     special = np.where(classes[at] == MARK, codes[at].astype(np.int64) - SPECIAL, -1)
-    return Pretokens(text, kind, special, joined.encode("utf-8", "surrogatepass"),
+    return Pretokens(text, kind, sums[example], sizes[example] <= HASHED_CHARS, special, joined.encode("utf-8", "surrogatepass"),
                      first_byte[at], first_byte[last] + width[last])
 
 
-def blocks(texts: Iterable[str], vocabulary: Vocabulary) -> Iterator[tuple[list[int], list[str]]]:
-    """Blocks of bounded size: numbers of texts and their parts, with special tokens as marks.
+def cut_texts(texts: Iterable[str], most_chars: int) -> Iterator[tuple[list[int], list[str]]]:
+    """Blocks of about ``most_chars``: numbers of texts and their parts.
 
-    Long texts are cut where a pre-token starts, so only one without any such place can be
-    larger than a block.
+    Long texts are cut in front of a single space between words, so only one without any such
+    place can be larger than a block.
     """
     numbers, parts, held = [], [], 0
     for number, text in enumerate(texts):
-        if any(s in text for s in vocabulary.specials):
-            text = vocabulary.special_pattern.sub(lambda m: vocabulary.specials[m[0]], text)
         start = 0
         while start < len(text) or not text:
-            cut = SAFE_CUT.search(text, start + BLOCK_CHARS) if len(text) - start > BLOCK_CHARS else None
+            cut = SAFE_CUT.search(text, start + most_chars) if len(text) - start > most_chars else None
             end = cut.start() if cut else len(text)
             numbers.append(number)
             parts.append(text[start:end])
             held += end - start
             start = end
-            if held >= BLOCK_CHARS:
+            if held >= most_chars:
                 yield numbers, parts
                 numbers, parts, held = [], [], 0
             if not text:
                 break
     if numbers:
         yield numbers, parts
+
+
+def blocks(texts: Iterable[str], vocabulary: Vocabulary) -> Iterator[tuple[list[int], list[str]]]:
+    """Blocks of bounded size as ``cut_texts`` gives them, with special tokens as marks."""
+    def marked(text: str) -> str:
+        if any(s in text for s in vocabulary.specials):
+            return vocabulary.special_pattern.sub(lambda m: vocabulary.specials[m[0]], text)
+        return text
+
+    return cut_texts(map(marked, texts), BLOCK_CHARS)

@@ -12,13 +12,13 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlake.llm.arrow import map_rows
+from cardlake.llm.known_ids import KnownIds, ids_of_words
 from cardlake.llm.pretokens import BLOCK_CHARS, Pretokens, blocks, load_vocabulary, split
 from cardlake.session import work_dir
 
@@ -29,7 +29,8 @@ LIMITS = (np.uint64(1) << WIDTHS.astype(np.uint64)) - np.uint64(1)  # greatest i
 ESCAPE = len(COUNTS)
 BLOCK_IDS = 1 << 16
 BLOCK_DOCS = 10_000
-KNOWN_PRETOKENS = 800_000
+PRETOKENS_AT_ONCE = 1000
+BETWEEN = 255
 END_ID = 0
 
 
@@ -107,39 +108,46 @@ def unpack(data: bytes, n: int) -> np.ndarray:
 class TextEncoder:
     """Ids of whole texts from the tokenizers library, which sees each different pre-token once.
 
-    Pre-tokens are encoded one by one in any text, so their ids can be kept.
+    Pre-tokens are encoded one by one in any text, so their ids can be kept.  New ones go to the
+    library many at a time, already written in the signs of the vocabulary.  Between them stands the
+    byte 255, which no text in UTF-8 has.
     """
 
     def __init__(self, tokenizer_file: str):
+        from tokenizers import Tokenizer, pre_tokenizers
+
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         self.vocabulary = load_vocabulary(tokenizer_file)
-        self.known: dict[bytes, tuple[int, ...]] = {}
-
-    def _ids_of(self, found: Pretokens) -> list[tuple[int, ...]]:
-        """Ids of each kind of pre-token."""
-        if len(self.known) > KNOWN_PRETOKENS:
-            self.known.clear()
-        spans = zip(found.starts.tolist(), found.ends.tolist())
-        keys = [found.data[start:end] for start, end in spans]
-        new = [i for i, key in enumerate(keys) if key not in self.known and found.special[i] < 0]
-        encoded = self.vocabulary.tokenizer.encode_batch_fast([keys[i].decode() for i in new], add_special_tokens=False)
-        self.known.update((keys[i], tuple(e.ids)) for i, e in zip(new, encoded))
-        for i in np.flatnonzero(found.special >= 0).tolist():
-            self.known[keys[i]] = (self.vocabulary.special_ids[found.special[i]],)
-        return [self.known[key] for key in keys]
+        self.tokenizer = Tokenizer(self.vocabulary.tokenizer.model)
+        self.tokenizer.pre_tokenizer = pre_tokenizers.Split(chr(self.vocabulary.byte_signs[BETWEEN]), "isolated")
+        self.known = KnownIds()
+
+    def _encode_new(self, found: Pretokens, new: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of kinds of pre-tokens, one after another, and the number of each."""
+        special = found.special[new]
+        # A special token is sent as one byte, whose id is replaced.
+        sizes = np.where(special < 0, found.ends[new] - found.starts[new], 1) + 1
+        ends = np.cumsum(sizes)
+        data = np.frombuffer(found.data, dtype=np.uint8)[
+            np.arange(ends[-1]) + np.repeat(found.starts[new] - ends + sizes, sizes)]
+        data[ends - 1] = BETWEEN
+        signs = self.vocabulary.byte_signs[data].tobytes().decode("utf-16-le")
+        cuts = ends[PRETOKENS_AT_ONCE - 1::PRETOKENS_AT_ONCE].tolist()
+        encoded = self.tokenizer.encode_batch_fast(
+            [signs[start:end] for start, end in zip([0, *cuts], [*cuts, len(signs)])], add_special_tokens=False)
+        ids = np.concatenate([np.array(e.ids, dtype=np.int32) for e in encoded])
+        between = ids == self.vocabulary.byte_ids[BETWEEN]
+        ends = np.flatnonzero(between)
+        ids[ends[special >= 0] - 1] = np.array(self.vocabulary.special_ids, dtype=np.int32)[special[special >= 0]]
+        return ids[~between], np.diff(ends, prepend=-1) - 1
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text."""
         ids: list[list[np.ndarray]] = [[] for _ in texts]
         for numbers, parts in blocks(texts, self.vocabulary):
             found = split(parts, self.vocabulary)
-            kinds = self._ids_of(found)
-            sizes = np.fromiter(map(len, kinds), dtype=np.int64, count=len(kinds))
-            flat = np.fromiter(chain.from_iterable(kinds), dtype=np.uint32, count=int(sizes.sum()))
-            first = np.cumsum(sizes) - sizes
-            lengths = sizes[found.kind]
-            before = np.cumsum(lengths) - lengths
-            all_ids = flat[np.repeat(first[found.kind] - before, lengths) + np.arange(lengths.sum())]
+            known = self.known.look_up(found.keys, found.lasting, lambda new: self._encode_new(found, new))
+            all_ids, lengths = ids_of_words(found.kind, *known)
             in_parts = np.bincount(found.text, weights=lengths, minlength=len(parts)).astype(np.int64)
             for number, part in zip(numbers, np.split(all_ids, np.cumsum(in_parts)[:-1])):
                 ids[number].append(part)
@@ -179,7 +187,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, path: str) -> None:
             doc_ids, ids, total = [], [], 0
             for (doc_id, _, part), found in zip(held, encoded):
                 doc_ids.append(doc_id)
-                ids.append(np.append(found, np.uint32(END_ID)))
+                ids.append(np.append(found, np.int32(END_ID)))
                 total += len(ids[-1])
                 if total >= BLOCK_IDS or len(doc_ids) == BLOCK_DOCS:
                     yield part, start, doc_ids, [len(x) for x in ids], pack(np.concatenate(ids))
