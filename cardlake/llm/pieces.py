@@ -8,19 +8,23 @@ piece of the prefix before it.  Walking the table backwards gives the ids.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from functools import lru_cache
 
 import ahocorasick
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardlake.llm.arrow import map_rows
+from cardlake.llm.known_ids import HASHED_CHARS, KnownIds, ids_of_words, word_keys
+from cardlake.llm.pretokens import cut_texts
 
 SPACE = "▁"
-WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-CACHED_WORDS = 600_000
+CACHED_PAIRS = 200_000
+BLOCK_CHARS = 500_000
+BLOCK_DOCS = 1000
 
 
 class PieceEncoder:
@@ -39,8 +43,8 @@ class PieceEncoder:
             self.automaton.add_word(piece, piece)
         self.automaton.make_automaton()
         self.stands = lru_cache(None)(self._stands)
-        self.compatible = lru_cache(CACHED_WORDS)(self._compatible)
-        self.encode_word = lru_cache(CACHED_WORDS)(self._encode_word)
+        self.compatible = lru_cache(CACHED_PAIRS)(self._compatible)
+        self.known = KnownIds()
 
     def merge(self, text: str) -> list[str]:
         """Merge characters pair by pair, best score first, leftmost on ties."""
@@ -60,7 +64,7 @@ class PieceEncoder:
     def _compatible(self, left: str, right: str) -> bool:
         return left + right not in self.ids and self.merge(left + right) == [left, right]
 
-    def _encode_word(self, word: str) -> tuple[int, ...]:
+    def encode_word(self, word: str) -> tuple[int, ...]:
         if word in self.ids and self.stands(word):
             return (self.ids[word],)
         ending: list[list[str]] = [[] for _ in word]
@@ -83,14 +87,41 @@ class PieceEncoder:
             end -= len(piece)
         return tuple(reversed(ids))
 
-    def encode(self, text: str) -> list[int]:
-        """Ids of a whole text; characters outside the vocabulary become byte pieces."""
-        if not text:
-            return []
-        ids: list[int] = []
-        for word in WORDS.findall(SPACE + text.replace(" ", SPACE)):
-            ids += self.encode_word(word) if len(word) < 100 else self._encode_word(word)
-        return ids
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """Ids of whole texts; characters outside the vocabulary become byte pieces.
+
+        A word is a run of spaces with the characters behind it.  No piece reaches from one word
+        into the next, so each different word is encoded once.
+        """
+        ids: list[list[np.ndarray]] = [[] for _ in texts]
+        for numbers, parts in cut_texts((" " + text if text else "" for text in texts), BLOCK_CHARS):
+            joined = "".join(parts).replace(" ", SPACE)
+            codes = np.frombuffer(joined.encode("utf-32-le"), dtype=np.uint32)
+            part_sizes = np.array([len(part) for part in parts])
+            ends = np.cumsum(part_sizes)
+            space = codes == ord(SPACE)
+            start = space.copy()
+            start[1:] &= ~space[:-1]
+            start[(ends - part_sizes)[part_sizes > 0]] = True
+            starts = np.flatnonzero(start)
+            in_parts = np.zeros(len(parts), dtype=np.int64)
+            all_ids = np.zeros(0, dtype=np.int32)
+            if len(starts):
+                sizes = np.diff(starts, append=len(codes))
+                kind, keys = pd.factorize(word_keys(codes, starts, sizes))
+                example = np.flatnonzero(np.diff(np.maximum.accumulate(kind), prepend=-1))
+                first, last = starts[example], starts[example] + sizes[example]
+
+                def encode_new(new: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+                    found = [self.encode_word(joined[a:b]) for a, b in zip(first[new].tolist(), last[new].tolist())]
+                    return np.array([i for word in found for i in word], dtype=np.int32), np.array([len(w) for w in found])
+
+                known = self.known.look_up(keys, sizes[example] <= HASHED_CHARS, encode_new)
+                all_ids, lengths = ids_of_words(kind, *known)
+                np.add.at(in_parts, np.searchsorted(ends, starts, side="right"), lengths)
+            for number, part in zip(numbers, np.split(all_ids, np.cumsum(in_parts)[:-1])):
+                ids[number].append(part)
+        return [np.concatenate(parts) for parts in ids]
 
 
 @lru_cache(1)
@@ -113,9 +144,20 @@ def encode_pieces(docs: DataFrame, model_file: str, decode: bool = True) -> Data
 
     def encode(rows: Iterator[tuple]) -> Iterator[tuple]:
         encoder = load_encoder(model_file)
+        held: list[tuple] = []
+
+        def encoded() -> Iterator[tuple]:
+            for row, ids in zip(held, encoder.encode([row[at] or "" for row in held])):
+                yield *row, ids, (encoder.model.decode(ids.tolist()) if len(ids) else "") if decode else None
+
+        chars = 0
         for row in rows:
-            ids = encoder.encode(row[at] or "")
-            yield *row, ids, (encoder.model.decode(ids) if ids else "") if decode else None
+            held.append(row)
+            chars += len(row[at] or "")
+            if len(held) == BLOCK_DOCS or chars >= BLOCK_CHARS:
+                yield from encoded()
+                held, chars = [], 0
+        yield from encoded()
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
     return map_rows(docs, encode, f"{fields}, ids array<int>, decoded string")
