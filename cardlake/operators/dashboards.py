@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import columns as C
+from ..session import work_dir
 from .dimensions import latest_customer
+from .joins import save_list
 
 DIMENSIONS = ["BRANCH_STATE", "CUST_STATE", "TRANSACTION_TYPE", "month_key"]
 
@@ -92,16 +94,24 @@ def unusual_transactions(trusted: DataFrame, days: int = 90, factor: float = 5,
     The past of a transaction needs ``min_past`` transactions or more and
     leaves out its own day.  It is summed up per customer and day first, so a
     customer with very many transactions is a few hundred rows in the window.
+    Few days hold an unusual transaction, which the day's largest value tells;
+    only these days are saved and joined to the transactions again.
     """
     day = F.unix_date(F.to_date("TIMEID", "yyyyMMdd")).alias("_day")
     dated = trusted.select("*", day)
+    cents = C.money_cents("TRANSACTION_VALUE")
     daily = dated.groupBy("CUST_SSN", "_day").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(C.money_cents("TRANSACTION_VALUE")).alias("cents"))
+        F.count(F.lit(1)).alias("n"), F.sum(cents).alias("cents"), F.max(cents).alias("largest"))
     past = Window.partitionBy("CUST_SSN").orderBy("_day").rangeBetween(-days, -1)
-    before = daily.select("CUST_SSN", "_day", F.sum("n").over(past).alias("past_count"),
-                          F.sum("cents").over(past).alias("_past_cents")).where(F.col("past_count") >= min_past)
-    # Whole cents on both sides, so that equal amounts compare as equal.
-    above = C.money_cents("TRANSACTION_VALUE") * F.col("past_count") > F.lit(factor) * F.col("_past_cents")
-    return dated.join(before, ["CUST_SSN", "_day"]).where(above).select(
+
+    def above(value: Column) -> Column:
+        # Whole cents on both sides, so that equal amounts compare as equal.
+        return value * F.col("past_count") > F.lit(factor) * F.col("_past_cents")
+
+    before = daily.select("CUST_SSN", "_day", "largest", F.sum("n").over(past).alias("past_count"),
+                          F.sum("cents").over(past).alias("_past_cents")) \
+        .where((F.col("past_count") >= min_past) & above(F.col("largest"))).drop("largest")
+    unusual_days = save_list(before, work_dir(trusted.sparkSession, "unusual_days"))
+    return dated.join(unusual_days, ["CUST_SSN", "_day"]).where(above(cents)).select(
         "TRANSACTION_ID", "CUST_CC_NO", "TIMEID", "CUST_SSN", "BRANCH_CODE", "TRANSACTION_TYPE", "TRANSACTION_VALUE",
         "past_count", (F.col("_past_cents") / 100.0 / F.col("past_count")).alias("past_mean"))

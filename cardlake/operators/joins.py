@@ -28,6 +28,12 @@ from pyspark.sql import functions as F
 HOT_KEY_SHARE = 0.01
 
 
+def save_list(rows: DataFrame, path: str) -> DataFrame:
+    """Save a short list in a new folder and read it back, so that Spark knows its size and can broadcast it."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def hot_keys(fact: DataFrame, key: str, share: float = HOT_KEY_SHARE) -> list:
     """Keys carrying at least ``share`` of the rows.
 

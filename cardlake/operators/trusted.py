@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ..functions import rules as R
 from ..schemas import TRANSACTION_TYPES
 from ..session import work_dir
+from .joins import save_list
 
 
 def repair_type(column: str = "TRANSACTION_TYPE") -> Column:
@@ -30,17 +31,12 @@ def check_trust(raw: DataFrame, customers: DataFrame, branches: DataFrame) -> Da
     ``unknown_branch`` and, for rows that pass these but differ under one
     TRANSACTION_ID, ``conflicting_id``.
     """
-    spark, folder = raw.sparkSession, work_dir(raw.sparkSession, "trust_lists")
-
-    def saved(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{folder}/{name}")
-        return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
-
+    folder = work_dir(raw.sparkSession, "trust_lists")
     ssns = customers.select(F.col("SSN").alias("_ssn"))
-    unknown = saved(raw.select(F.col("CUST_SSN").alias("_ssn")).distinct().join(ssns, "_ssn", "left_anti"),
-                    "unknown_customers").withColumn("_unknown", F.lit(True))
-    repeated = saved(raw.groupBy(F.col("TRANSACTION_ID").alias("_id")).count().where("count > 1").select("_id"),
-                     "repeated_ids")
+    unknown = save_list(raw.select(F.col("CUST_SSN").alias("_ssn")).distinct().join(ssns, "_ssn", "left_anti"),
+                        f"{folder}/unknown_customers").withColumn("_unknown", F.lit(True))
+    repeated = save_list(raw.groupBy(F.col("TRANSACTION_ID").alias("_id")).count().where("count > 1").select("_id"),
+                         f"{folder}/repeated_ids")
     codes = branches.select("BRANCH_CODE").distinct().withColumn("_branch", F.lit(True))
     rules = [*R.transaction_rules(), ("unknown_customer", F.col("_unknown").isNotNull()),
              ("unknown_branch", F.col("_branch").isNull())]

@@ -4,6 +4,7 @@ import json
 
 from pyspark.sql import functions as F
 
+from cardlake.operators.dashboards import unusual_transactions
 from cardlake.plans import statements
 from cardlake.plans.trusted import set_aside, trusted_transactions
 
@@ -31,3 +32,22 @@ def test_every_row_is_trusted_or_has_reasons(spark, odd_dir, scratch_dir):
     assert aside.where(F.size("reasons") == 0).count() == 0
     read = spark.read.parquet(f"{odd_dir}/card_transactions.parquet").count()
     assert trusted + aside.count() <= read
+
+
+def test_screening_does_not_shuffle_all_transactions_again(spark, scratch_dir):
+    day = F.date_format(F.date_add(F.lit("2018-01-01").cast("date"), (F.col("id") % 100).cast("int")), "yyyyMMdd")
+    value = F.when(F.col("id").isin(1050, 19_999), 500.25).otherwise(10.5)
+    spark.range(20_000).select(
+        F.col("id").alias("TRANSACTION_ID"), F.lit("4000000000000000").alias("CUST_CC_NO"), day.alias("TIMEID"),
+        F.expr("id div 100").alias("CUST_SSN"), F.lit(1).alias("BRANCH_CODE"), F.lit("Gas").alias("TRANSACTION_TYPE"),
+        value.alias("TRANSACTION_VALUE")).write.parquet(f"{scratch_dir}/trusted")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10k")
+    try:
+        found = unusual_transactions(spark.read.parquet(f"{scratch_dir}/trusted"))
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        rows = found.select("TRANSACTION_ID", "past_count", "past_mean").collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert sorted(map(tuple, rows)) == [(1050, 50, 10.5), (19_999, 90, 10.5)]
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
