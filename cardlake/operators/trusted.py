@@ -4,7 +4,9 @@ Few transactions need a comparison with others: those whose id occurs more
 than once.  The repeated ids and the unknown customers are therefore listed
 first, from one narrow column each, and saved, so that Spark knows the size of
 the lists and can broadcast them.  All other rows are then judged where they
-are read, without a shuffle.
+are read, without a shuffle.  The rows with a repeated id are saved too once
+they are judged, because they are needed twice: to find ids whose rows differ,
+and as rows of the result.
 """
 
 from __future__ import annotations
@@ -49,8 +51,8 @@ def check_trust(raw: DataFrame, customers: DataFrame, branches: DataFrame) -> Da
     repaired = raw.withColumn("TRANSACTION_TYPE", repair_type())
     same_id = F.col("TRANSACTION_ID").eqNullSafe(F.col("_id"))
     single = checked(repaired.join(repeated, same_id, "left_anti").withColumn("copies", F.lit(1).cast("long")))
-    several = checked(repaired.join(repeated, same_id, "left_semi").groupBy(*raw.columns)
-                      .agg(F.count(F.lit(1)).alias("copies")))
+    several = save_list(checked(repaired.join(repeated, same_id, "left_semi").groupBy(*raw.columns)
+                                .agg(F.count(F.lit(1)).alias("copies"))), f"{folder}/repeated_rows")
     conflicts = several.where(F.size("reasons") == 0).groupBy(F.col("TRANSACTION_ID").alias("_id")).count() \
         .where("count > 1").select("_id", F.lit(True).alias("_conflict"))
     conflict = (F.size("reasons") == 0) & F.col("_conflict").isNotNull()

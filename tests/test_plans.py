@@ -9,6 +9,7 @@ from cardlake.operators.dashboards import dashboard_totals
 from cardlake.operators.trusted import check_trust
 from cardlake.plans import reports
 from cardlake.schemas import RAW_TRANSACTIONS
+from cardlake.session import work_dir
 from cardlake.sources import feeds
 
 
@@ -68,6 +69,27 @@ def test_transactions_with_an_id_of_their_own_are_judged_where_they_are_read(spa
     assert [r.copies for r in found if r[0] == 9] == [2]
 
 
+def test_transactions_are_judged_in_one_pass_once_repeated_ids_are_known(spark):
+    # Rows made up for this test.
+    def row(number, value=5.0, month=2, ssn=7):
+        return "4" * 16, 1, month, 2018, ssn, 1, "Gas", value, number
+
+    made_up = [row(1), row(2), row(2), row(3), row(3, 6.0), row(4), row(4, month=13), row(None), row(None),
+               row(5, ssn=None), row(5, ssn=None), row(6, ssn=8)]
+    folder = f"{work_dir(spark, 'made_up')}/card_transactions.parquet"
+    spark.createDataFrame(made_up, RAW_TRANSACTIONS).write.parquet(folder)
+    known = spark.createDataFrame([(7, 1)], "SSN int, BRANCH_CODE int")
+    raw = spark.read.schema(RAW_TRANSACTIONS).parquet(folder)
+    checked = check_trust(raw, known, known)
+    plan = checked._sc._jvm.PythonSQLUtils.explainString(checked._jdf.queryExecution(), "formatted")
+    assert len(re.findall(r"Location: .*card_transactions", plan)) == 1
+    found = [(r.TRANSACTION_ID, r.copies, r.reasons) for r in checked.collect()]
+    assert sorted(found, key=str) == sorted([
+        (1, 1, []), (2, 2, []), (3, 1, ["conflicting_id"]), (3, 1, ["conflicting_id"]), (4, 1, []),
+        (4, 1, ["bad_date"]), (None, 2, []), (5, 2, ["bad_ssn", "unknown_customer"]), (6, 1, ["unknown_customer"])], key=str)
+    assert check_trust(raw.where("false"), known, known).count() == 0
+
+
 def test_dashboard_choices_are_made_on_combinations_not_on_customers(spark, small_dir):
     totals = dashboard_totals(reports.curated_transactions(spark, small_dir), reports.curated_customers(spark, small_dir),
                               reports.curated_branches(spark, small_dir))
