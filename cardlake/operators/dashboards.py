branch_overlap: count each pair of branches once

Symptom: Finding branches that share customers shuffled far more than it read, and most of its CPU time went into forming pairs.
Evidence: Every pair of branches was counted twice, once in each direction, although both directions share the same customers. On 4.5 million transactions the query shuffled 201 MB, and 1,004 CPU seconds a GB.
Fix: A pair is counted under its lower branch code only; the finished count is then given in both directions.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1490 -> 721 s, shuffle 0.72 -> 0.64 GB, spill 0.01 -> 0.01 GB, read 0.20 -> 0.20 GB, longest task 106 -> 43 s, peak JVM execution memory of a task 539 -> 539 MB; at 6 GB of input CPU 6825 -> 3531 s, shuffle 6.27 -> 2.69 GB, spill 0.06 -> 0.00 GB, read 1.22 -> 1.22 GB, longest task 502 -> 251 s, peak JVM execution memory of a task 591 -> 302 MB; with hot keys, at 1 GB of input CPU 690 -> 528 s, shuffle 0.65 -> 0.57 GB, spill 0.02 -> 0.02 GB, read 0.19 -> 0.19 GB, longest task 41 -> 27 s, peak JVM execution memory of a task 605 -> 605 MB.

@@ -77,9 +77,12 @@ def branch_overlap(tx: DataFrame, customers: DataFrame, branches: DataFrame) ->
         .join(customers.select("SSN").distinct(), "SSN", "left_semi")
     sets = used.groupBy("SSN").agg(F.sort_array(F.collect_set("BRANCH_CODE")).alias("codes")) \
         .groupBy("codes").agg(F.count(F.lit(1)).alias("n"))
-    pairs = sets.select("codes", "n", F.explode("codes").alias("BRANCH_CODE")) \
-        .select("BRANCH_CODE", "n", F.explode("codes").alias("OTHER_BRANCH_CODE")) \
-        .groupBy("BRANCH_CODE", "OTHER_BRANCH_CODE").agg(F.sum("n").alias("shared_customers"))
+    # Each pair is counted once, under its lower code, and then given in both directions.
+    others = F.explode(F.slice("codes", F.col("place") + 1, F.size("codes"))).alias("higher")
+    counted = sets.select("codes", "n", F.posexplode("codes").alias("place", "lower")).select("lower", "n", others) \
+        .groupBy("lower", "higher").agg(F.sum("n").alias("shared_customers"))
+    pairs = counted.select("shared_customers", F.stack(F.lit(2), "lower", "higher", "higher", "lower").alias(
+        "BRANCH_CODE", "OTHER_BRANCH_CODE"))
     # A branch paired with itself counts all its customers.
     own = F.max(F.when(F.col("BRANCH_CODE") == F.col("OTHER_BRANCH_CODE"), F.col("shared_customers")))
     return pairs.withColumn("customer_count", own.over(Window.partitionBy("BRANCH_CODE"))) \

@@ -4,7 +4,7 @@ import json
 
 from pyspark.sql import functions as F
 
-from cardlake.operators.dashboards import unusual_transactions
+from cardlake.operators.dashboards import branch_overlap, unusual_transactions
 from cardlake.plans import statements
 from cardlake.plans.trusted import set_aside, trusted_transactions
 
@@ -51,3 +51,19 @@ def test_screening_does_not_shuffle_all_transactions_again(spark, scratch_dir):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     assert sorted(map(tuple, rows)) == [(1050, 50, 10.5), (19_999, 90, 10.5)]
     assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+
+
+def test_branches_that_share_customers_are_counted_once_and_given_both_ways(spark):
+    # Visits made up for this test: repeats, no customer, no branch, an unknown customer and an unknown branch.
+    visits = [(1, 10), (1, 20), (1, 20), (1, 30), (2, 20), (2, 10), (3, 10), (4, 40), (None, 10), (None, 20), (1, None),
+              (9, 10), (9, 20), (1, 99), (3, 99)]
+    tx = spark.createDataFrame(visits, "CUST_SSN long, BRANCH_CODE long")
+    customers = spark.createDataFrame([(1,), (2,), (2,), (3,), (4,), (5,), (None,)], "SSN long")
+    branches = spark.createDataFrame([(10,), (20,), (30,), (40,), (50,)], "BRANCH_CODE long")
+    found = branch_overlap(tx, customers, branches)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "slice(codes" in plan
+    assert sorted(map(tuple, found.collect())) == [
+        (10, 20, 3, 2, 2 / 3), (10, 30, 3, 1, 1 / 3), (20, 10, 2, 2, 1.0), (20, 30, 2, 1, 0.5), (30, 10, 1, 1, 1.0),
+        (30, 20, 1, 1, 1.0)]
+    assert branch_overlap(tx.where("false"), customers, branches).count() == 0
