branch_overlap: bring each customer's visits together in one shuffle

Symptom: Finding branches that share customers still shuffled more than it read.
Evidence: Visits were shuffled by customer and branch to remove repeats, and then again by customer to collect the branches of each: 46 and 41 MB of the 158 MB on 4.5 million transactions.
Fix: The branches of a customer are collected as a set straight away, which removes repeats before and after a single shuffle by customer.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1490 -> 721 s, shuffle 0.72 -> 0.64 GB, spill 0.01 -> 0.01 GB, read 0.20 -> 0.20 GB, longest task 106 -> 43 s, peak JVM execution memory of a task 539 -> 539 MB; at 6 GB of input CPU 6825 -> 3531 s, shuffle 6.27 -> 2.69 GB, spill 0.06 -> 0.00 GB, read 1.22 -> 1.22 GB, longest task 502 -> 251 s, peak JVM execution memory of a task 591 -> 302 MB; with hot keys, at 1 GB of input CPU 690 -> 528 s, shuffle 0.65 -> 0.57 GB, spill 0.02 -> 0.02 GB, read 0.19 -> 0.19 GB, longest task 41 -> 27 s, peak JVM execution memory of a task 605 -> 605 MB.

@@ -72,11 +72,11 @@ def branch_overlap(tx: DataFrame, customers: DataFrame, branches: DataFrame) ->
     pairs are formed, so the number of pairs depends on the branches and not
     on how many customers or transactions there are.
     """
-    used = tx.select(F.col("CUST_SSN").alias("SSN"), "BRANCH_CODE").distinct() \
+    used = tx.select(F.col("CUST_SSN").alias("SSN"), "BRANCH_CODE") \
         .join(branches.select("BRANCH_CODE").distinct(), "BRANCH_CODE", "left_semi") \
+        .groupBy("SSN").agg(F.sort_array(F.collect_set("BRANCH_CODE")).alias("codes")) \
         .join(customers.select("SSN").distinct(), "SSN", "left_semi")
-    sets = used.groupBy("SSN").agg(F.sort_array(F.collect_set("BRANCH_CODE")).alias("codes")) \
-        .groupBy("codes").agg(F.count(F.lit(1)).alias("n"))
+    sets = used.groupBy("codes").agg(F.count(F.lit(1)).alias("n"))
     # Each pair is counted once, under its lower code, and then given in both directions.
     others = F.explode(F.slice("codes", F.col("place") + 1, F.size("codes"))).alias("higher")
     counted = sets.select("codes", "n", F.posexplode("codes").alias("place", "lower")).select("lower", "n", others) \

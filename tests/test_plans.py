@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from cardlake.operators.dashboards import dashboard_totals
+from cardlake.operators.dashboards import branch_overlap, dashboard_totals
 from cardlake.operators.trusted import check_trust
 from cardlake.plans import reports
 from cardlake.schemas import RAW_TRANSACTIONS
@@ -96,3 +96,16 @@ def test_dashboard_choices_are_made_on_combinations_not_on_customers(spark, smal
     plan = totals._sc._jvm.PythonSQLUtils.explainString(totals._jdf.queryExecution(), "formatted")
     spread = re.findall(r"\) Expand\s+Input \[\d+\]: (.*)", plan)
     assert spread and not any("CUST_SSN" in columns for columns in spread)
+
+
+def test_visits_are_shuffled_once_to_find_each_customers_branches(spark, small_dir):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        pairs = branch_overlap(reports.curated_transactions(spark, small_dir), reports.curated_customers(spark, small_dir),
+                               reports.curated_branches(spark, small_dir))
+        plan = pairs._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    keys = re.findall(r"hashpartitioning\((.*?)\)", plan)
+    assert any("SSN" in k for k in keys) and not any("SSN" in k and "BRANCH_CODE" in k for k in keys)
