@@ -13,22 +13,30 @@ from .joins import save_list
 DIMENSIONS = ["BRANCH_STATE", "CUST_STATE", "TRANSACTION_TYPE", "month_key"]
 
 
-def _first_rows() -> dict[str, Column]:
-    """Per choice of branch state, type and month, whether a row is its customer's first with these values.
-
-    Sorted by several dimensions, a customer's rows show the first ones for
-    every leading part of that order, so three orders serve all eight choices.
+def _mark_first_rows(sums: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """Mark, for each choice of branch state, type and month, every customer's first row with the same values.
+
+    ``sums`` has one row per customer and combination of the three.  Returns
+    it with a column of ones and zeros for each choice, and their names by
+    choice.  Sorted by all three dimensions, a customer's rows show the first
+    ones for every leading part of that order, so three orders serve all
+    choices.  Each order is added by itself, so that the next sort holds its
+    marks but not the values compared to find them.
     """
-    found = {}
-    for order in (["BRANCH_STATE", "TRANSACTION_TYPE", "month_key"], ["TRANSACTION_TYPE", "month_key"],
-                  ["month_key", "BRANCH_STATE"]):
+    dimensions = [d for d in DIMENSIONS if d != "CUST_STATE"]
+    names = {",".join(dimensions): "customers"}
+    marked = sums.withColumn("customers", F.lit(1))
+    for i in range(len(dimensions)):
+        order = dimensions[i:] + dimensions[:i]
         rows = Window.partitionBy("CUST_SSN").orderBy(*order)
         first = F.row_number().over(rows) == 1
-        found[""] = found.get("", first)
-        for i, d in enumerate(order):
+        marks = {} if "" in names else {"": first}
+        for n, d in enumerate(order[:-1], 1):
             first = first | ~F.lag(d).over(rows).eqNullSafe(F.col(d))
-            found[",".join(x for x in DIMENSIONS if x in order[:i + 1])] = first
-    return found
+            marks[",".join(x for x in dimensions if x in order[:n])] = first
+        names |= {choice: f"customers_{len(names) + k}" for k, choice in enumerate(marks)}
+        marked = marked.withColumns({names[choice]: mark.cast("int") for choice, mark in marks.items()})
+    return marked, names
 
 
 def _chosen(dimensions: list[str]) -> Column:
@@ -50,10 +58,9 @@ def dashboard_totals(trusted: DataFrame, customers: DataFrame, branches: DataFra
     sums = trusted.join(states, "BRANCH_CODE").groupBy(
         "CUST_SSN", "BRANCH_STATE", "TRANSACTION_TYPE", C.month_key("TIMEID").alias("month_key")).agg(
         F.count(F.lit(1)).alias("n"), F.sum(C.money_cents("TRANSACTION_VALUE")).alias("cents"))
-    firsts = _first_rows()
-    counted = {choice: f"customers_{i}" for i, choice in enumerate(firsts)}
-    combinations = sums.join(home, "CUST_SSN") \
-        .select(*DIMENSIONS, "n", "cents", *[first.cast("long").alias(counted[c]) for c, first in firsts.items()]) \
+    marked, counted = _mark_first_rows(sums)
+    # Home states come last: the rows are in order of customers by then and need no further sort.
+    combinations = marked.join(home, "CUST_SSN") \
         .groupBy(*DIMENSIONS).agg(*[F.sum(c).alias(c) for c in ("n", "cents", *counted.values())])
     # A customer has one home state, so choosing it too changes no customer's first row.
     choice = _chosen([d for d in DIMENSIONS if d != "CUST_STATE"])

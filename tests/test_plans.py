@@ -96,6 +96,9 @@ def test_dashboard_choices_are_made_on_combinations_not_on_customers(spark, smal
     plan = totals._sc._jvm.PythonSQLUtils.explainString(totals._jdf.queryExecution(), "formatted")
     spread = re.findall(r"\) Expand\s+Input \[\d+\]: (.*)", plan)
     assert spread and not any("CUST_SSN" in columns for columns in spread)
+    # Sorts hold the customers' rows; values of earlier windows and home states would make these wider.
+    held = [columns for columns in re.findall(r"\) Sort\s+Input \[\d+\]: (.*)", plan) if "month_key" in columns]
+    assert len(held) == 3 and not any("_we" in columns or "CUST_STATE" in columns for columns in held)
 
 
 def test_visits_are_shuffled_once_to_find_each_customers_branches(spark, small_dir):

@@ -1,10 +1,11 @@
 """Monthly statements: every trusted transaction once, addresses as on file, SSNs masked in documents."""
 
+import itertools
 import json
 
 from pyspark.sql import functions as F
 
-from cardlake.operators.dashboards import branch_overlap, unusual_transactions
+from cardlake.operators.dashboards import DIMENSIONS, branch_overlap, dashboard_totals, unusual_transactions
 from cardlake.plans import statements
 from cardlake.plans.trusted import set_aside, trusted_transactions
 
@@ -67,3 +68,28 @@ def test_branches_that_share_customers_are_counted_once_and_given_both_ways(spar
         (10, 20, 3, 2, 2 / 3), (10, 30, 3, 1, 1 / 3), (20, 10, 2, 2, 1.0), (20, 30, 2, 1, 0.5), (30, 10, 1, 1, 1.0),
         (30, 20, 1, 1, 1.0)]
     assert branch_overlap(tx.where("false"), customers, branches).count() == 0
+
+
+def test_dashboard_totals_count_each_customer_once_per_choice(spark):
+    # Rows made up for this test: customer, branch, type, day and value; some have no type, date or known customer.
+    made_up = [(1, 10, "Gas", "20180101", 1.5), (1, 10, "Gas", "20180131", 2.25), (1, 20, "Gas", "20180201", 3.0),
+               (1, 30, "Bills", "20180201", 4.0), (2, 10, "Gas", "20180102", 5.0), (2, 30, None, "20180102", 6.0),
+               (2, 30, None, None, 7.0), (3, 20, "Bills", "20180301", 8.0), (3, 20, "Bills", "20180301", 8.0),
+               (3, 40, "Gas", "20180301", 9.0), (None, 10, "Gas", "20180101", 10.0), (8, 10, "Gas", "20180101", 11.0),
+               (1, 99, "Gas", "20180101", 12.0)]
+    homes, places = {1: "NY", 2: "NY", 3: None}, {10: "NY", 20: "CA", 30: "NY", 40: None}
+    tx = spark.createDataFrame(made_up, "CUST_SSN long, BRANCH_CODE long, TRANSACTION_TYPE string, TIMEID string, "
+                                        "TRANSACTION_VALUE double")
+    customers = spark.createDataFrame([*homes.items(), (1, "NY")], "SSN long, CUST_STATE string") \
+        .withColumn("LAST_UPDATED", F.lit(None).cast("timestamp"))
+    branches = spark.createDataFrame([*places.items()], "BRANCH_CODE long, BRANCH_STATE string")
+    expected = {}
+    for ssn, branch, kind, day, value in made_up:
+        if ssn in homes and branch in places:
+            values = (places[branch], homes[ssn], kind, day and day[:6])
+            for chosen in itertools.product([True, False], repeat=4):
+                key = (",".join(itertools.compress(DIMENSIONS, chosen)), *[v if c else None for v, c in zip(values, chosen)])
+                expected.setdefault(key, []).append((ssn, value))
+    found = {tuple(r)[:5]: tuple(r)[5:] for r in dashboard_totals(tx, customers, branches).collect()}
+    assert found == {k: (len(v), sum(x for _, x in v), len({ssn for ssn, _ in v})) for k, v in expected.items()}
+    assert dashboard_totals(tx.where("false"), customers, branches).count() == 0
