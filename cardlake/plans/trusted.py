@@ -28,7 +28,8 @@ def write_trusted_transactions(spark: SparkSession, folder: str, table_dir: str)
         seen, F.coalesce(F.sum(copies), F.lit(0)).alias("rows_read"),
         F.coalesce(F.sum(copies - 1), F.lit(0)).alias("rows_repeated"),
         F.count_if(~F.col("trusted")).alias("rows_set_aside"), F.count_if(F.col("trusted")).alias("rows_trusted"))
-    snapshots.write_snapshot(observed, table_dir, observed=seen)
+    snapshots.write_snapshot(observed, table_dir, observed=seen,
+                             row_count=lambda: seen.get["rows_set_aside"] + seen.get["rows_trusted"])
     log.info("transactions: %s", seen.get)
     return seen.get
 

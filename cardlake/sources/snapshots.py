@@ -83,14 +83,14 @@ def _commit(spark: SparkSession, table_dir: str, run_id: str, path: str, fingerp
 
 def write_snapshot(df: DataFrame, table_dir: str, partition_by: list[str] | None = None,
                    fingerprint: str | Callable[[], str] = "", meta: dict | None = None,
-                   observed: Observation | None = None) -> Row:
+                   observed: Observation | None = None, row_count: Callable[[], int] | None = None) -> Row:
     """Write ``df`` as a new snapshot of the table and commit it.
 
     Returns the commit record (run id, path, row count, fingerprint).  The
-    rows are counted from the written files, which is cheap for Parquet.  A
-    ``fingerprint`` given as a function is called after the write, and the
-    figures of ``observed`` are added to ``meta``, so both can come from the
-    same pass over the data.
+    rows are counted from the written files, which is cheap for Parquet, unless
+    ``row_count`` gives their number.  It and a ``fingerprint`` given as a
+    function are called after the write, and the figures of ``observed`` are
+    added to ``meta``, so all can come from the same pass over the data.
     """
     spark = df.sparkSession
     run_id = new_run_id()
@@ -99,11 +99,11 @@ def write_snapshot(df: DataFrame, table_dir: str, partition_by: list[str] | None
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    row_count = spark.read.schema(df.schema).parquet(path).count()
+    rows = row_count() if row_count else spark.read.schema(df.schema).parquet(path).count()
     if observed is not None:
         meta = {**(meta or {}), **observed.get}
     return _commit(spark, table_dir, run_id, path, fingerprint() if callable(fingerprint) else fingerprint,
-                   row_count, meta, df.schema)
+                   rows, meta, df.schema)
 
 
 def _digest_columns(columns: list[str]) -> list[Column]:

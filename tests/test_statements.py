@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from cardlake.operators.dashboards import DIMENSIONS, branch_overlap, dashboard_totals, unusual_transactions
 from cardlake.plans import statements
-from cardlake.plans.trusted import set_aside, trusted_transactions
+from cardlake.plans.trusted import set_aside, trusted_transactions, write_trusted_transactions
+from cardlake.sources import snapshots
 
 
 def test_statements(spark, odd_dir, scratch_dir):
@@ -35,6 +36,15 @@ def test_every_row_is_trusted_or_has_reasons(spark, odd_dir, scratch_dir):
     assert trusted + aside.count() <= read
 
 
+def test_trusted_rows_are_counted_while_they_are_written(spark, odd_dir, scratch_dir, monkeypatch):
+    given = []
+    write = snapshots.write_snapshot
+    monkeypatch.setattr(snapshots, "write_snapshot", lambda *a, **b: given.append(b["row_count"]) or write(*a, **b))
+    write_trusted_transactions(spark, odd_dir, scratch_dir)
+    assert given[0]() == snapshots.current_commit(spark, scratch_dir).row_count
+    assert given[0]() == snapshots.read_current(spark, scratch_dir).count()
+
+
 def test_screening_does_not_shuffle_all_transactions_again(spark, scratch_dir):
     day = F.date_format(F.date_add(F.lit("2018-01-01").cast("date"), (F.col("id") % 100).cast("int")), "yyyyMMdd")
     value = F.when(F.col("id").isin(1050, 19_999), 500.25).otherwise(10.5)
